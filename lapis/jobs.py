@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapis.operators import pricing, revenue, sales
-from lapis.sources import tables
+from lapis.sources import catalog_text, incremental, tables
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,3 +226,39 @@ def estimator_error_by_company(spark: SparkSession, tables_dir: str) -> DataFram
 def brand_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's mean price against the cost model's mean estimate."""
     return pricing.brand_price_premium(_catalog(spark, tables_dir), _shares(spark, tables_dir))
+
+
+# Loading the raw feed
+
+
+def ingest_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole feed into a fresh typed catalog and quarantine."""
+    root = tables.work_dir(spark, "ingest")
+    lines = tables.listing_lines(spark, tables_dir)
+    return catalog_text.ingest(lines, f"{root}/catalog", f"{root}/quarantine")
+
+
+def rejected_catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole feed and return the quarantine it wrote."""
+    root = tables.work_dir(spark, "ingest")
+    lines = tables.listing_lines(spark, tables_dir)
+    catalog_text.ingest(lines, f"{root}/catalog", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def catalog_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per landed file by outcome of the load."""
+    return catalog_text.catalog_file_audit(tables.listing_lines(spark, tables_dir))
+
+
+def incremental_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the incremental loader over the feed until it finds nothing new.
+
+    The first run loads every file; the second finds none left.  Returns the
+    committed catalog.
+    """
+    root = tables.work_dir(spark, "incremental")
+    lines = tables.listing_lines(spark, tables_dir)
+    incremental.load_new_files(lines, root)
+    incremental.load_new_files(lines, root)
+    return incremental.committed_catalog(spark, root)
