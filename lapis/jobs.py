@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapis.operators import pricing, revenue, sales
+from lapis.operators import current, distribution, pricing, quality, revenue, sales
 from lapis.sources import catalog_text, incremental, tables
 
 
@@ -262,3 +262,61 @@ def incremental_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental.load_new_files(lines, root)
     incremental.load_new_files(lines, root)
     return incremental.committed_catalog(spark, root)
+
+
+# Data quality
+
+
+def catalog_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null, null and distinct counts of every catalog column."""
+    return quality.catalog_column_profile(_catalog(spark, tables_dir))
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that differ only in letter case or white space."""
+    return quality.label_variants(_catalog(spark, tables_dir))
+
+
+def repeated_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows delivered more than once, identical in every column."""
+    return quality.repeated_listing_rows(_catalog(spark, tables_dir))
+
+
+def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the catalog into a fresh current-listings table and read it back.
+
+    Merging is associative and idempotent, so merging the whole catalog as one
+    batch gives the table that merging it file by file, in any order, gives.
+    """
+    root = tables.work_dir(spark, "current_listings")
+    catalog = _catalog(spark, tables_dir)
+    current.merge_batch(catalog, root, "all")
+    return current.current_listings(spark, root)
+
+
+# Distributions
+
+
+def price_quantiles_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact price quartiles per company."""
+    return distribution.price_quantiles_by_company(_catalog(spark, tables_dir))
+
+
+def approx_median_sales_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median units per row for each company."""
+    return distribution.approx_median_sales_by_company(_catalog(spark, tables_dir))
+
+
+def approx_price_quantiles_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate price quartiles per company."""
+    return distribution.approx_price_quantiles_by_company(_catalog(spark, tables_dir))
+
+
+def approx_distinct_configurations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct configurations per company."""
+    return distribution.approx_distinct_configurations(_catalog(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows priced far from their company and model type's mean."""
+    return distribution.price_outliers(_catalog(spark, tables_dir))
