@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapis.operators import current, distribution, pricing, quality, revenue, sales
+from lapis.plans import report, scorecard
 from lapis.sources import catalog_text, incremental, tables
 
 
@@ -320,3 +321,19 @@ def approx_distinct_configurations(spark: SparkSession, tables_dir: str) -> Data
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows priced far from their company and model type's mean."""
     return distribution.price_outliers(_catalog(spark, tables_dir))
+
+
+# Composite plans
+
+
+def company_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, revenue, forecast and profit figures per company, seed 42."""
+    return scorecard.company_scorecard(_catalog(spark, tables_dir))
+
+
+def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the full text report of the catalog and return its lines."""
+    path = tables.work_dir(spark, "report")
+    lines = report.report_lines(_catalog(spark, tables_dir), _shares(spark, tables_dir))
+    report.write_report(lines, path)
+    return report.read_report(spark, path)
