@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapis.operators import current, distribution, pricing, quality, revenue, sales
+from lapis.operators import current, distribution, models, pricing, quality, revenue, sales
 from lapis.plans import report, scorecard
 from lapis.sources import catalog_text, incremental, tables
 
@@ -337,3 +337,27 @@ def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = report.report_lines(_catalog(spark, tables_dir), _shares(spark, tables_dir))
     report.write_report(lines, path)
     return report.read_report(spark, path)
+
+
+# Learned models
+
+
+def additive_price_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fitted price of every complete catalog configuration."""
+    return models.additive_price_fit(_catalog(spark, tables_dir))
+
+
+def learned_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the learned model on the held-out latest year, then price every request.
+
+    The held-out errors of the learned model and of the cost model are written
+    beside the predictions as a one-row table, ``holdout``.
+    """
+    catalog = _catalog(spark, tables_dir)
+    root = tables.work_dir(spark, "learned_price_model")
+    models.holdout_errors(catalog, _shares(spark, tables_dir)).write.mode("overwrite").parquet(
+        f"{root}/holdout"
+    )
+    predictions = models.learned_price_model(tables.configurations(spark, tables_dir), catalog)
+    predictions.write.mode("overwrite").parquet(f"{root}/predictions")
+    return spark.read.parquet(f"{root}/predictions")
