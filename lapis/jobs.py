@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lapis.operators import current, distribution, models, pricing, quality, revenue, sales
 from lapis.plans import report, scorecard
 from lapis.sources import catalog_text, incremental, tables
+from lapis.streaming import jobs as streams
+from lapis.streaming.io import run_until_caught_up, stream_table
+from lapis.functions.schema import configurations_schema, listing_lines_schema, listings_schema
+from lapis.operators.pricing import fit_cost_model
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,3 +365,87 @@ def learned_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     predictions = models.learned_price_model(tables.configurations(spark, tables_dir), catalog)
     predictions.write.mode("overwrite").parquet(f"{root}/predictions")
     return spark.read.parquet(f"{root}/predictions")
+
+
+# Streams: each job reads its table as a file stream until caught up, then
+# returns what the stream wrote.
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    return stream_table(spark, tables_dir, schema, pattern=f"{name}.parquet")
+
+
+def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = tables.work_dir(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_model_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running units-sold totals per company and model type."""
+    out, cp = _stream_root(spark, "stream_model_sales_totals")
+    run_until_caught_up(streams.start_model_sales_totals(_stream(spark, tables_dir, "listings", listings_schema()), out, cp))
+    return streams.model_sales_totals_table(spark, out)
+
+
+def stream_daily_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and units per day of loading and company, late rows included."""
+    out, cp = _stream_root(spark, "stream_daily_listing_counts")
+    run_until_caught_up(streams.start_daily_listing_counts(_stream(spark, tables_dir, "listings", listings_schema()), out, cp))
+    return streams.daily_listing_counts_table(spark, out)
+
+
+def stream_os_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OS vendor revenue maintained from running sums."""
+    out, cp = _stream_root(spark, "stream_os_revenue")
+    run_until_caught_up(
+        streams.start_os_revenue(
+            _stream(spark, tables_dir, "listings", listings_schema()), _shares(spark, tables_dir), out, cp
+        )
+    )
+    return streams.os_revenue_table(spark, out)
+
+
+def stream_company_revenue_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-revenue mean and deviation per company maintained from state."""
+    out, cp = _stream_root(spark, "stream_company_revenue_stats")
+    run_until_caught_up(streams.start_company_revenue_stats(_stream(spark, tables_dir, "listings", listings_schema()), out, cp))
+    return streams.company_revenue_stats_table(spark, out)
+
+
+def stream_hourly_config_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requests per hour and preferred brand."""
+    out, cp = _stream_root(spark, "stream_hourly_config_requests")
+    run_until_caught_up(
+        streams.start_hourly_config_requests(_stream(spark, tables_dir, "configurations", configurations_schema()), out, cp)
+    )
+    return streams.hourly_config_requests_table(spark, out)
+
+
+def stream_price_config_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price requests as they arrive, once each, with a model fitted up front."""
+    out, cp = _stream_root(spark, "stream_price_config_requests")
+    model = fit_cost_model(_catalog(spark, tables_dir), _shares(spark, tables_dir))
+    run_until_caught_up(
+        streams.start_price_config_requests(
+            _stream(spark, tables_dir, "configurations", configurations_schema()), model, out, cp
+        )
+    )
+    return spark.read.parquet(out)
+
+
+def stream_ingest_catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed as a stream into the typed catalog and the quarantine."""
+    out, cp = _stream_root(spark, "stream_ingest_catalog_lines")
+    run_until_caught_up(
+        streams.start_ingest_catalog_lines(_stream(spark, tables_dir, "listing_lines", listing_lines_schema()), out, cp)
+    )
+    return streams.ingested_catalog_table(spark, out)
+
+
+def stream_upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge streamed catalog batches into the current-listings table."""
+    out, cp = _stream_root(spark, "stream_upsert_current_listings")
+    run_until_caught_up(
+        streams.start_upsert_current_listings(_stream(spark, tables_dir, "listings", listings_schema()), out, cp)
+    )
+    return streams.current_listings_table(spark, out)
