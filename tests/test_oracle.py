@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lapis import jobs
@@ -48,12 +50,20 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duckdb_views(sf001)
+_CONNECTIONS: dict[str, object] = {}
+
+
+def _con(tables_dir):
+    if tables_dir not in _CONNECTIONS:
+        _CONNECTIONS[tables_dir] = duckdb_views(tables_dir)
+    return _CONNECTIONS[tables_dir]
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf001, con):
+def test_matches_reference_sql(name, data, spark, data_root):
+    tables_dir = os.path.join(data_root, data)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {data} tables")
     job, sql, rel, ordered = CASES[name]
-    assert_matches_sql(job(spark, sf001), con, sql, rel=rel, ordered=ordered)
+    assert_matches_sql(job(spark, tables_dir), _con(tables_dir), sql, rel=rel, ordered=ordered)
