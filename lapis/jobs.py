@@ -119,6 +119,15 @@ def investment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.investment_ranking(_catalog(spark, tables_dir))
 
 
+def investment_ranking_by_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The investment ranking with profits ordered by their two-decimal text.
+
+    This is how the original desktop tool ranked them; kept to reproduce and
+    compare its recommendations with the numeric ranking.
+    """
+    return revenue.investment_ranking(_catalog(spark, tables_dir), order="text")
+
+
 def best_investment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single company with the highest profit, seed 42."""
     return revenue.best_investment(_catalog(spark, tables_dir))
