@@ -24,21 +24,28 @@ from lapis.functions.numeric import mean_share
 from lapis.functions.schema import COMPONENTS
 from lapis.functions.small import SmallTable, materialize
 
+OVERHEAD = "overhead"
+
 
 def _share_of(component: Column, shares: dict[str, int]) -> Column:
     pairs = []
-    for name in COMPONENTS:
+    for name in COMPONENTS + (OVERHEAD,):
         pairs += [F.lit(name), F.lit(int(shares[name]))]
     return F.create_map(*pairs)[component]
 
 
-def _labels(catalog: DataFrame, ids: list[str]) -> DataFrame:
-    """(ids..., component, value) for every non-null label of every component."""
-    return (
-        catalog.select(*ids, *COMPONENTS)
-        .unpivot(ids, list(COMPONENTS), "component", "value")
-        .where(F.col("value").isNotNull())
-    )
+def _labels(catalog: DataFrame, ids: list[str], with_overhead: bool = False) -> DataFrame:
+    """(ids..., component, value) for every non-null label of every component.
+
+    ``with_overhead`` adds one more pair per row, ``("overhead", "")``, so that
+    the same aggregation also yields the catalog-wide price sum and row count.
+    """
+    labels = list(COMPONENTS)
+    projected = catalog.select(*ids, *COMPONENTS)
+    if with_overhead:
+        projected = projected.withColumn(OVERHEAD, F.lit(""))
+        labels.append(OVERHEAD)
+    return projected.unpivot(ids, labels, "component", "value").where(F.col("value").isNotNull())
 
 
 def price_allocation(catalog: DataFrame, shares: dict[str, int]) -> DataFrame:
@@ -67,14 +74,16 @@ FROM listings
 
 
 def component_costs(
-    catalog: DataFrame, shares: dict[str, int], by: tuple[str, ...] = ()
+    catalog: DataFrame, shares: dict[str, int], by: tuple[str, ...] = (), with_overhead: bool = False
 ) -> DataFrame:
     """Mean price share of each value of each component, not weighted by sales.
 
     ``by`` adds grouping columns, fitting one model per group (per year, per
     brand).  A null label is left out of its own component only.
+    ``with_overhead`` adds the row ``("overhead", "")`` holding the overhead
+    share of the mean price over all rows (of each group).
     """
-    labels = _labels(catalog, list(by) + ["price"])
+    labels = _labels(catalog, list(by) + ["price"], with_overhead)
     fitted = labels.groupBy(*by, "component", "value").agg(
         F.count(F.lit(1)).alias("listing_rows"), F.sum("price").alias("_price_sum")
     )
@@ -179,9 +188,12 @@ class CostModel:
 
 
 def fit_cost_model(catalog: DataFrame, shares: dict[str, int]) -> CostModel:
-    """Fit the cost model once: one pass for the label costs, one for the overhead."""
-    costs = materialize(component_costs(catalog, shares).select("component", "value", "cost"))
-    overhead = overhead_cost(catalog, shares).first()["overhead"]
+    """Fit the cost model once: one scan and one shuffle give costs and overhead."""
+    costs = materialize(
+        component_costs(catalog, shares, with_overhead=True).select("component", "value", "cost")
+    )
+    found = costs.df.where(F.col("component") == OVERHEAD).select("cost").collect()
+    overhead = found[0]["cost"] if found else None
     return CostModel(costs, overhead)
 
 
@@ -277,20 +289,16 @@ def estimate_config_prices_by_brand(
     kinds of model sit in one table keyed by ``(_any, _brand)``, so one set of
     seven lookups serves every request.
     """
-    per_brand = component_costs(catalog, shares, by=("company",)).select(
+    per_brand = component_costs(catalog, shares, by=("company",), with_overhead=True).select(
         F.lit(False).alias("_any"), F.col("company").alias("_brand"), "component", "value", "cost"
     )
-    overall = component_costs(catalog, shares).select(
+    overall = component_costs(catalog, shares, with_overhead=True).select(
         F.lit(True).alias("_any"), F.lit("").alias("_brand"), "component", "value", "cost"
     )
     costs = materialize(per_brand.unionByName(overall))
     overheads = materialize(
-        overhead_cost(catalog, shares, by=("company",))
-        .select(F.lit(False).alias("_any"), F.col("company").alias("_brand"), "overhead")
-        .unionByName(
-            overhead_cost(catalog, shares).select(
-                F.lit(True).alias("_any"), F.lit("").alias("_brand"), "overhead"
-            )
+        costs.df.where(F.col("component") == OVERHEAD).select(
+            "_any", "_brand", F.col("cost").alias("overhead")
         )
     )
     requests = distinct_requests(configs).select(
