@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapis.functions.schema import COMPONENTS
-from lapis.operators.pricing import fit_cost_model, estimate_price
+from lapis.functions.small import materialize
+from lapis.operators.pricing import estimate_price, fit_cost_model
 
 # Features of the learned model: brand, model type and the seven labels.
 MODEL_FEATURES: tuple[str, ...] = ("company", "type_name") + COMPONENTS
@@ -59,7 +60,8 @@ def additive_price_fit(catalog: DataFrame) -> DataFrame:
         predictionCol="fitted_price", regParam=0.0, fitIntercept=True,
         standardization=False, solver="normal", maxIter=1000, tol=1e-12,
     )
-    weighted = configs.withColumn("_w", F.col("listing_rows").cast("double"))
+    # The solver passes over its input several times; the groups are computed once.
+    weighted = materialize(configs.withColumn("_w", F.col("listing_rows").cast("double"))).df
     model = Pipeline(stages=_encoder(COMPONENTS) + [regression]).fit(weighted)
     return model.transform(weighted).select(*COMPONENTS, "listing_rows", "fitted_price")
 
@@ -83,10 +85,12 @@ class PriceModel:
 def fit_price_model(training: DataFrame, reg_param: float = 1e-4) -> PriceModel:
     """Fit log(price) on one-hot brand, type and labels; rows with price <= 0 are ignored."""
     rows = training.where(F.col("price") > 0)
-    groups = rows.groupBy(*MODEL_FEATURES).agg(
-        F.count(F.lit(1)).cast("double").alias("_w"),
-        F.avg(F.log(F.col("price").cast("double"))).alias("_log_price"),
-    )
+    groups = materialize(
+        rows.groupBy(*MODEL_FEATURES).agg(
+            F.count(F.lit(1)).cast("double").alias("_w"),
+            F.avg(F.log(F.col("price").cast("double"))).alias("_log_price"),
+        )
+    ).df
     regression = LinearRegression(
         featuresCol="_features", labelCol="_log_price", weightCol="_w",
         predictionCol="_log_prediction", regParam=reg_param, elasticNetParam=0.0,
