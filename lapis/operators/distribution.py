@@ -29,15 +29,30 @@ def exact_quantiles(
 
     The quantile q of n sorted values is the value at position (n - 1) q,
     interpolated between its two neighbours when the position is fractional.
+    Null values are left out.
+    """
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(key, value)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    return quantiles_from_counts(counts, key, value, "_c", quantiles)
+
+
+def quantiles_from_counts(
+    counts: DataFrame, key: str, value: str, count: str, quantiles: dict[str, float]
+) -> DataFrame:
+    """Quantiles per ``key`` from rows of (key, distinct value, its row count).
+
+    The window runs over distinct values of a key, never over its rows.
     """
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     by_key = Window.partitionBy(key)
     ordered = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(
         key,
         value,
-        F.sum("_c").over(ordered).alias("_end"),
-        F.sum("_c").over(by_key).alias("_n"),
+        F.sum(count).over(ordered).alias("_end"),
+        F.sum(count).over(by_key).alias("_n"),
     )
     aggs = []
     for name, q in quantiles.items():

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lapis import jobs
-from lapis.operators import revenue, sales
+from lapis.operators import pricing, revenue, sales
 from lapis.plans import report, scorecard
 from lapis.sources import tables
 
@@ -31,6 +31,27 @@ def test_scorecard_equals_the_named_analyses(spark, sf001):
     assert_same_rows(rows_of(card.toPandas()), rows_of(expected.toPandas()), rel=1e-12)
 
 
+def test_summary_tables_equal_the_standalone_analyses(spark, sf001):
+    catalog = tables.listings(spark, sf001)
+    shares = tables.load_shares(spark, sf001)
+    derived = report.summary_tables(report.catalog_summary(catalog), shares)
+    standalone = {
+        "revenue_forecast": revenue.revenue_forecast(catalog),
+        "component_costs": pricing.component_costs(catalog, shares),
+        "overhead_cost": pricing.overhead_cost(catalog, shares),
+        "investment_ranking": revenue.investment_ranking(catalog),
+        "model_sales_ranking": sales.model_sales_ranking(catalog),
+        "company_sales_stats": sales.company_sales_stats(catalog),
+        "avg_price_by_resolution": sales.avg_price_by_resolution(catalog),
+        "price_range_by_year": sales.price_range_by_year(catalog),
+        "os_revenue": revenue.os_revenue(catalog, shares),
+    }
+    assert set(derived) == set(standalone)
+    for name, df in standalone.items():
+        assert derived[name].columns == df.columns, name
+        assert_same_rows(rows_of(derived[name].toPandas()), rows_of(df.toPandas()), rel=1e-12)
+
+
 def test_report_has_every_section_in_order(spark, sf0001):
     catalog = tables.listings(spark, sf0001)
     shares = tables.load_shares(spark, sf0001)
@@ -45,7 +66,7 @@ def test_report_has_every_section_in_order(spark, sf0001):
             text += fh.read().splitlines()
     headings = [t for t in text if t.startswith("== ")]
     assert [int(h.split(".")[0][3:]) for h in headings] == list(range(1, 15))
-    expected = lines.orderBy("section", "line_no").select("line").toPandas()["line"].tolist()
+    expected = report.ordered_lines(lines).toPandas()["line"].tolist()
     assert text == expected
     assert any(t.startswith("Recommended: ") for t in text)
     assert any(t.startswith("Brand, design and build overhead: ") for t in text)
