@@ -364,16 +364,15 @@ def learned_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the learned model on the held-out latest year, then price every request.
 
     The held-out errors of the learned model and of the cost model are written
-    beside the predictions as a one-row table, ``holdout``.
+    as a one-row table, ``holdout``, under the job's folder; the predictions are
+    returned.
     """
     catalog = _catalog(spark, tables_dir)
     root = tables.work_dir(spark, "learned_price_model")
     models.holdout_errors(catalog, _shares(spark, tables_dir)).write.mode("overwrite").parquet(
         f"{root}/holdout"
     )
-    predictions = models.learned_price_model(tables.configurations(spark, tables_dir), catalog)
-    predictions.write.mode("overwrite").parquet(f"{root}/predictions")
-    return spark.read.parquet(f"{root}/predictions")
+    return models.learned_price_model(tables.configurations(spark, tables_dir), catalog)
 
 
 # Streams: each job reads its table as a file stream until caught up, then
