@@ -44,16 +44,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") == 1).select("source_file", F.col("line").alias("_header"))
     )
     joined = lines.join(headers.side(), on="source_file", how="left")
-    fields = split_fields(F.col("line"))
-    parsed = joined.select(
+    # Each stage refers to the previous one's columns by name, so every
+    # expensive expression (regex match, split, checks) is evaluated once.
+    formed = joined.select(
         "source_file",
         "line_no",
         "line",
         "arrived_at",
-        (F.col("line") == F.col("_header")).alias("_is_header"),
+        F.coalesce(F.col("line") == F.col("_header"), F.lit(False)).alias("_is_header"),
         well_formed(F.col("line")).alias("_formed"),
-        F.when(well_formed(F.col("line")), fields).alias("_f"),
     )
+    split = formed.withColumn("_f", F.when(F.col("_formed"), split_fields(F.col("line"))))
     f = F.col("_f")
     n = F.size(f)
     price, year, sales = f.getItem(10), f.getItem(11), f.getItem(12)
@@ -71,25 +72,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~year_ok, F.lit("year is not an integer"))
         .when(~sales_ok, F.lit("sales is not an integer"))
     )
-    outcome = (
+    judged = split.withColumn("reason", reason).withColumn(
+        "outcome",
         F.when(F.col("_is_header"), F.lit(HEADER))
-        .when(reason.isNull(), F.lit(VALID))
-        .otherwise(F.lit(REJECTED))
+        .when(F.col("reason").isNull(), F.lit(VALID))
+        .otherwise(F.lit(REJECTED)),
     )
-    valid = outcome == VALID
+    valid = F.col("outcome") == VALID
     typed = []
     for i, (name, dtype) in enumerate(CATALOG_FIELDS):
         value = f.getItem(i)
         if name in ("price", "year", "sales"):
             value = value.try_cast(dtype)
         typed.append(F.when(valid, value).alias(name))
-    return parsed.select(
+    return judged.select(
         "source_file",
         "line_no",
         "line",
         "arrived_at",
-        outcome.alias("outcome"),
-        reason.alias("reason"),
+        "outcome",
+        "reason",
         *typed,
     )
 
