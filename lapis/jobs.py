@@ -248,16 +248,14 @@ def brand_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole feed into a fresh typed catalog and quarantine."""
     root = tables.work_dir(spark, "ingest")
-    lines = tables.listing_lines(spark, tables_dir)
-    return catalog_text.ingest(lines, f"{root}/catalog", f"{root}/quarantine")
+    return catalog_text.ingest(tables.listing_lines(spark, tables_dir), root)
 
 
 def rejected_catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole feed and return the quarantine it wrote."""
     root = tables.work_dir(spark, "ingest")
-    lines = tables.listing_lines(spark, tables_dir)
-    catalog_text.ingest(lines, f"{root}/catalog", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    catalog_text.ingest(tables.listing_lines(spark, tables_dir), root)
+    return catalog_text.loaded_quarantine(spark, root)
 
 
 def catalog_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +302,7 @@ def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = tables.work_dir(spark, "current_listings")
     catalog = _catalog(spark, tables_dir)
-    current.merge_batch(catalog, root, "all")
+    current.merge_batch(catalog, root)
     return current.current_listings(spark, root)
 
 
@@ -369,9 +367,7 @@ def learned_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     catalog = _catalog(spark, tables_dir)
     root = tables.work_dir(spark, "learned_price_model")
-    models.holdout_errors(catalog, _shares(spark, tables_dir)).write.mode("overwrite").parquet(
-        f"{root}/holdout"
-    )
+    models.holdout_errors(catalog, _shares(spark, tables_dir)).write.parquet(f"{root}/holdout")
     return models.learned_price_model(tables.configurations(spark, tables_dir), catalog)
 
 

@@ -7,10 +7,11 @@ listing delivered many times costs no more shuffle than one delivered once, and
 merging is associative: batches can be merged in any order, and merging one
 twice changes nothing.
 
-The table is kept as a log of merged batches, ``batch=<name>`` folders holding
-each batch's latest rows; reading it merges the batches.  Writing a batch
-overwrites its own folder only, so a merge costs the size of the batch, not of
-the table, and a replayed batch leaves the table as it was.
+The table is kept as a log of merges: each merge writes the batch's latest
+rows to a new ``merge=<id>`` folder, and reading the table merges them all.  A
+merge costs the size of the batch, not of the table; nothing is rewritten or
+removed, and because the merge is idempotent a batch merged twice leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lapis.functions.schema import LISTING_COLUMNS, listings_schema
+from lapis.sources.commits import new_attempt_id
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
@@ -34,16 +36,17 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(batch: DataFrame, table_root: str, batch_name: str) -> None:
-    """Merge one batch of listings into the table at ``table_root``."""
-    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch_name)
-    latest_deliveries(batch).write.mode("overwrite").parquet(f"{table_root}/batch={safe}")
+def merge_batch(batch: DataFrame, table_root: str) -> str:
+    """Merge one batch of listings into the table at ``table_root``; returns the merge id."""
+    merge = new_attempt_id()
+    latest_deliveries(batch).write.parquet(f"{table_root}/merge={merge}")
+    return merge
 
 
 def current_listings(spark: SparkSession, table_root: str) -> DataFrame:
     """The merged table: the latest delivery of every listing across all batches."""
     try:
-        merged = spark.read.parquet(table_root).drop("batch")
+        merged = spark.read.parquet(table_root).drop("merge")
     except AnalysisException:
         return spark.createDataFrame([], listings_schema())
     return latest_deliveries(merged.select(*LISTING_COLUMNS))

@@ -300,12 +300,12 @@ def ordered_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report as text, in order, replacing an earlier one.
+    """Write the report as text, in order, to a new folder.
 
     The global sort range-partitions the lines, so part files hold consecutive
     stretches of the report in file-name order.
     """
-    lines.orderBy(*report_order()).select("line").write.mode("overwrite").text(path)
+    lines.orderBy(*report_order()).select("line").write.text(path)
 
 
 def read_report(spark, path: str) -> DataFrame:

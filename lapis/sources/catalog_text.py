@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lapis.functions.csvline import is_integer, split_fields, well_formed
 from lapis.functions.schema import CATALOG_FIELDS
 from lapis.functions.small import size_checked
+from lapis.sources.commits import commit, committed, new_attempt_id
 
 TYPED_COLUMNS = ("source_file", "line_no") + tuple(n for n, _ in CATALOG_FIELDS)
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
@@ -156,18 +157,45 @@ def read_text_feed(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
-def ingest(lines: DataFrame, catalog_path: str, quarantine_path: str) -> DataFrame:
-    """Load a feed: write the typed catalog and the quarantine, replacing both.
+def ingest(lines: DataFrame, root: str) -> DataFrame:
+    """Load a feed as a new version of the typed catalog and its quarantine.
 
-    The classified lines are persisted across the two writes so the feed is
-    parsed once; a lost block is recomputed from the feed.  Returns the typed
-    catalog read back.
+    The load writes ``catalog/load=<id>`` and ``quarantine/load=<id>`` under
+    ``root`` and then commits the id; readers see the latest committed load, so
+    a new load replaces an earlier one without removing it.  The classified
+    lines are persisted across the two writes so the feed is parsed once; a lost
+    block is recomputed from the feed.  Returns the typed catalog of this load.
     """
     spark = lines.sparkSession
+    load = new_attempt_id()
     classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        typed_rows(classified).write.mode("overwrite").parquet(catalog_path)
-        quarantine_rows(classified).write.mode("overwrite").parquet(quarantine_path)
+        typed_rows(classified).write.parquet(f"{root}/catalog/load={load}")
+        quarantine_rows(classified).write.parquet(f"{root}/quarantine/load={load}")
     finally:
         classified.unpersist()
-    return spark.read.parquet(catalog_path)
+    commit(spark, f"{root}/_loads", load, load)
+    return loaded_catalog(spark, root)
+
+
+def _latest_load(spark: SparkSession, root: str) -> str | None:
+    log = committed(spark, f"{root}/_loads")
+    if log is None:
+        return None
+    return log.agg(F.max("attempt")).first()[0]
+
+
+def loaded_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The typed catalog of the latest committed load under ``root``."""
+    load = _latest_load(spark, root)
+    if load is None:
+        raise FileNotFoundError(f"no committed catalog load under {root}")
+    return spark.read.parquet(f"{root}/catalog/load={load}").select(*TYPED_COLUMNS)
+
+
+def loaded_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of the latest committed load under ``root``."""
+    load = _latest_load(spark, root)
+    if load is None:
+        raise FileNotFoundError(f"no committed catalog load under {root}")
+    return spark.read.parquet(f"{root}/quarantine/load={load}").select(*QUARANTINE_COLUMNS)

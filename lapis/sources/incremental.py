@@ -18,8 +18,6 @@ Layout under ``root``::
 
 from __future__ import annotations
 
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lapis.functions.small import size_checked
+from lapis.sources.commits import new_attempt_id
 from lapis.sources.catalog_text import (
     QUARANTINE_COLUMNS,
     TYPED_COLUMNS,
@@ -67,14 +66,12 @@ def _new_lines(lines: DataFrame, root: str) -> DataFrame:
 
 def stage_run(lines: DataFrame, root: str, run_id: str | None = None) -> StagedRun:
     """Write the typed rows and rejected lines of every not-yet-loaded file."""
-    run_id = run_id or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    run_id = run_id or new_attempt_id()
     fresh = _new_lines(lines, root)
     classified = classify_lines(fresh).persist()
     try:
-        typed_rows(classified).write.mode("overwrite").parquet(f"{root}/catalog/run_id={run_id}")
-        quarantine_rows(classified).write.mode("overwrite").parquet(
-            f"{root}/quarantine/run_id={run_id}"
-        )
+        typed_rows(classified).write.parquet(f"{root}/catalog/run_id={run_id}")
+        quarantine_rows(classified).write.parquet(f"{root}/quarantine/run_id={run_id}")
         files = classified.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
         files = files.checkpoint(eager=True)
     finally:
@@ -87,8 +84,7 @@ def commit_run(staged: StagedRun) -> None:
     (
         staged.files.withColumn("loaded_at", F.current_timestamp())
         .coalesce(1)
-        .write.mode("overwrite")
-        .parquet(f"{staged.root}/log/run_id={staged.run_id}")
+        .write.parquet(f"{staged.root}/log/run_id={staged.run_id}")
     )
 
 

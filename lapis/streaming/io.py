@@ -1,11 +1,11 @@
 """Stream sources and idempotent sinks shared by the streaming jobs.
 
 Running aggregates are written as a changelog: micro-batch N of an update-mode
-aggregation writes the groups it changed, with their new cumulative values, to
-``batch_id=N`` under the table root, overwriting that folder.  A batch replayed
-after a restart has the same id and content, so the table does not change.
-Reading the table keeps, per key, the value of the latest batch: a
-max-by aggregation that is combined map-side.
+aggregation appends the groups it changed, with their new cumulative values, to
+``batch_id=N`` under the table root.  Reading the table keeps, per key, the value
+of the latest batch: a max-by aggregation that is combined map-side.  A batch
+replayed after a restart has the same id and the same values, so a second copy
+of it changes nothing that is read, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def stream_table(
 
 
 def write_changes(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch of changed groups to its own changelog folder."""
-    batch.write.mode("overwrite").parquet(f"{root}/batch_id={int(batch_id)}")
+    """Append one micro-batch of changed groups to its changelog folder."""
+    batch.write.mode("append").parquet(f"{root}/batch_id={int(batch_id)}")
 
 
 def read_latest(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:

@@ -6,8 +6,9 @@ where micro-batches start or end:
 
 * running aggregates keep Spark's partial aggregation buffers in the
   checkpointed state store and publish changed groups as a changelog;
-* the feed ingest and the current-listings merge write each micro-batch to a
-  folder named by its batch id, so a replay overwrites its own output;
+* the feed ingest writes each micro-batch in an attempt folder and commits it
+  under its batch id, so a replayed batch finds itself committed and writes
+  nothing; the current-listings merge is idempotent, so a replay is harmless;
 * priced requests go to the Parquet file sink, whose commit log makes the
   output exactly-once.
 
@@ -26,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lapis.functions.numeric import mean_of_long, mean_share, round_cents
 from lapis.functions.schema import CATALOG_FIELDS, COMPONENTS
+from lapis.functions.small import size_checked
 from lapis.operators import current
 from lapis.operators.pricing import CostModel, estimate_price
 from lapis.sources.catalog_text import (
@@ -35,6 +37,7 @@ from lapis.sources.catalog_text import (
     quarantine_rows,
     typed_rows,
 )
+from lapis.sources.commits import commit, committed, is_committed, new_attempt_id
 from lapis.streaming.io import read_latest, write_changes
 
 
@@ -223,19 +226,24 @@ def start_ingest_catalog_lines(lines: DataFrame, root: str, checkpoint: str) ->
     """Load the feed as files land: typed rows and quarantined lines per micro-batch.
 
     Each landed file arrives whole within one micro-batch, so its header line
-    is part of the batch.  A batch writes ``catalog/batch_id=N`` and
-    ``quarantine/batch_id=N``; a replay overwrites them.
+    is part of the batch.  A batch writes ``catalog/attempt=<id>`` and
+    ``quarantine/attempt=<id>`` and then commits the attempt for its batch id;
+    a replay of a committed batch writes nothing.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = f"{root}/_batches"
+        if is_committed(spark, log, str(batch_id)):
+            return
+        attempt = new_attempt_id()
         classified = classify_lines(batch).persist()
         try:
-            typed_rows(classified).write.mode("overwrite").parquet(f"{root}/catalog/batch_id={int(batch_id)}")
-            quarantine_rows(classified).write.mode("overwrite").parquet(
-                f"{root}/quarantine/batch_id={int(batch_id)}"
-            )
+            typed_rows(classified).write.parquet(f"{root}/catalog/attempt={attempt}")
+            quarantine_rows(classified).write.parquet(f"{root}/quarantine/attempt={attempt}")
         finally:
             classified.unpersist()
+        commit(spark, log, str(batch_id), attempt)
 
     return (
         lines.writeStream.foreachBatch(sink)
@@ -245,11 +253,20 @@ def start_ingest_catalog_lines(lines: DataFrame, root: str, checkpoint: str) ->
     )
 
 
-def _batches(spark: SparkSession, path: str, columns: tuple[str, ...], schema: T.StructType) -> DataFrame:
+def _committed_rows(spark: SparkSession, root: str, table: str, columns: tuple[str, ...], schema: T.StructType) -> DataFrame:
+    attempts = committed(spark, f"{root}/_batches")
+    if attempts is None:
+        return spark.createDataFrame([], schema)
     try:
-        return spark.read.parquet(path).select(*columns)
+        data = spark.read.parquet(f"{root}/{table}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    chosen = size_checked(attempts.select("attempt"))
+    return (
+        data.withColumn("attempt", F.col("attempt").cast("string"))
+        .join(chosen.side(), on="attempt", how="left_semi")
+        .select(*columns)
+    )
 
 
 def ingested_catalog_table(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +274,7 @@ def ingested_catalog_table(spark: SparkSession, root: str) -> DataFrame:
         [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
         + [T.StructField(n, t) for n, t in CATALOG_FIELDS]
     )
-    return _batches(spark, f"{root}/catalog", TYPED_COLUMNS, schema)
+    return _committed_rows(spark, root, "catalog", TYPED_COLUMNS, schema)
 
 
 def ingested_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +286,7 @@ def ingested_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("reason", T.StringType()),
         ]
     )
-    return _batches(spark, f"{root}/quarantine", QUARANTINE_COLUMNS, schema)
+    return _committed_rows(spark, root, "quarantine", QUARANTINE_COLUMNS, schema)
 
 
 # Merging streamed batches into current listings
@@ -279,7 +296,7 @@ def start_upsert_current_listings(listings: DataFrame, root: str, checkpoint: st
     """Merge every micro-batch into the current-listings table keyed by listing_id."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current.merge_batch(batch, root, f"stream-{int(batch_id):012d}")
+        current.merge_batch(batch, root)
 
     return (
         listings.writeStream.foreachBatch(sink)

@@ -96,13 +96,14 @@ def test_audit_accounts_for_every_line(spark, sf001):
 def test_ingest_writes_catalog_and_quarantine(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed = _feed(spark, ODD_LINES)
-    typed = catalog_text.ingest(feed, f"{root}/catalog", f"{root}/quarantine")
+    typed = catalog_text.ingest(feed, root)
     expected, rejected, _ = expected_load(ODD_LINES)
     assert typed.count() == len(expected)
-    assert spark.read.parquet(f"{root}/quarantine").count() == len(rejected)
-    # Loading again replaces the earlier load.
-    typed = catalog_text.ingest(feed, f"{root}/catalog", f"{root}/quarantine")
-    assert typed.count() == len(expected)
+    assert catalog_text.loaded_quarantine(spark, root).count() == len(rejected)
+    # A later load replaces the earlier one for readers.
+    smaller = _feed(spark, [r for r in ODD_LINES if r[0] == "b.csv"])
+    catalog_text.ingest(smaller, root)
+    assert catalog_text.loaded_catalog(spark, root).count() == len(expected_load([r for r in ODD_LINES if r[0] == "b.csv"])[0])
 
 
 def test_text_files_round_trip(spark):

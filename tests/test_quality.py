@@ -67,6 +67,7 @@ def test_label_folding_rules(spark):
     assert got == {("norvik ", "norvik"), ("Norvik", "norvik"), ("NOR VIK", "nor vik"), ("Nor vik", "nor vik")}
 
 
+# Made-up deliveries of three listings, for the merge tests.
 def _listing(lid, company, price, when, source):
     return (lid, company, "Notebook", "15.6", "1920x1080", "i5", "8GB", "256GB SSD", "G", "OS", "2kg",
             price, 2020, 3, source, when)
@@ -84,9 +85,9 @@ def test_current_listings_merge_any_order(spark):
     for order in (["f1", "f2", "f0"], ["f0", "f2", "f1"]):
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         for name in order:
-            current.merge_batch(spark.createDataFrame(batches[name], listings_schema()), root, name)
+            current.merge_batch(spark.createDataFrame(batches[name], listings_schema()), root)
         # Merging a batch again changes nothing.
-        current.merge_batch(spark.createDataFrame(batches[order[0]], listings_schema()), root, order[0])
+        current.merge_batch(spark.createDataFrame(batches[order[0]], listings_schema()), root)
         got = {r.listing_id: r.price for r in current.current_listings(spark, root).collect()}
         assert got == expected
 

@@ -122,7 +122,7 @@ def test_current_listings(spark, sf0001, listings_path):
            lambda s: streams.start_upsert_current_listings(s, run.out, run.checkpoint), before, after)
     got = streams.current_listings_table(spark, run.out)
     batch_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    current.merge_batch(tables.listings(spark, sf0001), batch_root, "all")
+    current.merge_batch(tables.listings(spark, sf0001), batch_root)
     expected = current.current_listings(spark, batch_root)
     key = ["listing_id", "ingested_at", "source_file"]
     assert_same_rows(rows_of(got.select(*key).toPandas()), rows_of(expected.select(*key).toPandas()))
