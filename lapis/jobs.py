@@ -245,6 +245,11 @@ def brand_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loading the raw feed
 
 
+def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's lines without each file's header lines; repeated rows stay."""
+    return catalog_text.drop_header_lines(tables.listing_lines(spark, tables_dir))
+
+
 def ingest_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole feed into a fresh typed catalog and quarantine."""
     root = tables.work_dir(spark, "ingest")

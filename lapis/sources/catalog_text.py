@@ -16,7 +16,7 @@ without shuffling the lines.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapis.functions.csvline import is_integer, split_fields, well_formed
@@ -27,6 +27,19 @@ from lapis.sources.commits import commit, committed, new_attempt_id
 TYPED_COLUMNS = ("source_file", "line_no") + tuple(n for n, _ in CATALOG_FIELDS)
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
 
+# The non-header lines of a feed: each file's header is its own line 1.
+DROP_HEADER_LINES_SQL = """
+SELECT l.source_file, l.line_no, l.line, l.arrived_at
+FROM listing_lines AS l
+LEFT JOIN (
+    SELECT source_file, min(line) AS header
+    FROM listing_lines
+    WHERE line_no = 1
+    GROUP BY source_file
+) AS h USING (source_file)
+WHERE h.header IS NULL OR l.line <> h.header
+"""
+
 # Outcomes of a line.
 HEADER = "header"
 VALID = "valid"
@@ -35,16 +48,50 @@ REJECTED = "rejected"
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
 
+def _with_file_header(lines: DataFrame) -> DataFrame:
+    """The lines with their file's line 1 as ``_header`` (null if it has none).
+
+    Copies of a file's line 1 are one header: the header table is distinct,
+    one row per file, so the join never repeats a line.  (A distinct on both
+    columns is a hash aggregate; a string ``min`` would sort.)
+    """
+    headers = size_checked(
+        lines.where(F.col("line_no") == 1)
+        .select("source_file", F.col("line").alias("_header"))
+        .distinct()
+    )
+    return lines.join(headers.side(), on="source_file", how="left")
+
+
+def _is_header(line: Column, header: Column) -> Column:
+    return F.coalesce(line == header, F.lit(False))
+
+
+def drop_header_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """The feed lines that are not headers; repeated data lines all stay.
+
+    Without ``header``, each file's header is its own line 1, and every line of
+    that file equal to it is dropped wherever it recurs.  With ``header``, every
+    line equal to that text is dropped in every file.  Data lines are never
+    de-duplicated: a set difference would drop repeated rows, and removing one
+    copy of the header would leave its later repeats in.
+    """
+    if header is not None:
+        return lines.where(~_is_header(F.col("line"), F.lit(header)))
+    return (
+        _with_file_header(lines)
+        .where(~_is_header(F.col("line"), F.col("_header")))
+        .drop("_header")
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with its outcome, rejection reason and typed fields.
 
     Output columns: source_file, line_no, line, arrived_at, outcome, reason and
     the 13 catalog fields (typed, null unless the line is valid).
     """
-    headers = size_checked(
-        lines.where(F.col("line_no") == 1).select("source_file", F.col("line").alias("_header"))
-    )
-    joined = lines.join(headers.side(), on="source_file", how="left")
+    joined = _with_file_header(lines)
     # Each stage refers to the previous one's columns by name, so every
     # expensive expression (regex match, split, checks) is evaluated once.
     formed = joined.select(
@@ -52,7 +99,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "arrived_at",
-        F.coalesce(F.col("line") == F.col("_header"), F.lit(False)).alias("_is_header"),
+        _is_header(F.col("line"), F.col("_header")).alias("_is_header"),
         well_formed(F.col("line")).alias("_formed"),
     )
     split = formed.withColumn("_f", F.when(F.col("_formed"), split_fields(F.col("line"))))
@@ -107,6 +154,38 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == REJECTED).select(*QUARANTINE_COLUMNS)
 
 
+def strict_rows(classified: DataFrame) -> DataFrame:
+    """The typed catalog rows, failing the job at the first invalid line.
+
+    The check is part of the plan (``raise_error``), so it runs inside the tasks
+    that read the lines and names the file, line number and reason.
+    """
+    failure = F.concat(
+        F.lit("invalid catalog line "),
+        F.col("source_file"),
+        F.lit(":"),
+        F.col("line_no").cast("string"),
+        F.lit(": "),
+        F.col("reason"),
+    )
+    guard = F.when(F.col("outcome") == REJECTED, F.raise_error(failure))
+    return (
+        classified.where(F.col("outcome") != HEADER)
+        .where(guard.isNull())
+        .select(*(n for n, _ in CATALOG_FIELDS))
+    )
+
+
+def csv_scan(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Landed comma-separated files as the 13 typed catalog columns.
+
+    Header lines are dropped per file, quoted fields may hold commas, and any
+    other line that is not a valid catalog row stops the job with an error.
+    Use :func:`ingest` to set such lines aside instead.
+    """
+    return strict_rows(classify_lines(read_text_feed(spark, paths)))
+
+
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """The typed catalog rows of a feed: headers dropped, invalid lines left out."""
     return typed_rows(classify_lines(lines))

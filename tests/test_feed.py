@@ -138,3 +138,47 @@ def test_incremental_runs_load_each_file_once(spark):
     assert sorted(got) == sorted(expected)
     log = incremental.loaded_files(spark, root)
     assert log.groupBy("source_file").count().where("count > 1").count() == 0
+
+
+def test_drop_header_lines_keeps_repeated_rows(spark):
+    kept = catalog_text.drop_header_lines(_feed(spark, ODD_LINES))
+    got = sorted((r.source_file, r.line_no) for r in kept.collect())
+    _, _, header = expected_load(ODD_LINES)
+    assert got == sorted((f, n) for f, n, _ in ODD_LINES if (f, n) not in set(header))
+    # The duplicate data rows a.csv:2 and a.csv:4 are both kept.
+    assert ("a.csv", 2) in got and ("a.csv", 4) in got
+    # A given header text is dropped in every file, and only that text.
+    named = catalog_text.drop_header_lines(_feed(spark, ODD_LINES), header=HEADER)
+    assert sorted((r.source_file, r.line_no) for r in named.collect()) == sorted(
+        (f, n) for f, n, line in ODD_LINES if line != HEADER
+    )
+
+
+def test_drop_header_lines_counts_a_copied_header_once(spark):
+    copied = ODD_LINES + [("b.csv", 1, "﻿" + HEADER)]
+    kept = catalog_text.drop_header_lines(_feed(spark, copied))
+    assert kept.count() == catalog_text.drop_header_lines(_feed(spark, ODD_LINES)).count()
+
+
+def _write_files(root, rows):
+    for name in sorted({f for f, _, _ in rows}):
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for f, _, line in rows if f == name) + "\n")
+
+
+def test_csv_scan_reads_valid_files(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = [(f, n, line) for f, n, line in ODD_LINES if (f, n) in {("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("a.csv", 5), ("a.csv", 6)}]
+    _write_files(root, good)
+    got = catalog_text.csv_scan(spark, root)
+    assert got.columns == [n for n, _ in catalog_text.CATALOG_FIELDS]
+    rows = got.collect()
+    assert len(rows) == 4
+    assert sorted(r.memory for r in rows) == ["256GB SSD", "256GB SSD", "256GB SSD", "256GB, SSD"]
+
+
+def test_csv_scan_fails_on_an_invalid_line(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_files(root, ODD_LINES)
+    with pytest.raises(Exception, match="invalid catalog line"):
+        catalog_text.csv_scan(spark, root).collect()

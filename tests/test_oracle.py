@@ -8,6 +8,7 @@ import pytest
 
 from lapis import jobs
 from lapis.operators import pricing, revenue, sales
+from lapis.sources import catalog_text
 
 from helpers import assert_matches_sql, duckdb_views
 
@@ -47,6 +48,7 @@ CASES = {
     "estimate_config_prices_by_brand": (jobs.estimate_config_prices_by_brand, pricing.ESTIMATE_CONFIG_PRICES_BY_BRAND_SQL, 1e-12, False),
     "estimator_error_by_company": (jobs.estimator_error_by_company, pricing.ESTIMATOR_ERROR_BY_COMPANY_SQL, 1e-9, False),
     "brand_price_premium": (jobs.brand_price_premium, pricing.BRAND_PRICE_PREMIUM_SQL, 1e-9, False),
+    "drop_header_lines": (jobs.drop_header_lines, catalog_text.DROP_HEADER_LINES_SQL, 0, False),
 }
 
 
