@@ -8,20 +8,25 @@ merging is associative: batches can be merged in any order, and merging one
 twice changes nothing.
 
 The table is kept as a log of merges: each merge writes the batch's latest
-rows to a new ``merge=<id>`` folder, and reading the table merges them all.  A
-merge costs the size of the batch, not of the table; nothing is rewritten or
-removed, and because the merge is idempotent a batch merged twice leaves the
-table as it was.
+rows to a fresh ``merge=<key>/attempt=<id>`` folder, and reading the table
+merges them all.  A merge costs the size of the batch, not of the table;
+nothing is rewritten or removed, and because the merge is idempotent a batch
+merged twice (or a replayed attempt beside a stopped one) leaves the table as
+it was.  Merge keys sort as text in merge order: a fresh time-ordered id by
+default, the micro-batch id when a stream merges.  A snapshot folds the merges
+up to a key, so a read folds the snapshot and the later merges only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from lapis.functions.schema import LISTING_COLUMNS, listings_schema
 from lapis.sources.commits import new_attempt_id
+from lapis.sources.snapshots import latest_snapshot, write_snapshot
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
@@ -36,20 +41,51 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(batch: DataFrame, table_root: str) -> str:
-    """Merge one batch of listings into the table at ``table_root``; returns the merge id."""
-    merge = new_attempt_id()
-    latest_deliveries(batch).write.parquet(f"{table_root}/merge={merge}")
+def merge_batch(batch: DataFrame, table_root: str, merge: str | None = None) -> str:
+    """Merge one batch of listings into the table at ``table_root``; returns the merge key."""
+    merge = merge or new_attempt_id()
+    latest_deliveries(batch).write.parquet(f"{table_root}/merge={merge}/attempt={new_attempt_id()}")
     return merge
 
 
-def current_listings(spark: SparkSession, table_root: str) -> DataFrame:
-    """The merged table: the latest delivery of every listing across all batches."""
+def _merge_log(spark: SparkSession, table_root: str) -> DataFrame:
+    # Partition values are read as text, as written, so that keys compare as text.
+    schema = (
+        listings_schema()
+        .add("merge", T.StringType())
+        .add("attempt", T.StringType())
+    )
+    return spark.read.schema(schema).parquet(table_root)
+
+
+def current_listings(spark: SparkSession, table_root: str, upto: str | None = None) -> DataFrame:
+    """The merged table: the latest delivery of every listing across all merges.
+
+    With ``upto``, only merges with keys up to it count.
+    """
     try:
-        merged = spark.read.parquet(table_root).drop("merge")
+        merged = _merge_log(spark, table_root)
     except AnalysisException:
         return spark.createDataFrame([], listings_schema())
-    return latest_deliveries(merged.select(*LISTING_COLUMNS))
+    snapshot = latest_snapshot(spark, table_root)
+    if snapshot is not None and (upto is None or snapshot[0] <= upto):
+        merged = merged.where(F.col("merge") > snapshot[0])
+        if upto is not None:
+            merged = merged.where(F.col("merge") <= upto)
+        rows = merged.select(*LISTING_COLUMNS).unionByName(snapshot[1].select(*LISTING_COLUMNS))
+    else:
+        if upto is not None:
+            merged = merged.where(F.col("merge") <= upto)
+        rows = merged.select(*LISTING_COLUMNS)
+    return latest_deliveries(rows)
+
+
+def compact_current_listings(spark: SparkSession, table_root: str, upto: str) -> None:
+    """Fold the merges up to key ``upto`` into a committed snapshot.
+
+    Run it between merges by the table's only writer.
+    """
+    write_snapshot(current_listings(spark, table_root, upto=upto), table_root, upto)
 
 
 UPSERT_CURRENT_LISTINGS_SQL = """

@@ -6,6 +6,10 @@ aggregation appends the groups it changed, with their new cumulative values, to
 of the latest batch: a max-by aggregation that is combined map-side.  A batch
 replayed after a restart has the same id and the same values, so a second copy
 of it changes nothing that is read, and nothing is ever overwritten.
+
+Every few batches the sink folds the changelog into a snapshot
+(:mod:`lapis.sources.snapshots`), so a read folds one snapshot and the batches
+after it, not the whole history of the stream.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from lapis.sources.snapshots import batch_key, latest_snapshot, write_snapshot
+
 
 def stream_table(
     spark: SparkSession,
@@ -40,12 +46,26 @@ def write_changes(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.mode("append").parquet(f"{root}/batch_id={int(batch_id)}")
 
 
-def read_latest(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current value of every key: its row from the latest batch."""
+def read_latest(
+    spark: SparkSession, root: str, keys: list[str], schema: T.StructType, upto: int | None = None
+) -> DataFrame:
+    """The current value of every key: its row from the latest batch.
+
+    With ``upto``, only batches up to that id count.  The latest snapshot stands
+    in for the batches it covers; their folders are pruned from the scan.
+    """
     try:
         log = spark.read.parquet(root)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    snapshot = latest_snapshot(spark, root)
+    if snapshot is not None and (upto is None or int(snapshot[0]) <= upto):
+        covered = int(snapshot[0])
+        log = log.where(F.col("batch_id") > covered).unionByName(
+            snapshot[1].withColumn("batch_id", F.lit(covered).cast(log.schema["batch_id"].dataType))
+        )
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
@@ -55,6 +75,11 @@ def read_latest(spark: SparkSession, root: str, keys: list[str], schema: T.Struc
     )
 
 
+def compact_changes(spark: SparkSession, root: str, keys: list[str], schema: T.StructType, upto: int) -> None:
+    """Fold the changelog up to batch ``upto`` into a committed snapshot."""
+    write_snapshot(read_latest(spark, root, keys, schema, upto=upto), root, batch_key(upto))
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -38,12 +38,31 @@ from lapis.sources.catalog_text import (
     typed_rows,
 )
 from lapis.sources.commits import commit, committed, is_committed, new_attempt_id
-from lapis.streaming.io import read_latest, write_changes
+from lapis.sources.snapshots import batch_key
+from lapis.streaming.io import compact_changes, read_latest, write_changes
 
 
-def _changelog_query(agg: DataFrame, root: str, checkpoint: str, finish=None) -> StreamingQuery:
+# Micro-batches between two snapshots of a changelog or merge log.
+COMPACT_EVERY = 20
+
+
+def _due(batch_id: int, every: int) -> bool:
+    return every > 0 and (int(batch_id) + 1) % every == 0
+
+
+def _changelog_query(
+    agg: DataFrame,
+    root: str,
+    checkpoint: str,
+    keys: list[str],
+    schema: T.StructType,
+    finish=None,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(finish(batch) if finish else batch, root, batch_id)
+        if _due(batch_id, compact_every):
+            compact_changes(batch.sparkSession, root, keys, schema, batch_id)
 
     return (
         agg.writeStream.outputMode("update")
@@ -63,16 +82,21 @@ MODEL_TOTALS_SCHEMA = T.StructType(
         T.StructField("total_sales", T.LongType()),
     ]
 )
+MODEL_TOTALS_KEYS = ["company", "type_name"]
 
 
-def start_model_sales_totals(listings: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_model_sales_totals(
+    listings: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep units-sold totals per (company, type_name) as rows stream in."""
     agg = listings.groupBy("company", "type_name").agg(F.sum("sales").alias("total_sales"))
-    return _changelog_query(agg, root, checkpoint)
+    return _changelog_query(
+        agg, root, checkpoint, MODEL_TOTALS_KEYS, MODEL_TOTALS_SCHEMA, compact_every=compact_every
+    )
 
 
 def model_sales_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, ["company", "type_name"], MODEL_TOTALS_SCHEMA)
+    return read_latest(spark, root, MODEL_TOTALS_KEYS, MODEL_TOTALS_SCHEMA)
 
 
 # Rows and units per day of loading
@@ -85,21 +109,25 @@ DAILY_COUNTS_SCHEMA = T.StructType(
         T.StructField("total_sales", T.LongType()),
     ]
 )
+DAILY_COUNTS_KEYS = ["window_start", "company"]
 
 
-def start_daily_listing_counts(listings: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_daily_listing_counts(
+    listings: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Rows and units per UTC day of ``ingested_at`` and company; late rows update their day."""
     agg = listings.groupBy(F.window("ingested_at", "1 day").alias("w"), "company").agg(
         F.count(F.lit(1)).alias("listing_rows"), F.sum("sales").alias("total_sales")
     )
     return _changelog_query(
-        agg, root, checkpoint,
+        agg, root, checkpoint, DAILY_COUNTS_KEYS, DAILY_COUNTS_SCHEMA,
         finish=lambda b: b.select(F.col("w.start").alias("window_start"), "company", "listing_rows", "total_sales"),
+        compact_every=compact_every,
     )
 
 
 def daily_listing_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, ["window_start", "company"], DAILY_COUNTS_SCHEMA)
+    return read_latest(spark, root, DAILY_COUNTS_KEYS, DAILY_COUNTS_SCHEMA)
 
 
 # OS vendor revenue
@@ -111,9 +139,12 @@ OS_REVENUE_SCHEMA = T.StructType(
         T.StructField("revenue", T.DoubleType()),
     ]
 )
+OS_REVENUE_KEYS = ["os"]
 
 
-def start_os_revenue(listings: DataFrame, shares: dict[str, int], root: str, checkpoint: str) -> StreamingQuery:
+def start_os_revenue(
+    listings: DataFrame, shares: dict[str, int], root: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """OS vendor revenue from running sums and counts per OS label."""
     agg = listings.groupBy("os").agg(
         F.sum("sales").alias("total_sales"),
@@ -128,11 +159,13 @@ def start_os_revenue(listings: DataFrame, shares: dict[str, int], root: str, che
         )
         return batch.select("os", "total_sales", revenue.alias("revenue"))
 
-    return _changelog_query(agg, root, checkpoint, finish=finish)
+    return _changelog_query(
+        agg, root, checkpoint, OS_REVENUE_KEYS, OS_REVENUE_SCHEMA, finish=finish, compact_every=compact_every
+    )
 
 
 def os_revenue_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, ["os"], OS_REVENUE_SCHEMA)
+    return read_latest(spark, root, OS_REVENUE_KEYS, OS_REVENUE_SCHEMA)
 
 
 # Row-revenue mean and deviation per company
@@ -144,9 +177,12 @@ REVENUE_STATS_SCHEMA = T.StructType(
         T.StructField("std_revenue", T.DoubleType()),
     ]
 )
+REVENUE_STATS_KEYS = ["company"]
 
 
-def start_company_revenue_stats(listings: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_company_revenue_stats(
+    listings: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Mean and population deviation of row revenue per company, from state.
 
     The state holds each company's exact revenue sum and row count and the
@@ -160,15 +196,16 @@ def start_company_revenue_stats(listings: DataFrame, root: str, checkpoint: str)
         F.stddev_pop("_revenue").alias("std_revenue"),
     )
     return _changelog_query(
-        agg, root, checkpoint,
+        agg, root, checkpoint, REVENUE_STATS_KEYS, REVENUE_STATS_SCHEMA,
         finish=lambda b: b.select(
             "company", mean_of_long(F.col("_revenue_sum"), F.col("_rows")).alias("mean_revenue"), "std_revenue"
         ),
+        compact_every=compact_every,
     )
 
 
 def company_revenue_stats_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, ["company"], REVENUE_STATS_SCHEMA)
+    return read_latest(spark, root, REVENUE_STATS_KEYS, REVENUE_STATS_SCHEMA)
 
 
 # Distinct requests per hour and brand
@@ -180,9 +217,12 @@ HOURLY_REQUESTS_SCHEMA = T.StructType(
         T.StructField("requests", T.LongType()),
     ]
 )
+HOURLY_REQUESTS_KEYS = ["window_start", "brand"]
 
 
-def start_hourly_config_requests(configs: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_config_requests(
+    configs: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Distinct request ids per UTC hour of ``requested_at`` and brand; retries count once."""
     agg = (
         configs.dropDuplicates(["config_id"])
@@ -190,12 +230,14 @@ def start_hourly_config_requests(configs: DataFrame, root: str, checkpoint: str)
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     return _changelog_query(
-        agg, root, checkpoint, finish=lambda b: b.select(F.col("w.start").alias("window_start"), "brand", "requests")
+        agg, root, checkpoint, HOURLY_REQUESTS_KEYS, HOURLY_REQUESTS_SCHEMA,
+        finish=lambda b: b.select(F.col("w.start").alias("window_start"), "brand", "requests"),
+        compact_every=compact_every,
     )
 
 
 def hourly_config_requests_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, root, ["window_start", "brand"], HOURLY_REQUESTS_SCHEMA)
+    return read_latest(spark, root, HOURLY_REQUESTS_KEYS, HOURLY_REQUESTS_SCHEMA)
 
 
 # Pricing requests as they arrive
@@ -292,11 +334,18 @@ def ingested_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
 # Merging streamed batches into current listings
 
 
-def start_upsert_current_listings(listings: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Merge every micro-batch into the current-listings table keyed by listing_id."""
+def start_upsert_current_listings(
+    listings: DataFrame, root: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Merge every micro-batch into the current-listings table keyed by listing_id.
+
+    Each merge is keyed by its batch id, so merges sort in stream order.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current.merge_batch(batch, root)
+        key = current.merge_batch(batch, root, merge=batch_key(batch_id))
+        if _due(batch_id, compact_every):
+            current.compact_current_listings(batch.sparkSession, root, key)
 
     return (
         listings.writeStream.foreachBatch(sink)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -71,11 +72,16 @@ def _listings_ranges(path):
     return r[:3], r[3:]
 
 
-def test_model_totals(spark, sf0001, listings_path):
+# Snapshots at the default spacing (none in these short runs) and after every batch.
+COMPACTIONS = [streams.COMPACT_EVERY, 1]
+
+
+@pytest.mark.parametrize("every", COMPACTIONS)
+def test_model_totals(spark, sf0001, listings_path, every):
     run = Run()
     before, after = _listings_ranges(listings_path)
     _drive(spark, run, listings_path, listings_schema(),
-           lambda s: streams.start_model_sales_totals(s, run.out, run.checkpoint), before, after)
+           lambda s: streams.start_model_sales_totals(s, run.out, run.checkpoint, compact_every=every), before, after)
     got = streams.model_sales_totals_table(spark, run.out)
     expected = sales.model_sales_ranking(tables.listings(spark, sf0001))
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
@@ -94,12 +100,13 @@ def test_daily_counts(spark, sf0001, listings_path):
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
 
 
-def test_os_revenue(spark, sf0001, listings_path):
+@pytest.mark.parametrize("every", COMPACTIONS)
+def test_os_revenue(spark, sf0001, listings_path, every):
     run = Run()
     shares = tables.load_shares(spark, sf0001)
     before, after = _listings_ranges(listings_path)
     _drive(spark, run, listings_path, listings_schema(),
-           lambda s: streams.start_os_revenue(s, shares, run.out, run.checkpoint), before, after)
+           lambda s: streams.start_os_revenue(s, shares, run.out, run.checkpoint, compact_every=every), before, after)
     got = streams.os_revenue_table(spark, run.out)
     expected = revenue.os_revenue(tables.listings(spark, sf0001), shares)
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
@@ -115,11 +122,13 @@ def test_revenue_stats(spark, sf0001, listings_path):
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()), rel=1e-9)
 
 
-def test_current_listings(spark, sf0001, listings_path):
+@pytest.mark.parametrize("every", COMPACTIONS)
+def test_current_listings(spark, sf0001, listings_path, every):
     run = Run()
     before, after = _listings_ranges(listings_path)
     _drive(spark, run, listings_path, listings_schema(),
-           lambda s: streams.start_upsert_current_listings(s, run.out, run.checkpoint), before, after)
+           lambda s: streams.start_upsert_current_listings(s, run.out, run.checkpoint, compact_every=every),
+           before, after)
     got = streams.current_listings_table(spark, run.out)
     batch_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     current.merge_batch(tables.listings(spark, sf0001), batch_root)
@@ -176,3 +185,42 @@ def test_ingest_feed_stream(spark, sf0001):
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
     quarantined = streams.ingested_quarantine_table(spark, run.out)
     assert quarantined.count() == catalog_text.rejected_catalog_lines(tables.listing_lines(spark, sf0001)).count()
+
+
+def test_snapshot_stands_in_for_the_batches_it_covers(spark, sf0001, listings_path):
+    run = Run()
+    _land(listings_path, run.landing, _ranges(pq.read_metadata(listings_path).num_rows, 4))
+    query = streams.start_model_sales_totals(
+        stream_table(spark, run.landing, listings_schema(), files_per_batch=1), run.out, run.checkpoint,
+        compact_every=3,
+    )
+    run_until_caught_up(query)
+    got = streams.model_sales_totals_table(spark, run.out)
+    # Batches 0-2 are folded into the snapshot; the scan of the changelog keeps
+    # only the batches after it.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 2\)", plan), plan
+    assert "_snapshots" in plan
+    expected = sales.model_sales_ranking(tables.listings(spark, sf0001))
+    assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
+
+
+def test_current_listings_snapshot_and_later_merges(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    listings = tables.listings(spark, sf0001)
+    halves = listings.randomSplit([0.5, 0.5], seed=7)
+    first = current.merge_batch(halves[0], root, merge="0001")
+    current.compact_current_listings(spark, root, first)
+    current.merge_batch(halves[1], root, merge="0002")
+    # The first half merged again after the snapshot changes nothing.
+    current.merge_batch(halves[0], root, merge="0003")
+    got = current.current_listings(spark, root)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(merge#\d+ > 0001\)", plan), plan
+    whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    current.merge_batch(listings, whole)
+    key = ["listing_id", "ingested_at", "source_file"]
+    assert_same_rows(
+        rows_of(got.select(*key).toPandas()),
+        rows_of(current.current_listings(spark, whole).select(*key).toPandas()),
+    )
