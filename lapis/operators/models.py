@@ -4,8 +4,10 @@ Both fit Spark ML linear regressions on one-hot encoded labels.  The training
 rows are first aggregated to distinct feature combinations, weighted by their
 row counts: weighted least squares on the group means has the same solution as
 ordinary least squares on the rows, and the number of groups is bounded by the
-label vocabulary, not by the catalog.  The normal-equation solver sums the
-Gram matrix on the executors and solves it once, exactly.
+label vocabulary, not by the catalog.  Up to 4096 one-hot features the
+normal-equation solver sums the Gram matrix on the executors and solves it once,
+exactly; beyond that (a vocabulary that has outgrown a dense Gram matrix) Spark's
+``auto`` solver switches to L-BFGS instead of failing.
 """
 
 from __future__ import annotations
@@ -58,7 +60,7 @@ def additive_price_fit(catalog: DataFrame) -> DataFrame:
     regression = LinearRegression(
         featuresCol="_features", labelCol="_mean_price", weightCol="_w",
         predictionCol="fitted_price", regParam=0.0, fitIntercept=True,
-        standardization=False, solver="normal", maxIter=1000, tol=1e-12,
+        standardization=False, solver="auto", maxIter=1000, tol=1e-12,
     )
     # The solver passes over its input several times; the groups are computed once.
     weighted = materialize(configs.withColumn("_w", F.col("listing_rows").cast("double"))).df
@@ -94,7 +96,7 @@ def fit_price_model(training: DataFrame, reg_param: float = 1e-4) -> PriceModel:
     regression = LinearRegression(
         featuresCol="_features", labelCol="_log_price", weightCol="_w",
         predictionCol="_log_prediction", regParam=reg_param, elasticNetParam=0.0,
-        fitIntercept=True, standardization=False, solver="normal",
+        fitIntercept=True, standardization=False, solver="auto",
     )
     pipeline = Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(groups)
     return PriceModel(pipeline)
