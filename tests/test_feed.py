@@ -182,3 +182,28 @@ def test_csv_scan_fails_on_an_invalid_line(spark):
     _write_files(root, ODD_LINES)
     with pytest.raises(Exception, match="invalid catalog line"):
         catalog_text.csv_scan(spark, root).collect()
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_catalog_survives_a_csv_round_trip(spark, data_root, data):
+    tables_dir = os.path.join(data_root, data)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {data} tables")
+    names = [n for n, _ in catalog_text.CATALOG_FIELDS]
+    catalog = tables.listings(spark, tables_dir).select(*names).where(
+        F.col("price").isNotNull() & F.col("year").isNotNull() & F.col("sales").isNotNull()
+    )
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "catalog")
+    # Quotes inside fields are doubled, as the loader expects; each part file has its
+    # header; spaces around labels are kept, since they are part of the label.
+    (
+        catalog.repartition(3).write.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(out)
+    )
+    got = catalog_text.csv_scan(spark, out)
+    # A missing label is written as an empty field and read back as "".
+    labels = [n for n, t in catalog_text.CATALOG_FIELDS if n not in ("price", "year", "sales")]
+    expected = catalog.select(*[F.coalesce(F.col(n), F.lit("")).alias(n) if n in labels else F.col(n) for n in names])
+    assert got.exceptAll(expected).count() == 0
+    assert expected.exceptAll(got).count() == 0
