@@ -1,13 +1,19 @@
 """Learned price models: a joint least-squares fit and a log-price regression.
 
-Both fit Spark ML linear regressions on one-hot encoded labels.  The training
-rows are first aggregated to distinct feature combinations, weighted by their
-row counts: weighted least squares on the group means has the same solution as
-ordinary least squares on the rows, and the number of groups is bounded by the
-label vocabulary, not by the catalog.  Up to 4096 one-hot features the
-normal-equation solver sums the Gram matrix on the executors and solves it once,
-exactly; beyond that (a vocabulary that has outgrown a dense Gram matrix) Spark's
-``auto`` solver switches to L-BFGS instead of failing.
+Both fit Spark ML linear regressions on one-hot encoded labels.  Up to 4096
+one-hot features the normal-equation solver sums the Gram matrix on the
+executors in one pass and solves it once, exactly; beyond that (a vocabulary
+that has outgrown a dense Gram matrix) Spark's ``auto`` solver switches to
+L-BFGS instead of failing.
+
+The additive fit reports one fitted price per distinct configuration, so it
+groups the rows by configuration first and fits the weighted group means (the
+same solution as least squares on the rows).  The log-price model fits the rows
+themselves: combinations of brand, type and seven labels are nearly as many as
+the rows, so grouping them would shuffle and store a copy of the catalog to save
+nothing.  Its two passes (label indexing, then the Gram matrix) scan only the
+nine label columns and the price, and each task sends only its partial Gram
+matrix.
 """
 
 from __future__ import annotations
@@ -86,19 +92,15 @@ class PriceModel:
 
 def fit_price_model(training: DataFrame, reg_param: float = 1e-4) -> PriceModel:
     """Fit log(price) on one-hot brand, type and labels; rows with price <= 0 are ignored."""
-    rows = training.where(F.col("price") > 0)
-    groups = materialize(
-        rows.groupBy(*MODEL_FEATURES).agg(
-            F.count(F.lit(1)).cast("double").alias("_w"),
-            F.avg(F.log(F.col("price").cast("double"))).alias("_log_price"),
-        )
-    ).df
+    rows = training.where(F.col("price") > 0).select(
+        *MODEL_FEATURES, F.log(F.col("price").cast("double")).alias("_log_price")
+    )
     regression = LinearRegression(
-        featuresCol="_features", labelCol="_log_price", weightCol="_w",
+        featuresCol="_features", labelCol="_log_price",
         predictionCol="_log_prediction", regParam=reg_param, elasticNetParam=0.0,
         fitIntercept=True, standardization=False, solver="auto",
     )
-    pipeline = Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(groups)
+    pipeline = Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(rows)
     return PriceModel(pipeline)
 
 

@@ -58,3 +58,33 @@ def test_learned_model_prices_every_request(spark, sf001):
     assert out.count() == configs.select("config_id").distinct().count()
     bad = out.where(F.col("predicted_price").isNull() | (F.col("predicted_price") <= 0) | F.isnan("predicted_price"))
     assert bad.count() == 0
+
+
+def test_log_price_model_matches_dense_least_squares(spark):
+    # Small made-up catalog whose log price is additive in brand, type and labels,
+    # with repeated rows, a null label and a non-positive price (ignored).
+    rng = np.random.default_rng(11)
+    features = models.MODEL_FEATURES
+    rows = []
+    for i in range(300):
+        labels = [f"{c}{rng.integers(0, 3)}" for c in features]
+        log_price = 7.0 + sum(int(l[-1]) * 0.05 * (k + 1) for k, l in enumerate(labels)) + rng.normal(0, 0.01)
+        rows.append(tuple(labels) + (int(round(math.exp(log_price))),))
+    rows += rows[:20]
+    rows.append(tuple([None] + [f"{c}0" for c in features[1:]]) + (1500,))
+    rows.append(tuple(f"{c}1" for c in features) + (0,))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in features) + ", price long")
+    model = models.fit_price_model(df, reg_param=0.0)
+    got = [r.predicted_price for r in model.predict(df).collect()]
+    # Dense OLS with numpy on log price; a null label has no effect of its own.
+    used = [r for r in rows if r[-1] > 0]
+    cats = {c: sorted({r[k] for r in used if r[k] is not None}) for k, c in enumerate(features)}
+
+    def design(r):
+        return [1.0] + [1.0 if r[k] == v else 0.0 for k, c in enumerate(features) for v in cats[c]]
+
+    X = np.array([design(r) for r in used])
+    y = np.log(np.array([r[-1] for r in used], dtype=float))
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    for r, p in zip(rows, got):
+        assert math.isclose(p, math.exp(float(np.array(design(r)) @ beta)), rel_tol=1e-6)
