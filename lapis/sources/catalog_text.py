@@ -8,8 +8,8 @@ plain decimal integers fitting BIGINT, INT and BIGINT.  Valid lines become typed
 catalog rows; the rest go to the quarantine with a reason.
 
 Headers are matched by joining each line to its file's line 1.  The header table
-has one row per file; it is counted first and broadcast only when that count is
-within bounds, so a feed of many small files or of a few huge ones is joined
+has one row per file; it is checkpointed, counted, and broadcast only when that
+count is within bounds, so a feed of many small files or of a few huge ones is joined
 without shuffling the lines.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lapis.functions.csvline import is_integer, split_fields, well_formed
 from lapis.functions.schema import CATALOG_FIELDS
-from lapis.functions.small import size_checked
+from lapis.functions.small import materialize
 from lapis.sources.commits import commit, committed, new_attempt_id
 
 TYPED_COLUMNS = ("source_file", "line_no") + tuple(n for n, _ in CATALOG_FIELDS)
@@ -53,9 +53,12 @@ def _with_file_header(lines: DataFrame) -> DataFrame:
 
     Copies of a file's line 1 are one header: the header table is distinct,
     one row per file, so the join never repeats a line.  (A distinct on both
-    columns is a hash aggregate; a string ``min`` would sort.)
+    columns is a hash aggregate; a string ``min`` would sort.)  Finding line 1
+    reads the whole feed, since every row group holds some file's first line, so
+    the table is checkpointed once rather than recomputed for its size check and
+    again for the join.
     """
-    headers = size_checked(
+    headers = materialize(
         lines.where(F.col("line_no") == 1)
         .select("source_file", F.col("line").alias("_header"))
         .distinct()
