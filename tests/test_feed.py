@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapis.functions.schema import listing_lines_schema
 from lapis.sources import catalog_text, incremental, tables
 
-from feed_reference import expected_load
+from feed_rules import expected_load
 
 HEADER = "Company,TypeName,Inches,ScreenResolution,Cpu,Ram,Memory,Gpu,OpSys,Weight,Price,Year,Sales"
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
