@@ -66,14 +66,16 @@ def listings_path(sf0001):
     return tables.table_path(sf0001, "listings")
 
 
+# Snapshots at the default spacing (none in these short runs) and after every batch.
+COMPACTIONS = [streams.COMPACT_EVERY, 1]
+
+
 def _listings_ranges(path):
     n = pq.read_metadata(path).num_rows
     r = _ranges(n, 5)
     return r[:3], r[3:]
 
 
-# Snapshots at the default spacing (none in these short runs) and after every batch.
-COMPACTIONS = [streams.COMPACT_EVERY, 1]
 
 
 @pytest.mark.parametrize("every", COMPACTIONS)
@@ -87,11 +89,13 @@ def test_model_totals(spark, sf0001, listings_path, every):
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
 
 
-def test_daily_counts(spark, sf0001, listings_path):
+@pytest.mark.parametrize("every", COMPACTIONS)
+def test_daily_counts(spark, sf0001, listings_path, every):
     run = Run()
     before, after = _listings_ranges(listings_path)
     _drive(spark, run, listings_path, listings_schema(),
-           lambda s: streams.start_daily_listing_counts(s, run.out, run.checkpoint), before, after)
+           lambda s: streams.start_daily_listing_counts(s, run.out, run.checkpoint, compact_every=every),
+           before, after)
     got = streams.daily_listing_counts_table(spark, run.out)
     expected = spark.sql(
         f"SELECT date_trunc('DAY', ingested_at) AS window_start, company, COUNT(*) AS listing_rows, "
@@ -112,11 +116,13 @@ def test_os_revenue(spark, sf0001, listings_path, every):
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
 
 
-def test_revenue_stats(spark, sf0001, listings_path):
+@pytest.mark.parametrize("every", COMPACTIONS)
+def test_revenue_stats(spark, sf0001, listings_path, every):
     run = Run()
     before, after = _listings_ranges(listings_path)
     _drive(spark, run, listings_path, listings_schema(),
-           lambda s: streams.start_company_revenue_stats(s, run.out, run.checkpoint), before, after)
+           lambda s: streams.start_company_revenue_stats(s, run.out, run.checkpoint, compact_every=every),
+           before, after)
     got = streams.company_revenue_stats_table(spark, run.out)
     expected = revenue.company_revenue_stats(tables.listings(spark, sf0001))
     assert_same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()), rel=1e-9)
