@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapis.llm import mixing, quality
+from lapis.llm import mixing, quality, simhash, token_files
 from lapis.llm.common import documents
 
 # Weights of the mix, given in turn to the sources in code-point order.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
+# Id that ends every document in the token files.
+END_ID = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix takes each document, beside its source's size and target."""
@@ -29,3 +39,16 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", F.round("distance", 3).alias("distance"),
     )
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of each document in the token files just written."""
+    manifest = token_files.write(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return token_files.read(manifest).withColumnRenamed("key", "doc_id")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of each document."""
+    return simhash.near_duplicates(documents(spark, tables_dir)).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    )
