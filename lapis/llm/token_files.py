@@ -32,13 +32,16 @@ from lapis.llm.common import stored
 from lapis.sources.tables import work_dir
 
 # Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 # White space as Unicode defines it, which is where pre-tokenizers split.
-_SPACE = r"[\t-\r \x85\xa0  -     　]"
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _RUN = re.compile(_SPACE * 2)
 _CHUNK = re.compile(rf"{_SPACE}*[^{_SPACE[1:-1]}]+|{_SPACE}+")
 
+# How byte-level vocabularies write a space.
+_SPACE_TOKEN = chr(288)
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -59,6 +62,9 @@ class Encoder:
             splits.get("use_regex", True) and not splits.get("add_prefix_space", True)
         )
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.leads[i] = token.startswith(_SPACE_TOKEN)
         self.after_space: dict[str, bytes] = {}
         self.verbatim: dict[str, bytes] = {}
 
@@ -66,16 +72,43 @@ class Encoder:
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in made]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, self._encode([before + w for w in new])))
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space, from one call for all of them.
+
+        No token but a word's first starts with a space, which tells the words apart.
+        """
+        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, self.dtype)
+        edges = np.append(np.flatnonzero(self.leads[ids]), len(ids)) * ids.itemsize
+        if len(edges) != len(words) + 1:
+            return self._encode([" " + w for w in words])
+        found = ids.tobytes()
+        return [found[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist())]
+
+    def _learn(self, known: dict[str, bytes], new: set[str], encode) -> None:
+        words = list(new)
+        for at in range(0, len(words), 10_000):
+            part = words[at : at + 10_000]
+            known.update(zip(part, encode(part)))
+
+    def _learn_after_space(self, words: set[str]) -> None:
+        known = self.after_space
+        new = words.difference(known)
+        # Letters and the mark after them are always encoded apart.
+        ends = {w for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()}
+        new = (new - ends) | {w[:-1] for w in ends}.difference(known)
+        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        self._learn(known, odd, lambda some: self._encode([" " + w for w in some]))
+        self._learn(known, new - odd, self._encode_words)
+        marks = dict(zip(",.", self._encode([",", "."])))
+        known.update((w, known[w[:-1]] + marks[w[-1]]) for w in ends)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of an array of ``dtype``."""
         if not self.by_word:
             return self._encode(texts)
+        for known in (self.verbatim, self.after_space):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         first, rest = [], []
         for text in texts:
             if _RUN.search(text):
@@ -85,8 +118,8 @@ class Encoder:
                 words = text.split(" ")
                 first.append(words[:1])
                 rest.append(words[1:])
-        self._learn(self.verbatim, set(chain.from_iterable(first)), "")
-        self._learn(self.after_space, set(chain.from_iterable(rest)), " ")
+        self._learn(self.verbatim, set(chain.from_iterable(first)).difference(self.verbatim), self._encode)
+        self._learn_after_space(set(chain.from_iterable(rest)))
         one, other = self.verbatim.__getitem__, self.after_space.__getitem__
         return [b"".join(map(one, a)) + b"".join(map(other, b)) for a, b in zip(first, rest)]
 
