@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapis.sources.tables import work_dir
@@ -37,7 +37,7 @@ def lookup(df: DataFrame, name: str) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
-def word_count(text) -> F.Column:
+def word_count(text: Column) -> Column:
     """Number of words in a text; null counts as empty."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapis.llm import mixing, quality, simhash, token_files
+from lapis.llm import language_id, line_dedup, mixing, quality, repeats, simhash, token_files, topk_search, toxicity
 from lapis.llm.common import documents
 
 # Weights of the mix, given in turn to the sources in code-point order.
@@ -17,6 +17,10 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 END_ID = 2
 
 
+# Documents that score this much count as toxic.
+TOXIC_FROM = 0.3
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -52,3 +56,44 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, tables_dir)).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def held_out() -> Column:
+    """Whether a document is set aside for testing, by a checksum of its key."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def line_dedup_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that many sources share."""
+    return line_dedup.remove_boilerplate(documents(spark, tables_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    texts = documents(spark, tables_dir)
+    model = language_id.train_on(texts, ~held_out())
+    return language_id.identify(texts, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "reliable")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document and the labelled examples it rests on."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    scored = toxicity.score(documents(spark, tables_dir), labels, ~held_out())
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def exact_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the greatest inner product for every fiftieth vector."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    vectors = table.select(F.col("vec_id").alias("id"), topk_search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return topk_search.search(vectors.where(F.col("id") % 50 == 0), vectors, 5)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    return repeats.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
