@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapis.llm import language_id, line_dedup, mixing, quality, repeats, simhash, token_files, topk_search, toxicity
+from lapis.llm import (
+    language_id, line_dedup, mixing, quality, repeats, simhash, subword_sampling, token_files, topk_search, toxicity,
+)
 from lapis.llm.common import documents
 
 # Weights of the mix, given in turn to the sources in code-point order.
@@ -16,6 +18,9 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 # Id that ends every document in the token files.
 END_ID = 2
 
+# Vocabulary of the sampled segmentations, and how many are drawn per document.
+PIECE_MODEL = "piece_bpe_32k.model"
+SEGMENTATIONS = 2
 
 # Documents that score this much count as toxic.
 TOXIC_FROM = 0.3
@@ -58,6 +63,13 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sampled segmentations of each document, and the text they decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    drawn = subword_sampling.sampled_segmentations(documents(spark, tables_dir), model, SEGMENTATIONS)
+    return subword_sampling.decoded(drawn, model)
+
+
 def held_out() -> Column:
     """Whether a document is set aside for testing, by a checksum of its key."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

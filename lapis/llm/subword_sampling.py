@@ -244,7 +244,7 @@ def sample(lattice: Lattice, texts: list[str], seeds: list[int], k: int) -> list
         lengths = np.array([len(p[0]) for p in parts])
         number, size = (np.concatenate([p[j] for p in parts]) for j in (0, 1))
         place = np.concatenate([np.arange(p[3], p[3] + n, dtype=np.uint64) for p, n in zip(parts, lengths.tolist())])
-        owner = _mix(np.array([p[2] for p in parts], np.uint64) + _STEP * np.uint64(turn + 1))
+        owner = _mix(np.array([p[2] for p in parts], np.uint64) + _STEP * np.array([turn + 1], np.uint64))
         keys = _mix(np.repeat(owner, lengths) + place * _STEP)
         pieces, counts, chances, codes = lattice.draw(number, size, keys)
         words_to, pieces_to = np.cumsum(lengths).tolist(), np.r_[0, np.cumsum(counts)].tolist()
@@ -325,15 +325,13 @@ def sampled_segmentations(documents: DataFrame, model: str, k: int, key: str = "
 
 
 def decoded(segmentations: DataFrame, model: str) -> DataFrame:
-    """The same rows with ``text``, decoded from ``pieces``, in their place."""
-    names = [c for c in segmentations.columns if c != "pieces"]
+    """The same rows with ``text``, decoded from ``pieces``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattices.get(model) or _lattices.setdefault(model, Lattice(model))
         for batch in batches:
-            texts = pa.array([lattice.decode(x.as_py() or []) for x in batch.column(len(names))], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*names, "text"])
+            texts = pa.array([lattice.decode(x.as_py() or []) for x in batch.column("pieces")], pa.string())
+            yield batch.append_column("text", texts)
 
-    kinds = dict(segmentations.dtypes)
-    schema = ", ".join([f"`{c}` {kinds[c]}" for c in names] + ["text string"])
-    return segmentations.select(*names, "pieces").mapInArrow(run, schema)
+    schema = ", ".join([f"`{c}` {kind}" for c, kind in segmentations.dtypes] + ["text string"])
+    return segmentations.mapInArrow(run, schema)
