@@ -158,13 +158,12 @@ class Lattice:
     def draw(self, words: np.ndarray, sizes: np.ndarray, keys: np.ndarray):
         """Draw a segmentation of every word.
 
-        Returns all pieces in order, the number per word, log-probabilities and a code that
-        tells segmentations of the same word apart.
+        Returns all pieces in order, the number per word and log-probabilities.
         """
         node, left = self.end.get()[words], sizes.copy()
         active = np.arange(len(words))
         share, piece, back, weight = (c.get() for c in (self.share, self.piece, self.back, self.weight))
-        count, chance, code = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words), np.uint64)
+        count, chance = np.zeros(len(words), np.int64), np.zeros(len(words))
         steps = []
         while len(active):
             at = node[active]
@@ -175,14 +174,61 @@ class Lattice:
             chance[active] += weight[arc]
             left[active] -= back[arc]
             node[active] = at - back[arc]
-            code[active] += _mix(left[active].astype(np.uint64) + _STEP)
             more = left[active] > 0
             active, keys = active[more], keys[more]
         ends = np.cumsum(count)
         pieces = np.empty(ends[-1] if len(ends) else 0, np.int32)
         for active, place, found in steps:
             pieces[ends[active] - 1 - place] = found
-        return pieces, count, np.minimum(chance, 0.0), code
+        return pieces, count, np.minimum(chance, 0.0)
+
+    def _arcs(self, node: int) -> list[int]:
+        """The pieces that can end at a node; the last is a single character."""
+        arc = int(np.searchsorted(self.share.get(), node, "right"))
+        found = [arc]
+        while self.back.data[arc] != 1:
+            arc += 1
+            found.append(arc)
+        return found
+
+    def others(self, word: int, size: int, excluded: list[tuple[int, ...]]):
+        """The chance of a word's segmentations that are not excluded, and how to draw one.
+
+        Follows the excluded ones from the end of the word.  Where a path leaves them, all
+        that lies before it is free, so the chances only add up and none is lost to rounding.
+        """
+        end = int(self.end.data[word])
+        states, choices = [(end, 0, excluded)], []
+        for node, done, along in states:
+            arcs = []
+            for arc in self._arcs(node):
+                before = node - int(self.back.data[arc])
+                same = [e for e in along if e[-1 - done] == self.piece.data[arc]]
+                if same and before == end - size:
+                    continue
+                arcs.append((arc, len(states) if same else None))
+                if same:
+                    states.append((before, done + 1, same))
+            choices.append(arcs)
+        total = [0.0] * len(states)
+        chance = lambda arc, state: math.exp(self.weight.data[arc]) * (1.0 if state is None else total[state])
+        for state in range(len(states) - 1, -1, -1):
+            total[state] = sum(chance(*c) for c in choices[state])
+
+        def draw(key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            node, state, pieces, log_chance = end, 0, [], 0.0
+            keys = np.array([key], np.uint64)
+            while node > end - size:
+                options = [(arc, None) for arc in self._arcs(node)] if state is None else choices[state]
+                keys = keys + _STEP
+                sums = np.cumsum([chance(*o) for o in options])
+                arc, state = options[int(np.searchsorted(sums[:-1], float(_uniform(keys)[0]) * sums[-1], "right"))]
+                pieces.append(self.piece.data[arc])
+                log_chance += float(self.weight.data[arc])
+                node -= int(self.back.data[arc])
+            return np.array(pieces[::-1], np.int32), np.array([len(pieces)]), np.array([min(log_chance, 0.0)])
+
+        return total[0], draw
 
     def spell_out(self, pieces: np.ndarray) -> np.ndarray:
         """Replace stand-ins for characters by their bytes' pieces."""
@@ -198,14 +244,17 @@ class Lattice:
 
 
 class _Search:
-    """The open sets of one text: (value, sample, word, excluded codes, excluded chance)."""
+    """The open sets of one text: (value, sample, word, excluded segmentations of the word)."""
 
     def __init__(self, key: int):
         self.key, self.open, self.samples = key, [], []
 
-    def split(self, sample: int, start: int, excluded: frozenset, chance: float, value: float, keep: int) -> None:
-        """Add the sets that agree with a sample up to each word from ``start`` on and differ there."""
-        _, _, chances, codes = self.samples[sample][:4]
+    def split(self, sample: int, start: int, excluded: list, others: float | None, value: float, keep: int) -> None:
+        """Add the sets that agree with a sample up to each word from ``start`` on and differ there.
+
+        At ``start`` they differ from the ``excluded`` too; ``others`` is what chance that leaves.
+        """
+        pieces, counts, chances = self.samples[sample]
         if start >= len(chances):
             return
         before = np.r_[0.0, np.cumsum(chances)[:-1]]
@@ -213,7 +262,8 @@ class _Search:
         end = max(start + 1, int(np.searchsorted(-before, 700)))
         before = before[start:end]
         rest = -np.expm1(chances[start:end])
-        rest[0] -= chance
+        if others is not None:
+            rest[0] = others
         some = np.flatnonzero(rest > 1e-9)
         if not len(some):
             return
@@ -222,8 +272,9 @@ class _Search:
         values = np.minimum(free, value) - np.log1p(np.exp(-np.abs(free - value)))
         for i in np.argsort(-values, kind="stable")[:keep].tolist():
             word = int(some[i]) + start
-            own = (excluded, chance) if word == start else (frozenset(), 0.0)
-            self.open.append((float(values[i]), sample, word, own[0] | {int(codes[word])}, own[1] + math.exp(chances[word])))
+            first = int(counts[:word].sum())
+            own = tuple(pieces[first : first + counts[word]].tolist())
+            self.open.append((float(values[i]), sample, word, [*(excluded if word == start else []), own]))
         self.open.sort(key=lambda o: -o[0])
         del self.open[keep:]
 
@@ -236,7 +287,7 @@ def sample(lattice: Lattice, texts: list[str], seeds: list[int], k: int) -> list
     sizes = [np.fromiter(map(len, w), np.int64, len(w)) for w in words]
     searches = [_Search(s & (1 << 64) - 1) for s in seeds]
     # The first sample has nothing to agree with; every later one starts at the best open set.
-    chosen = [(i, (0.0, -1, 0, frozenset(), 0.0)) for i in range(len(texts))]
+    chosen = [(i, (0.0, -1, 0, [])) for i in range(len(texts))]
     for turn in range(k):
         if not chosen:
             break
@@ -246,20 +297,25 @@ def sample(lattice: Lattice, texts: list[str], seeds: list[int], k: int) -> list
         place = np.concatenate([np.arange(p[3], p[3] + n, dtype=np.uint64) for p, n in zip(parts, lengths.tolist())])
         owner = _mix(np.array([p[2] for p in parts], np.uint64) + _STEP * np.array([turn + 1], np.uint64))
         keys = _mix(np.repeat(owner, lengths) + place * _STEP)
-        pieces, counts, chances, codes = lattice.draw(number, size, keys)
+        pieces, counts, chances = lattice.draw(number, size, keys)
         words_to, pieces_to = np.cumsum(lengths).tolist(), np.r_[0, np.cumsum(counts)].tolist()
         next_chosen = []
-        for (i, (value, base, word, excluded, chance)), end, n in zip(chosen, words_to, lengths.tolist()):
+        for (i, (value, base, word, excluded)), end, n in zip(chosen, words_to, lengths.tolist()):
             a, search = end - n, searches[i]
-            new = (pieces[pieces_to[a] : pieces_to[end]], counts[a:end], chances[a:end], codes[a:end])
+            new = (pieces[pieces_to[a] : pieces_to[end]], counts[a:end], chances[a:end])
             if turn:
-                new = _redraw_first(lattice, number[a : a + 1], size[a : a + 1], keys[a : a + 1], new, excluded)
+                if tuple(new[0][: new[1][0]].tolist()) in excluded:
+                    first = lattice.others(int(number[a]), int(size[a]), excluded)[1](int(keys[a]))
+                    new = (np.r_[first[0], new[0][new[1][0] :]], *(np.r_[f, x[1:]] for f, x in zip(first[1:], new[1:])))
+                own = tuple(new[0][: new[1][0]].tolist())
+                others = lattice.others(int(number[a]), int(size[a]), [*excluded, own])[0]
                 old = search.samples[base]
-                new = (np.r_[old[0][: old[1][:word].sum()], new[0]], *(np.r_[o[:word], x] for o, x in zip(old[1:4], new[1:])))
+                new = (np.r_[old[0][: old[1][:word].sum()], new[0]], *(np.r_[o[:word], x] for o, x in zip(old[1:], new[1:])))
             else:
+                others = None
                 value = -math.log(-math.log(float(_uniform(np.array([search.key], np.uint64))[0])))
             search.samples.append(new)
-            search.split(len(search.samples) - 1, word, excluded, chance, value, k - turn)
+            search.split(len(search.samples) - 1, word, excluded, others, value, k - turn)
             if search.open and turn + 1 < k:
                 next_chosen.append((i, search.open.pop(0)))
         chosen = next_chosen
@@ -267,23 +323,13 @@ def sample(lattice: Lattice, texts: list[str], seeds: list[int], k: int) -> list
     for search in searches:
         bar = search.open[0][0] if search.open else -math.inf
         own = []
-        for pieces, _, chances, _ in search.samples:
+        for pieces, _, chances in search.samples:
             total = float(chances.sum())
             own.append((lattice.spell_out(pieces), total, log_inclusion(total - bar)))
         found.append(own)
     return found
 
 
-def _redraw_first(lattice, number, size, keys, new, excluded):
-    """Draw the first word again until its segmentation is not an excluded one."""
-    pieces, counts, chances, codes = new
-    first = (pieces[: counts[0]], counts[:1], chances[:1], codes[:1])
-    while int(first[3][0]) in excluded:
-        keys = _mix(keys + _STEP)
-        first = lattice.draw(number, size, keys)
-    return (np.r_[first[0], pieces[counts[0] :]], *(np.r_[f, x[1:]] for f, x in zip(first[1:], new[1:])))
-
-
 def log_inclusion(x: float) -> float:
     """Logarithm of 1 - exp(-exp(x))."""
     if x < -30:
