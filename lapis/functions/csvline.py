@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: quoted (inner quotes doubled), plain, or empty.
-FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"][^,]*|'
+# One field: quoted (inner quotes doubled), plain, or empty.  The repeats are possessive:
+# they never step back, so a field of any length is matched in constant stack space.
+FIELD_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 # A whole well-formed line.
-LINE_PATTERN = rf"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*\z"
-# Successive fields: each match is the field after the start or a comma.
-_FIELDS_PATTERN = rf"(?:^|,)({FIELD_PATTERN})"
+LINE_PATTERN = rf"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
+# Successive fields of a line with a comma put before it.
+_FIELDS_PATTERN = rf",({FIELD_PATTERN})"
 # A plain decimal integer: optional minus, digits only.
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
@@ -31,7 +32,7 @@ def split_fields(line: Column) -> Column:
 
     Only meaningful for well-formed lines.  An empty field is the empty string.
     """
-    raw = F.regexp_extract_all(line, F.lit(_FIELDS_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(

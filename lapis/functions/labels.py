@@ -15,8 +15,9 @@ def fold_label(label: Column) -> Column:
     """White space collapsed to one space, trimmed, then case-folded.
 
     Case folding is upper-casing followed by lower-casing, which also maps
-    letters such as the sharp s to their folded spelling.
+    letters such as the sharp s to their folded spelling; lower-casing writes a sigma
+    at the end of a word in its own form, which is folded last.
     """
     collapsed = F.regexp_replace(label, _WHITE_RUN, " ")
     trimmed = F.regexp_replace(collapsed, _WHITE_EDGES, "")
-    return F.lower(F.upper(trimmed))
+    return F.translate(F.lower(F.upper(trimmed)), "ς", "σ")

@@ -14,11 +14,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_POW_32 = 4294967296.0
+_TWO_POW_53 = 9007199254740992.0
 
 
 def round_cents(x: Column) -> Column:
-    """Round half up to two decimals: floor(100 x + 0.5) / 100."""
-    return F.floor(x * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
+    """Round half up to two decimals: floor(100 x + 0.5) / 100.
+
+    ``floor`` gives a 64-bit integer; doubles from 2^53 on are whole already and skip it.
+    """
+    cents = x * F.lit(100.0) + F.lit(0.5)
+    whole = F.when(F.abs(cents) < F.lit(_TWO_POW_53), F.floor(cents).cast("double")).otherwise(cents)
+    return whole / F.lit(100.0)
 
 
 def int_div(total: Column, count: Column) -> Column:

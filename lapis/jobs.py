@@ -348,11 +348,12 @@ def company_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the full text report of the catalog and return its lines."""
-    path = tables.work_dir(spark, "report")
+    """Write the full text report of the catalog and return its numbered lines in order."""
+    root = tables.work_dir(spark, "report")
     lines = report.report_lines(_catalog(spark, tables_dir), _shares(spark, tables_dir))
-    report.write_report(lines, path)
-    return report.read_report(spark, path)
+    report.write_report(lines, f"{root}/text")
+    report.numbered_lines(lines).write.parquet(f"{root}/lines")
+    return spark.read.parquet(f"{root}/lines").orderBy("section", "line_no")
 
 
 # Learned models
@@ -380,8 +381,15 @@ def learned_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # returns what the stream wrote.
 
 
+# Table files that a stream takes in one micro-batch.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return stream_table(spark, tables_dir, schema, pattern=f"{name}.parquet")
+    # A stream source needs a folder or a pattern; this one matches the table alone,
+    # be it a single file or a folder of part files.
+    path = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+    return stream_table(spark, path, schema, files_per_batch=FILES_PER_BATCH)
 
 
 def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -51,6 +51,14 @@ def _complete(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return df.where(F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0)
 
 
+def _converged(fitted: PipelineModel) -> PipelineModel:
+    """The fitted pipeline; an error if its regression used up its iterations."""
+    regression = fitted.stages[-1]
+    if regression.summary.totalIterations >= regression.getMaxIter():
+        raise RuntimeError(f"the regression did not converge in {regression.getMaxIter()} iterations")
+    return fitted
+
+
 def additive_price_fit(catalog: DataFrame) -> DataFrame:
     """Least-squares component effects on price, fitted jointly.
 
@@ -70,7 +78,7 @@ def additive_price_fit(catalog: DataFrame) -> DataFrame:
     )
     # The solver passes over its input several times; the groups are computed once.
     weighted = materialize(configs.withColumn("_w", F.col("listing_rows").cast("double"))).df
-    model = Pipeline(stages=_encoder(COMPONENTS) + [regression]).fit(weighted)
+    model = _converged(Pipeline(stages=_encoder(COMPONENTS) + [regression]).fit(weighted))
     return model.transform(weighted).select(*COMPONENTS, "listing_rows", "fitted_price")
 
 
@@ -98,10 +106,9 @@ def fit_price_model(training: DataFrame, reg_param: float = 1e-4) -> PriceModel:
     regression = LinearRegression(
         featuresCol="_features", labelCol="_log_price",
         predictionCol="_log_prediction", regParam=reg_param, elasticNetParam=0.0,
-        fitIntercept=True, standardization=False, solver="auto",
+        fitIntercept=True, standardization=False, solver="auto", maxIter=1000,
     )
-    pipeline = Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(rows)
-    return PriceModel(pipeline)
+    return PriceModel(_converged(Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(rows)))
 
 
 def _abs_pct_error(estimate):
@@ -115,7 +122,7 @@ def holdout_errors(catalog: DataFrame, shares: dict[str, int]) -> DataFrame:
     year's rows whose seven labels the cost model knows.  One row:
     ``scored_rows, model_mape, cost_model_mape``.
     """
-    latest = catalog.agg(F.max("year")).scalar()
+    latest = F.lit(catalog.agg(F.max("year")).first()[0])
     train = catalog.where(F.col("year") < latest)
     test = catalog.where((F.col("year") == latest) & (F.col("price") > 0))
     cost_model = fit_cost_model(train, shares)

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from lapis.functions.labels import fold_label
 from lapis.functions.schema import LABEL_COLUMNS
-from lapis.functions.small import materialize
 
 
 def _as_text(df: DataFrame, name: str):
@@ -84,26 +83,9 @@ def label_variants(catalog: DataFrame) -> DataFrame:
 def repeated_listing_rows(catalog: DataFrame) -> DataFrame:
     """Rows delivered more than once, identical in all columns, with their copies.
 
-    A first pass counts a 64-bit hash of the whole row, with map-side partial
-    aggregation, so it shuffles one 8-byte key per distinct hash and task.  When
-    the set of repeated hashes is small enough to broadcast, only rows carrying
-    one of them are shuffled and grouped exactly; otherwise every row is grouped
-    exactly in one shuffle.  Either way hash collisions cannot produce false
-    copies, because the final grouping compares every column.
+    Copies are combined within each task before the one shuffle on all columns.
     """
-    cols = catalog.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    repeated_hashes = materialize(
-        catalog.select(row_hash.alias("_h")).groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    )
-    rows = catalog
-    if repeated_hashes.broadcastable:
-        rows = (
-            catalog.withColumn("_h", row_hash)
-            .join(repeated_hashes.side(), on="_h", how="left_semi")
-            .drop("_h")
-        )
-    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return catalog.groupBy(*catalog.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 REPEATED_LISTING_ROWS_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapis.functions.numeric import int_div, mean_of_long
 from lapis.functions.schema import COMPONENTS
+from lapis.operators.distribution import exact_quantiles
 
 
 def model_sales_ranking(catalog: DataFrame) -> DataFrame:
@@ -62,15 +63,18 @@ WHERE total_sales = (SELECT MAX(total_sales) FROM t t2 WHERE t2.company = t.comp
 def company_sales_stats(catalog: DataFrame) -> DataFrame:
     """Per company: truncated mean, exact median and population deviation of sales.
 
-    Rows with null sales are left out.  The median keeps one count per distinct
-    sales value of a company, which stays small for unit counts.
+    Rows with null sales are left out.  The median comes from row counts per distinct
+    sales value, so a company's rows are never gathered.
     """
     rows = catalog.where(F.col("sales").isNotNull())
-    return rows.groupBy("company").agg(
+    stats = rows.groupBy("company").agg(
         int_div(F.sum("sales"), F.count("sales")).alias("mean_sales"),
-        F.median("sales").cast("double").alias("median_sales"),
         F.stddev_pop("sales").alias("std_sales"),
     )
+    medians = exact_quantiles(rows, "company", "sales", {"median_sales": 0.5})
+    return stats.join(medians, stats["company"].eqNullSafe(medians["company"])).select(
+        stats["company"], "mean_sales", "median_sales", "std_sales"
+    )
 
 
 COMPANY_SALES_STATS_SQL = """

@@ -26,7 +26,7 @@ Money prints with two decimals after rounding half up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapis.functions.numeric import int_div, mean_of_long, mean_share, round_cents, standard_normal_draw
@@ -308,6 +308,7 @@ def write_report(lines: DataFrame, path: str) -> None:
     lines.orderBy(*report_order()).select("line").write.text(path)
 
 
-def read_report(spark, path: str) -> DataFrame:
-    """The written report's lines."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """The report lines as ``section, line_no, line``, numbered within their section."""
+    place = F.row_number().over(Window.partitionBy("section").orderBy(*report_order()))
+    return lines.select("section", place.alias("line_no"), "line")

@@ -1,8 +1,9 @@
 """One row per company gathering its sales, revenue, forecast and profit figures.
 
-Two aggregations of the catalog suffice: one per company (sales statistics and
-revenue moments together) and one per (company, year) for the latest year.  The
-rest is a join of two per-company tables and column arithmetic.
+Three aggregations of the catalog suffice: one per company (sales statistics and
+revenue moments together), one per (company, sales value) for the median and one per
+(company, year) for the latest year.  The rest is a join of per-company tables and
+column arithmetic.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapis.functions.numeric import int_div, mean_of_long, round_cents, standard_normal_draw
+from lapis.operators.distribution import exact_quantiles
 from lapis.operators.revenue import latest_year_revenue
 
 
@@ -23,7 +25,6 @@ def company_scorecard(catalog: DataFrame, seed: int = 42, z: float | None = None
         F.count(F.lit(1)).alias("listing_rows"),
         F.sum("sales").alias("total_sales"),
         int_div(F.sum("sales"), F.count(F.lit(1))).alias("mean_sales"),
-        F.median("sales").cast("double").alias("median_sales"),
         F.stddev_pop("sales").alias("std_sales"),
         mean_of_long(F.sum("_revenue"), F.count(F.lit(1))).alias("mean_revenue"),
         F.stddev_pop("_revenue").alias("std_revenue"),
@@ -34,7 +35,8 @@ def company_scorecard(catalog: DataFrame, seed: int = 42, z: float | None = None
         else standard_normal_draw(F.concat(F.lit(f"{int(seed)}:"), F.col("company")))
     )
     forecast = F.col("mean_revenue") + F.col("std_revenue") * draw
-    joined = stats.join(latest_year_revenue(catalog), "company")
+    medians = exact_quantiles(rows, "company", "sales", {"median_sales": 0.5})
+    joined = stats.join(medians, "company").join(latest_year_revenue(catalog), "company")
     return joined.select(
         "company",
         "listing_rows",

@@ -71,6 +71,17 @@ def test_odd_lines_follow_the_rules(spark):
     assert got[("b.csv", 4)].outcome == "header"
 
 
+def test_empty_first_field_and_very_long_fields(spark):
+    # Made-up lines: fields far longer than real ones, the last two without their closing quote.
+    rest = ",Notebook,15.6,1920x1080,i5,8GB,256GB SSD,Onboard,Win,2.1kg,500,2020,30"
+    long, quotes = "a," * 50_000, '""' * 50_000
+    lines = [HEADER, rest, f'"{long}"{rest}', f'"{quotes}"{rest}', f'"{long}{rest}', f'"{quotes}{rest}', "," * 200_000]
+    got = catalog_text.classify_lines(_feed(spark, [("a.csv", n, x) for n, x in enumerate(lines, 1)]))
+    rows = {r.line_no: r for r in got.collect()}
+    assert [rows[n].company for n in (2, 3, 4)] == ["", long, '"' * 50_000]
+    assert [rows[n].outcome for n in (5, 6, 7)] == ["rejected"] * 3
+
+
 def test_whole_feed_matches_plain_python(spark, sf001):
     lines = tables.listing_lines(spark, sf001)
     rows = [(r.source_file, r.line_no, r.line) for r in lines.select("source_file", "line_no", "line").collect()]

@@ -59,12 +59,14 @@ def test_label_variants_brute_force(spark, sf001):
 
 def test_label_folding_rules(spark):
     # Made-up labels: a no-break space, trailing space, other case, and lookalikes that are not variants.
-    rows = [("Norvik",), ("norvik ",), ("NOR VIK",), ("Nor vik",), ("8GB",), ("8 GB",), ("14",), ("14.0",)]
+    rows = [("Norvik",), ("norvik ",), ("NOR VIK",), ("Nor vik",), ("8GB",), ("8 GB",), ("14",), ("14.0",),
+            ("ΣΑΣ",), ("σας",)]
     df = spark.createDataFrame(rows, "company string").select(
         "company", *[F.lit("x").alias(c) for c in LABEL_COLUMNS if c != "company"]
     )
     got = {(r.label, r.folded) for r in quality.label_variants(df).where("column_name = 'company'").collect()}
-    assert got == {("norvik ", "norvik"), ("Norvik", "norvik"), ("NOR VIK", "nor vik"), ("Nor vik", "nor vik")}
+    assert got == {("norvik ", "norvik"), ("Norvik", "norvik"), ("NOR VIK", "nor vik"), ("Nor vik", "nor vik"),
+                   ("ΣΑΣ", "σασ"), ("σας", "σασ")}
 
 
 # Made-up deliveries of three listings, for the merge tests.
