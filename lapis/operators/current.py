@@ -22,10 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lapis.functions.schema import LISTING_COLUMNS, listings_schema
-from lapis.sources.commits import new_attempt_id
+from lapis.sources.commits import new_attempt_id, read_existing
 from lapis.sources.snapshots import latest_snapshot, write_snapshot
 
 
@@ -48,14 +47,14 @@ def merge_batch(batch: DataFrame, table_root: str, merge: str | None = None) ->
     return merge
 
 
-def _merge_log(spark: SparkSession, table_root: str) -> DataFrame:
+def _merge_log(spark: SparkSession, table_root: str) -> DataFrame | None:
     # Partition values are read as text, as written, so that keys compare as text.
     schema = (
         listings_schema()
         .add("merge", T.StringType())
         .add("attempt", T.StringType())
     )
-    return spark.read.schema(schema).parquet(table_root)
+    return read_existing(spark, table_root, schema)
 
 
 def current_listings(spark: SparkSession, table_root: str, upto: str | None = None) -> DataFrame:
@@ -63,9 +62,8 @@ def current_listings(spark: SparkSession, table_root: str, upto: str | None = No
 
     With ``upto``, only merges with keys up to it count.
     """
-    try:
-        merged = _merge_log(spark, table_root)
-    except AnalysisException:
+    merged = _merge_log(spark, table_root)
+    if merged is None:
         return spark.createDataFrame([], listings_schema())
     if upto is not None:
         merged = merged.where(F.col("merge") <= upto)

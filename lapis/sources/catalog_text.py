@@ -15,14 +15,14 @@ without shuffling the lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapis.functions.csvline import is_integer, split_fields, well_formed
 from lapis.functions.schema import CATALOG_FIELDS
 from lapis.functions.small import materialize
-from lapis.sources.commits import commit, committed, new_attempt_id
+from lapis.sources.commits import commit, committed, new_attempt_id, read_existing
 
 TYPED_COLUMNS = ("source_file", "line_no") + tuple(n for n, _ in CATALOG_FIELDS)
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
@@ -216,48 +216,70 @@ def catalog_file_audit(lines: DataFrame) -> DataFrame:
 def read_text_feed(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed text files as feed lines: source_file, line_no, line, arrived_at.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact
-    without a global sort; the file's modification time is its arrival time.
-    Catalog files hold at most a few thousand lines, so one file is one task.
+    Only a line feed ends a line, and a byte order mark at the start of a file is not part
+    of its first line; the file's modification time is its arrival time.
+    Files of any length are read in splits.  A line's number is its place in its split
+    after the lines of the file's earlier splits, which a first pass counts; both passes
+    deal out the same files in the same way.
     """
-    files = (
-        spark.read.text(paths, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            "value",
-        )
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
     )
-    text = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    exploded = files.select(
-        "source_file",
-        "arrived_at",
-        F.posexplode(F.split(text, r"\r?\n")).alias("_pos", "line"),
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = materialize(
+        lines.groupBy("source_file", "_split")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .drop("_lines")
     )
-    return exploded.select(
-        "source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "arrived_at"
+    line_no = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return lines.join(splits.side(), on=["source_file", "_split"]).select(
+        "source_file", line_no.alias("line_no"), "line", "arrived_at"
     )
 
 
+def write_outcomes(classified: DataFrame, path: str) -> None:
+    """Write valid and rejected lines in one pass, one folder per outcome.
+
+    The text of a line is kept only if it was rejected.
+    """
+    text = F.when(F.col("outcome") == REJECTED, F.col("line")).alias("line")
+    fields = [n for n, _ in CATALOG_FIELDS]
+    (
+        classified.where(F.col("outcome") != HEADER)
+        .select("source_file", "line_no", text, "reason", *fields, "outcome")
+        .write.partitionBy("outcome").parquet(path)
+    )
+
+
+def read_outcomes(spark: SparkSession, path: str, step: str | None = None) -> DataFrame | None:
+    """What :func:`write_outcomes` wrote, or None before the first write.
+
+    ``step`` names the partition column of a folder that holds several writes.
+    Select from it with :func:`typed_rows` or :func:`quarantine_rows`, which read
+    only their own outcome's files.
+    """
+    schema = T.StructType().add("source_file", "string").add("line_no", "long").add("line", "string").add("reason", "string")
+    for name, kind in (*CATALOG_FIELDS, *([(step, "string")] if step else []), ("outcome", "string")):
+        schema.add(name, kind)
+    return read_existing(spark, path, schema)
+
+
 def ingest(lines: DataFrame, root: str) -> DataFrame:
     """Load a feed as a new version of the typed catalog and its quarantine.
 
-    The load writes ``catalog/load=<id>`` and ``quarantine/load=<id>`` under
-    ``root`` and then commits the id; readers see the latest committed load, so
-    a new load replaces an earlier one without removing it.  The classified
-    lines are persisted across the two writes so the feed is parsed once; a lost
-    block is recomputed from the feed.  Returns the typed catalog of this load.
+    The load writes ``lines/load=<id>`` under ``root`` and then commits the id; readers
+    see the latest committed load, so a new load replaces an earlier one without
+    removing it.  Returns the typed catalog of this load.
     """
-    spark = lines.sparkSession
     load = new_attempt_id()
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed_rows(classified).write.parquet(f"{root}/catalog/load={load}")
-        quarantine_rows(classified).write.parquet(f"{root}/quarantine/load={load}")
-    finally:
-        classified.unpersist()
-    commit(spark, f"{root}/_loads", load, load)
-    return loaded_catalog(spark, root)
+    write_outcomes(classify_lines(lines), f"{root}/lines/load={load}")
+    commit(lines.sparkSession, f"{root}/_loads", load, load)
+    return loaded_catalog(lines.sparkSession, root)
 
 
 def _latest_load(spark: SparkSession, root: str) -> str | None:
@@ -267,17 +289,26 @@ def _latest_load(spark: SparkSession, root: str) -> str | None:
     return log.agg(F.max("attempt")).first()[0]
 
 
-def loaded_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The typed catalog of the latest committed load under ``root``."""
+def _loaded(spark: SparkSession, root: str) -> DataFrame:
     load = _latest_load(spark, root)
     if load is None:
         raise FileNotFoundError(f"no committed catalog load under {root}")
-    return spark.read.parquet(f"{root}/catalog/load={load}").select(*TYPED_COLUMNS)
+    return read_outcomes(spark, f"{root}/lines/load={load}")
+
+
+def loaded_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The typed catalog of the latest committed load under ``root``."""
+    return typed_rows(_loaded(spark, root))
 
 
 def loaded_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine of the latest committed load under ``root``."""
-    load = _latest_load(spark, root)
-    if load is None:
-        raise FileNotFoundError(f"no committed catalog load under {root}")
-    return spark.read.parquet(f"{root}/quarantine/load={load}").select(*QUARANTINE_COLUMNS)
+    return quarantine_rows(_loaded(spark, root))
+
+
+def load_text_files(spark: SparkSession, paths: list[str] | str, root: str) -> DataFrame:
+    """Load landed comma-separated files under ``root``; returns the 13 catalog columns.
+
+    Invalid lines are set aside in the load's quarantine (:func:`loaded_quarantine`).
+    """
+    return ingest(read_text_feed(spark, paths), root).select(*(n for n, _ in CATALOG_FIELDS))

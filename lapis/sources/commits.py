@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -33,11 +34,21 @@ def commit(spark: SparkSession, log_root: str, key: str, attempt: str) -> None:
     entry.coalesce(1).write.parquet(f"{log_root}/attempt={attempt}")
 
 
+def read_existing(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def committed(spark: SparkSession, log_root: str) -> DataFrame | None:
     """One row per committed key: ``key, attempt`` (the first attempt committed)."""
-    try:
-        log = spark.read.parquet(log_root)
-    except AnalysisException:
+    log = read_existing(spark, log_root)
+    if log is None:
         return None
     return log.groupBy("key").agg(F.min(F.col("attempt").cast("string")).alias("attempt"))
 

@@ -10,10 +10,9 @@ name.
 
 Layout under ``root``::
 
-    catalog/run_id=<id>/      typed rows of the run
-    quarantine/run_id=<id>/   rejected lines of the run
-    log/run_id=<id>/          (source_file, arrived_at, loaded_at) of the run;
-                              one file, written last: the commit
+    lines/run_id=<id>/   typed rows and rejected lines of the run
+    files/run_id=<id>/   (source_file, arrived_at, loaded_at) of the run
+    _runs/               one small file per committed run, written last
 """
 
 from __future__ import annotations
@@ -22,95 +21,83 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from lapis.functions.small import size_checked
-from lapis.sources.commits import new_attempt_id
-from lapis.sources.catalog_text import (
-    QUARANTINE_COLUMNS,
-    TYPED_COLUMNS,
-    classify_lines,
-    quarantine_rows,
-    typed_rows,
-)
+from lapis.functions.small import SmallTable, materialize, size_checked
+from lapis.sources.catalog_text import classify_lines, quarantine_rows, read_outcomes, typed_rows, write_outcomes
+from lapis.sources.commits import commit, committed, new_attempt_id, read_existing
 
 
 @dataclass(frozen=True)
 class StagedRun:
     """A run whose rows are written but not yet committed."""
 
+    spark: SparkSession
     root: str
     run_id: str
-    files: DataFrame
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def _of_committed_runs(spark: SparkSession, root: str, rows: DataFrame | None) -> DataFrame | None:
+    runs = committed(spark, f"{root}/_runs")
+    if runs is None or rows is None:
         return None
+    done = size_checked(runs.select(F.col("attempt").alias("run_id")))
+    return rows.withColumn("run_id", F.col("run_id").cast("string")).join(done.side(), on="run_id", how="left_semi")
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """The load log: one row per file a committed run loaded."""
-    return _read_or_none(spark, f"{root}/log")
+    """The load log: one row per file that a committed run loaded."""
+    return _of_committed_runs(spark, root, read_existing(spark, f"{root}/files"))
 
 
-def _new_lines(lines: DataFrame, root: str) -> DataFrame:
-    log = loaded_files(lines.sparkSession, root)
-    if log is None:
-        return lines
-    done = size_checked(log.select("source_file").distinct())
-    return lines.join(done.side(), on="source_file", how="left_anti")
+def _of_files(rows: DataFrame, files: SmallTable, how: str) -> DataFrame:
+    names = files.side().select(F.col("source_file").alias("_file"))
+    return rows.join(names, rows["source_file"].eqNullSafe(names["_file"]), how)
 
 
-def stage_run(lines: DataFrame, root: str, run_id: str | None = None) -> StagedRun:
-    """Write the typed rows and rejected lines of every not-yet-loaded file."""
+def new_files(lines: DataFrame, root: str) -> SmallTable:
+    """The feed's files that no committed run has loaded; reads two columns of the feed."""
+    files = lines.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
+    done = loaded_files(lines.sparkSession, root)
+    if done is not None:
+        files = _of_files(files, size_checked(done.select("source_file")), "left_anti")
+    return materialize(files)
+
+
+def stage_run(lines: DataFrame, root: str, run_id: str | None = None) -> StagedRun | None:
+    """Write the typed rows and rejected lines of every new file; None if there is none."""
+    files = new_files(lines, root)
+    if files.rows == 0:
+        return None
     run_id = run_id or new_attempt_id()
-    fresh = _new_lines(lines, root)
-    classified = classify_lines(fresh).persist()
-    try:
-        typed_rows(classified).write.parquet(f"{root}/catalog/run_id={run_id}")
-        quarantine_rows(classified).write.parquet(f"{root}/quarantine/run_id={run_id}")
-        files = classified.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
-        files = files.checkpoint(eager=True)
-    finally:
-        classified.unpersist()
-    return StagedRun(root, run_id, files)
+    write_outcomes(classify_lines(_of_files(lines, files, "left_semi")), f"{root}/lines/run_id={run_id}")
+    files.df.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{root}/files/run_id={run_id}")
+    return StagedRun(lines.sparkSession, root, run_id)
 
 
 def commit_run(staged: StagedRun) -> None:
-    """Record the run's files in the load log: the step that makes the run visible."""
-    (
-        staged.files.withColumn("loaded_at", F.current_timestamp())
-        .coalesce(1)
-        .write.parquet(f"{staged.root}/log/run_id={staged.run_id}")
-    )
+    """Record the run as complete: the step that makes its rows and files visible."""
+    commit(staged.spark, f"{staged.root}/_runs", staged.run_id, staged.run_id)
+
 
+def load_new_files(lines: DataFrame, root: str) -> str | None:
+    """One incremental run: stage every new file, then commit.
 
-def load_new_files(lines: DataFrame, root: str) -> str:
-    """One incremental run: stage every new file, then commit.  Returns the run id."""
+    Returns the run id, or None if there was nothing new; then nothing is written.
+    """
     staged = stage_run(lines, root)
+    if staged is None:
+        return None
     commit_run(staged)
     return staged.run_id
 
 
-def _committed(spark: SparkSession, root: str, table: str, columns: tuple[str, ...]) -> DataFrame | None:
-    log = loaded_files(spark, root)
-    data = _read_or_none(spark, f"{root}/{table}")
-    if log is None or data is None:
-        return None
-    runs = size_checked(log.select(F.col("run_id").cast("string").alias("run_id")).distinct())
-    return data.withColumn("run_id", F.col("run_id").cast("string")).join(
-        runs.side(), on="run_id", how="left_semi"
-    ).select(*columns)
-
-
 def committed_catalog(spark: SparkSession, root: str) -> DataFrame | None:
     """The typed catalog as committed runs left it."""
-    return _committed(spark, root, "catalog", TYPED_COLUMNS)
+    rows = _of_committed_runs(spark, root, read_outcomes(spark, f"{root}/lines", "run_id"))
+    return None if rows is None else typed_rows(rows)
 
 
 def committed_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     """The quarantine as committed runs left it."""
-    return _committed(spark, root, "quarantine", QUARANTINE_COLUMNS)
+    rows = _of_committed_runs(spark, root, read_outcomes(spark, f"{root}/lines", "run_id"))
+    return None if rows is None else quarantine_rows(rows)

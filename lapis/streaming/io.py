@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from lapis.sources.commits import read_existing
 from lapis.sources.snapshots import batch_key, latest_snapshot, write_snapshot
 
 
@@ -54,9 +54,8 @@ def read_latest(
     With ``upto``, only batches up to that id count.  The latest snapshot stands
     in for the batches it covers; their folders are pruned from the scan.
     """
-    try:
-        log = spark.read.parquet(root)
-    except AnalysisException:
+    log = read_existing(spark, root)
+    if log is None:
         return spark.createDataFrame([], schema)
     snapshot = latest_snapshot(spark, root)
     if snapshot is not None and (upto is None or int(snapshot[0]) <= upto):

@@ -23,19 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from lapis.functions.numeric import mean_of_long, mean_share, round_cents
-from lapis.functions.schema import CATALOG_FIELDS, COMPONENTS
+from lapis.functions.schema import COMPONENTS, listing_lines_schema
 from lapis.functions.small import size_checked
 from lapis.operators import current
 from lapis.operators.pricing import CostModel, estimate_price
 from lapis.sources.catalog_text import (
-    QUARANTINE_COLUMNS,
-    TYPED_COLUMNS,
     classify_lines,
     quarantine_rows,
+    read_outcomes,
     typed_rows,
+    write_outcomes,
 )
 from lapis.sources.commits import commit, committed, is_committed, new_attempt_id
 from lapis.sources.snapshots import batch_key
@@ -268,9 +267,8 @@ def start_ingest_catalog_lines(lines: DataFrame, root: str, checkpoint: str) ->
     """Load the feed as files land: typed rows and quarantined lines per micro-batch.
 
     Each landed file arrives whole within one micro-batch, so its header line
-    is part of the batch.  A batch writes ``catalog/attempt=<id>`` and
-    ``quarantine/attempt=<id>`` and then commits the attempt for its batch id;
-    a replay of a committed batch writes nothing.
+    is part of the batch.  A batch writes ``lines/attempt=<id>`` and then
+    commits the attempt for its batch id; a replay of a committed batch writes nothing.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -279,12 +277,7 @@ def start_ingest_catalog_lines(lines: DataFrame, root: str, checkpoint: str) ->
         if is_committed(spark, log, str(batch_id)):
             return
         attempt = new_attempt_id()
-        classified = classify_lines(batch).persist()
-        try:
-            typed_rows(classified).write.parquet(f"{root}/catalog/attempt={attempt}")
-            quarantine_rows(classified).write.parquet(f"{root}/quarantine/attempt={attempt}")
-        finally:
-            classified.unpersist()
+        write_outcomes(classify_lines(batch), f"{root}/lines/attempt={attempt}")
         commit(spark, log, str(batch_id), attempt)
 
     return (
@@ -295,40 +288,20 @@ def start_ingest_catalog_lines(lines: DataFrame, root: str, checkpoint: str) ->
     )
 
 
-def _committed_rows(spark: SparkSession, root: str, table: str, columns: tuple[str, ...], schema: T.StructType) -> DataFrame:
+def _ingested(spark: SparkSession, root: str) -> DataFrame:
     attempts = committed(spark, f"{root}/_batches")
     if attempts is None:
-        return spark.createDataFrame([], schema)
-    try:
-        data = spark.read.parquet(f"{root}/{table}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return classify_lines(spark.createDataFrame([], listing_lines_schema()))
     chosen = size_checked(attempts.select("attempt"))
-    return (
-        data.withColumn("attempt", F.col("attempt").cast("string"))
-        .join(chosen.side(), on="attempt", how="left_semi")
-        .select(*columns)
-    )
+    return read_outcomes(spark, f"{root}/lines", "attempt").join(chosen.side(), on="attempt", how="left_semi")
 
 
 def ingested_catalog_table(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
-        + [T.StructField(n, t) for n, t in CATALOG_FIELDS]
-    )
-    return _committed_rows(spark, root, "catalog", TYPED_COLUMNS, schema)
+    return typed_rows(_ingested(spark, root))
 
 
 def ingested_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("source_file", T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("line", T.StringType()),
-            T.StructField("reason", T.StringType()),
-        ]
-    )
-    return _committed_rows(spark, root, "quarantine", QUARANTINE_COLUMNS, schema)
+    return quarantine_rows(_ingested(spark, root))
 
 
 # Merging streamed batches into current listings

@@ -124,12 +124,22 @@ def test_text_files_round_trip(spark):
             fh.write("\n".join(line for f, _, line in ODD_LINES if f == name) + "\n")
     lines = catalog_text.read_text_feed(spark, root)
     got = sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in lines.collect())
-    assert got == sorted(ODD_LINES)
+    # A byte order mark at the start of a file is not part of its first line.
+    assert got == sorted((f, n, line.removeprefix("\ufeff") if n == 1 else line) for f, n, line in ODD_LINES)
 
 
-def _split_feed(rows, cut):
-    first = [r for r in rows if r[0] in cut]
-    return first
+def test_line_numbers_of_files_read_in_splits(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(name, i + 1, f"{name} {i}" + "x" * (i % 90)) for name, n in (("a.csv", 900), ("b.csv", 7)) for i in range(n)]
+    _write_files(root, rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = catalog_text.read_text_feed(spark, root)
+        assert spark.read.text(root).rdd.getNumPartitions() > 4
+        assert sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in got.collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_incremental_runs_load_each_file_once(spark):
@@ -143,8 +153,10 @@ def test_incremental_runs_load_each_file_once(spark):
     stopped = incremental.stage_run(_feed(spark, all_rows), root)
     assert stopped.run_id
     # The restart picks up b.csv and c.csv whole; a rerun finds nothing new.
-    incremental.load_new_files(_feed(spark, all_rows), root)
-    incremental.load_new_files(_feed(spark, all_rows), root)
+    assert incremental.load_new_files(_feed(spark, all_rows), root)
+    written = sorted(os.walk(root))
+    assert incremental.load_new_files(_feed(spark, all_rows), root) is None
+    assert sorted(os.walk(root)) == written
     got = [tuple(r) for r in incremental.committed_catalog(spark, root).collect()]
     assert sorted(got) == sorted(expected)
     log = incremental.loaded_files(spark, root)
