@@ -227,7 +227,9 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", max_group: int = M
     texts = _versions(documents, key)
     schema = "key long, version long, at long, gram long, around long, before int, after int"
     found = stored(texts.mapInArrow(_find_anchors, schema), "repeat-anchors")
-    again = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Grouped sides are stored before they are joined: Spark then splits the rows of a
+    # frequent gram among tasks instead of dealing them out with the groups.
+    again = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeat-grams")
     repeated = stored(found.join(again, "gram"), "repeat-candidates")
     one = F.min(F.struct("key", "version", "at", "before", "after")).alias("one")
     places = stored(repeated.groupBy("gram", "around").agg(F.count("*").alias("n"), one), "repeat-places")
@@ -235,7 +237,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", max_group: int = M
     whole = places.where((F.col("n") > 1) & (F.col("one.before") + F.col("one.after") >= LENGTH)).select(
         "gram", "around", F.col("one.before").alias("back"), F.col("one.after").alias("on")
     )
-    several = places.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1")
+    several = stored(places.groupBy("gram").agg(F.count("*").alias("m")).where("m > 1"), "repeat-groups")
     wanted = places.join(several, "gram").select("gram", "around", (F.col("m") > max_group).alias("many"), "one.*")
     listed = wanted.groupBy("key", "version").agg(F.collect_list(F.struct("gram", "around", "many", "at", "before", "after")).alias("wanted"))
     contexts = stored(
@@ -252,6 +254,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", max_group: int = M
     counted = stretches.join(stretches.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1"), same)
     counted = counted.select("gram", "around", "back", (LENGTH - F.col("back")).alias("on"))
     reach = whole.union(scanned).union(counted).groupBy("gram", "around").agg(F.max("back").alias("back"), F.max("on").alias("on"))
+    reach = stored(reach, "repeat-reach")
     span = F.struct((F.col("at") - F.col("back")).alias("from"), (F.col("at") + F.col("on")).alias("to"))
     return repeated.join(reach, ["gram", "around"]).groupBy("key", "version").agg(F.collect_set(span).alias("spans"))
 
