@@ -1,12 +1,16 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-A bounded sample of labelled texts gives the vocabulary, the terms that are much more
-frequent in toxic texts than in others, and the examples.  Inverse document frequencies
-come from the whole corpus.  Every text is compared with all examples through a
-block-max inverted index: postings are cut into blocks of examples, each with the
-greatest weight per term, and blocks are scored in the order of their upper bounds until
-none can reach the nearest examples found.  These vote with their similarity; the
-votes are calibrated on the examples themselves, each left out in turn.
+A bounded sample of labelled texts gives the examples and, with all of their terms, the
+vocabulary.  Terms are words and the beginnings and ends of longer words, so a compound
+is found by its parts.  Inverse document frequencies come from the whole corpus.  Terms
+that are more frequent in toxic examples than in others weigh more, the more so the
+surer the difference is; none is left out.
+
+Every text is compared with all examples through a block-max inverted index: examples
+are cut into blocks, each with the greatest weight per frequent term, and a block is
+scored in full only if its upper bound can reach the nearest examples.  These vote with
+their similarity; the votes are calibrated on the examples themselves, each left out in
+turn.
 
 Texts without a vocabulary term, null and empty ones included, get the share of toxic
 examples among such texts.  Equal similarities go to the example with the smaller key.
@@ -18,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,62 +31,114 @@ from pyspark.sql import functions as F
 
 from lapis.llm.common import stored
 
-# The sample of labelled texts and the vocabulary are bounded by these.
+# Most labelled texts that serve as examples.
 SAMPLE_ROWS = 12_000
-VOCABULARY = 2_000
 
-# A term is taken if its log-likelihood ratio between the classes is this high.
-MIN_RATIO = 15.0
+# Longer words also count by their first and last so many characters.
+PARTS = (4, 6)
 
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 128
+# Texts compared at once.
+STEP = 128
+# A term is frequent if more than one in so many examples has it.
+FREQUENT = 16
+# Bound of the rounding errors of products in single precision.
+ROUGH = 1e-5
 # Weight of the overall share beside the neighbours' votes.
 PRIOR = 0.5
 
-_TERM = re.compile(r"\w+")
+_WORD = re.compile(r"\w+")
 
 
 def terms(text: str | None) -> list[str]:
-    """Lower-cased runs of letters, digits and underscores."""
-    return _TERM.findall((text or "").lower())
+    """Lower-cased words of letters, digits and underscores, and the parts of longer ones."""
+    words = _WORD.findall((text or "").lower())
+    found = words
+    for size in PARTS:
+        longer = [w for w in words if len(w) > size]
+        found = found + [w[:size] + "-" for w in longer] + ["-" + w[-size:] for w in longer]
+    return found
+
+
+def numbered(text: str | None, number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and counts of a text's terms that are in the vocabulary."""
+    found = [i for i in map(number.get, terms(text)) if i is not None]
+    return np.unique(np.array(found, np.int32), return_counts=True)
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours by inner product over sparse unit vectors.
+    """Exact nearest neighbours by inner product over sparse vectors of positive weights.
 
-    ``rows`` are (term numbers, weights) of the examples, whose order breaks ties.
+    Each posting is an example (``rows``), a term and its weight; the order of the
+    examples breaks ties.
     """
 
-    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], vocabulary: int):
-        sizes = [len(t) for t, _ in rows]
-        ids = np.repeat(np.arange(len(rows)), sizes)
-        flat = np.concatenate([t for t, _ in rows] or [np.empty(0, int)]).astype(int)
-        weights = np.concatenate([w for _, w in rows] or [np.empty(0)])
-        self.blocks = -(-len(rows) // BLOCK)
-        order = np.lexsort((ids, flat))
-        self.ids, self.weights = ids[order], weights[order]
-        places = flat[order] * self.blocks + self.ids // BLOCK
-        self.starts = np.searchsorted(places, np.arange(vocabulary * self.blocks + 1))
-        self.most = np.zeros((vocabulary, self.blocks))
-        np.maximum.at(self.most, (flat, ids // BLOCK), weights)
-
-    def nearest(self, query: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and products of the ``k`` best rows that share a term with the query."""
-        bounds = weights @ self.most[query]
-        best, scores = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < scores[-1] - 1e-12:
-                break
-            total = np.zeros(BLOCK)
-            for term, weight in zip(query, weights):
-                a, b = self.starts[term * self.blocks + block : term * self.blocks + block + 2]
-                total[self.ids[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            hits = np.flatnonzero(total > 0)
-            hits = hits[hits + block * BLOCK != without]
-            best, scores = np.r_[best, hits + block * BLOCK], np.r_[scores, total[hits]]
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, vocabulary: int):
+        order = np.lexsort((rows, terms))
+        self.size, self.blocks = size, -(-size // BLOCK)
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
+        self.starts = np.searchsorted(terms[order], np.arange(vocabulary + 1))
+        often = np.flatnonzero(np.diff(self.starts) * FREQUENT > size)
+        self.often, self.place = often, np.full(vocabulary, -1, np.int32)
+        self.place[often] = np.arange(len(often))
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Weights of the frequent terms in every example, block by block."""
+        table = np.zeros((self.blocks, len(self.often), BLOCK), np.float32)
+        for i, term in enumerate(self.often):
+            own = slice(self.starts[term], self.starts[term + 1])
+            table[self.rows[own] // BLOCK, i, self.rows[own] % BLOCK] = self.weights[own]
+        return table
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        """Greatest weight of each frequent term in every block."""
+        return self.table.max(axis=2).T.copy()
+
+    def nearest(
+        self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, without: np.ndarray | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers and products of the ``k`` best rows that share a term with each query.
+
+        ``without`` names one row per query that does not count.
+        """
+        if not self.size:
+            return [(np.empty(0, int), np.empty(0))] * len(queries)
+        each, k = np.arange(len(queries)), min(k, self.size)
+        rare, common = np.zeros((len(queries), self.blocks * BLOCK)), np.zeros((len(queries), len(self.often)))
+        for i, (query, weights) in enumerate(queries):
+            place = self.place[query]
+            common[i, place[place >= 0]] = weights[place >= 0]
+            query, weights = query[place < 0], weights[place < 0]
+            sizes = self.starts[query + 1] - self.starts[query]
+            at = np.repeat(self.starts[query] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            rare[i] = np.bincount(self.rows[at], np.repeat(weights, sizes) * self.weights[at], rare.shape[1])
+        if without is not None:
+            rare[each, without] = 0
+        # Frequent terms only add to the products, so the k-th best cannot fall below this.
+        total, rough = rare.astype(np.float32), common.astype(np.float32)
+        least = np.partition(total, -k, axis=1)[:, -k]
+        bounds = total.reshape(len(queries), self.blocks, BLOCK).max(axis=2) + rough @ self.most
+        for block in range(self.blocks):
+            near = np.flatnonzero(bounds[:, block] >= least - ROUGH)
+            total[near, block * BLOCK : (block + 1) * BLOCK] += rough[near] @ self.table[block]
+        if without is not None:
+            total[each, without] = 0
+        least = np.partition(total, -k, axis=1)[:, -k]
+        found = []
+        for i in each:
+            # What may be among the best is multiplied again in full precision.
+            best = np.flatnonzero((total[i] >= least[i] - ROUGH) & (total[i] > 0))
+            own = np.flatnonzero(common[i])
+            scores = rare[i, best] + self.table[best[:, None] // BLOCK, own, best[:, None] % BLOCK] @ common[i, own]
             order = np.lexsort((best, -scores.round(12)))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+            found.append((best[order], scores[order]))
+        return found
 
 
 @dataclass(frozen=True)
@@ -89,7 +146,7 @@ class Model:
     """Examples, their labels and the calibration of their votes."""
 
     index: BlockMaxIndex
-    idf: np.ndarray
+    worth: np.ndarray
     toxic: np.ndarray
     keys: np.ndarray
     share: float
@@ -97,22 +154,23 @@ class Model:
     votes: np.ndarray
     chances: np.ndarray
 
-    def vote(self, numbers: np.ndarray, times: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
-        """Similarity-weighted share of toxic neighbours, and the neighbours."""
-        near, scores = self.index.nearest(numbers, unit(times, self.idf[numbers]), NEIGHBOURS, without)
-        return float((scores @ self.toxic[near] + PRIOR * self.share) / (scores.sum() + PRIOR)), near
+    def vote(self, texts: list[tuple[np.ndarray, np.ndarray]], without: np.ndarray | None = None) -> list[tuple[float, np.ndarray]]:
+        """Similarity-weighted share of toxic neighbours, and the neighbours, of each text."""
+        queries = [(numbers, unit(times, self.worth[numbers])) for numbers, times in texts]
+        found = self.index.nearest(queries, NEIGHBOURS, without)
+        return [(float((s @ self.toxic[near] + PRIOR * self.share) / (s.sum() + PRIOR)), near) for near, s in found]
 
-    def score(self, numbers: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
-        """Calibrated probability and the keys of the examples that it rests on."""
-        if not len(numbers):
-            return self.without_terms, []
-        vote, near = self.vote(numbers, times)
-        return float(np.interp(vote, self.votes, self.chances)), self.keys[near].tolist()
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Calibrated probability of each text and the keys of the examples that it rests on."""
+        return [
+            (float(np.interp(vote, self.votes, self.chances)), self.keys[near].tolist()) if len(numbers) else (self.without_terms, [])
+            for (numbers, _), (vote, near) in zip(texts, self.vote(texts))
+        ]
 
 
-def unit(times: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def unit(times: np.ndarray, worth: np.ndarray) -> np.ndarray:
     """TF-IDF weights scaled to length one."""
-    weights = (1 + np.log(times)) * idf
+    weights = (1 + np.log(times)) * worth
     return weights / np.sqrt((weights * weights).sum())
 
 
@@ -127,37 +185,48 @@ def rising(values: np.ndarray) -> np.ndarray:
     return np.repeat([p[0] for p in pools], [int(p[1]) for p in pools])
 
 
-def vocabulary(sample: DataFrame) -> list[str]:
-    """Terms that mark toxic texts, from rows (toxic, terms)."""
-    sizes = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    n, toxic = sizes["n"], sizes["toxic"] or 0
-    if not 0 < toxic < n:
-        return []
-    per_term = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("all"), F.sum("toxic").alias("in_toxic")
-    )
-    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    hit, miss = F.col("in_toxic"), F.col("all") - F.col("in_toxic")
-    ratio = 2 * (part(hit, F.col("all") * toxic / n) + part(miss, F.col("all") * (n - toxic) / n))
-    marked = per_term.where((ratio >= MIN_RATIO) & (hit * n > 3 * F.col("all") * toxic))
-    return [r["term"] for r in marked.orderBy(ratio.desc(), "term").limit(VOCABULARY).collect()]
+def marking(seen: np.ndarray, in_toxic: np.ndarray, n: int, toxic: int) -> np.ndarray:
+    """Factor, one or more, by which terms weigh more that mark toxic examples.
 
-
-def _with_terms(documents: DataFrame, kept: list[str], find) -> DataFrame:
-    """Map the text column of (other columns, text) to what ``find`` makes of it."""
-    names = [c for c in documents.columns if c != "text"]
+    It grows with the log-likelihood ratio of a term's counts in ``toxic`` of ``n`` examples.
+    """
+    ratio = np.zeros(len(seen))
+    for part, whole in ((in_toxic, toxic), (seen - in_toxic, n - toxic)):
+        for count, of_all in ((part, seen), (whole - part, n - seen)):
+            expected = of_all * (whole / max(1, n))
+            ratio += 2 * count * np.log(np.maximum(count, 1) / np.where(count > 0, expected, 1))
+    return np.sqrt(1 + np.where(in_toxic * n > seen * toxic, np.maximum(ratio, 0), 0))
+
+
+def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Examples and toxic examples that have each term, from rows (text, toxic)."""
+    seen, in_toxic = Counter(), Counter()
+    for batch in batches:
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+            found = set(terms(text.as_py()))
+            seen.update(found)
+            if toxic:
+                in_toxic.update(found)
+    counts = [pa.array(seen.values(), pa.int64()), pa.array([in_toxic[t] for t in seen], pa.int64())]
+    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), *counts], names=["term", "seen", "in_toxic"])
+
+
+def _frequencies(documents: DataFrame, vocabulary) -> np.ndarray:
+    """Number of documents that have each term of a broadcast vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = vocabulary.value
+        seen = np.zeros(len(number), np.int64)
         for batch in batches:
-            made = [find(x.as_py()) for x in batch.column(len(names))]
-            columns = [batch.column(i) for i in range(len(names))]
-            columns += [pa.array([m[i] for m in made], kind) for i, (_, kind) in enumerate(kept)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, *(name for name, _ in kept)])
+            for text in batch.column(0):
+                seen[numbered(text.as_py(), number)[0]] += 1
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["i", "n"])
 
-    spark_kinds = {pa.list_(pa.string()): "array<string>", pa.list_(pa.int32()): "array<int>"}
-    kinds = dict(documents.dtypes)
-    schema = ", ".join([f"`{c}` {kinds[c]}" for c in names] + [f"{name} {spark_kinds[kind]}" for name, kind in kept])
-    return documents.select(*names, "text").mapInArrow(run, schema)
+    found = documents.select("text").mapInArrow(run, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.ones(len(vocabulary.value))
+    frequency[found["i"].to_numpy()] = found["n"].to_numpy()
+    return frequency
 
 
 def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc_id") -> DataFrame:
@@ -166,51 +235,58 @@ def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str =
     ``labels`` has the key and ``toxic``, 0 or 1; ``may_learn`` is a condition on the key
     that a label must meet to be used.  Keys are integers.
     """
-    strings, ints = pa.list_(pa.string()), pa.list_(pa.int32())
+    context = documents.sparkSession.sparkContext
     usable = labels.where(may_learn & F.col("toxic").isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64(F.lit("toxicity sample"), F.col(key)), key).limit(SAMPLE_ROWS)
-    texts = documents.select(key, "text").join(F.broadcast(chosen), key)
-    sample = stored(_with_terms(texts, [("terms", strings)], lambda x: (sorted(set(terms(x))),)), "toxicity-sample")
-    words = vocabulary(sample)
-    number = {word: i for i, word in enumerate(words)}
-
-    def count(text: str | None) -> tuple[list[int], list[int]]:
-        found = Counter(map(number.get, terms(text)))
-        found.pop(None, None)
-        return sorted(found), [found[i] for i in sorted(found)]
-
-    vectors = stored(_with_terms(documents.select(key, "text"), [("numbers", ints), ("times", ints)], count), "toxicity-vectors")
-    seen = vectors.select(F.explode("numbers").alias("i")).groupBy("i").count().collect() if words else []
-    frequency = np.ones(len(words))
-    for row in seen:
-        frequency[row["i"]] = row["count"]
-    idf = np.log(1 + vectors.count() / frequency)
     # One row per key and at most SAMPLE_ROWS of them.
-    examples = vectors.join(F.broadcast(chosen), key).groupBy(key).agg(F.min(F.struct("numbers", "times", "toxic")).alias("r"))
-    shared = vectors.sparkSession.sparkContext.broadcast(fit([(r[0], *r["r"]) for r in examples.orderBy(key).collect()], idf))
+    texts = documents.select(key, "text").join(F.broadcast(chosen), key).groupBy(key).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    sample = stored(texts, "toxicity-sample")
+    per_term = sample.select("text", "toxic").mapInArrow(_sample_terms, "term string, seen long, in_toxic long")
+    counted = per_term.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("in_toxic").alias("in_toxic")).toArrow().sort_by("term")
+    vocabulary = context.broadcast({term: i for i, term in enumerate(counted["term"].to_pylist())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [numbered(x.as_py(), vocabulary.value) for x in batch.column(2)]
+            columns = [pa.array([m[i] for m in made], pa.list_(pa.int32())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["key", "toxic", "numbers", "times"])
+
+    rows = sample.select(F.col(key).cast("long"), "toxic", "text").mapInArrow(count, "key long, toxic int, numbers array<int>, times array<int>")
+    examples = rows.toArrow().sort_by("key").combine_chunks()
+    idf = np.log(1 + documents.count() / _frequencies(documents, vocabulary))
+    toxic = int(examples["toxic"].to_numpy().sum())
+    worth = idf * marking(counted["seen"].to_numpy(), counted["in_toxic"].to_numpy(), len(examples), toxic)
+    model = context.broadcast(fit(examples, worth))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-            made = [shared.value.score(np.array(a, int), np.array(b, int)) for a, b in pairs]
-            scores, evidence = pa.array([m[0] for m in made], pa.float64()), pa.array([m[1] for m in made], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores, evidence], names=[key, "score", "evidence"])
-
-    return vectors.mapInArrow(run, f"`{key}` {dict(vectors.dtypes)[key]}, score double, evidence array<long>")
-
-
-def fit(examples: list[tuple[int, list[int], list[int], int]], idf: np.ndarray) -> Model:
-    """Index the examples (key, term numbers, counts, toxic) and calibrate their votes."""
-    share = sum(e[3] for e in examples) / max(1, len(examples))
-    bare = [e[3] for e in examples if not e[1]]
-    told = [e for e in examples if e[1]]
-    numbers, times = ([np.array(e[i], int) for e in told] for i in (1, 2))
-    index = BlockMaxIndex([(a, unit(b, idf[a])) for a, b in zip(numbers, times)], len(idf))
-    toxic, keys = np.array([e[3] for e in told], float), np.array([e[0] for e in told], np.int64)
-    rest = (sum(bare) + share) / (len(bare) + 1)
-    model = Model(index, idf, toxic, keys, share, rest, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    if len(told) < 20:
+            for at in range(0, batch.num_rows, STEP):
+                part = batch.slice(at, STEP)
+                made = model.value.score([numbered(x.as_py(), vocabulary.value) for x in part.column(1)])
+                scores, evidence = pa.array([m[0] for m in made], pa.float64()), pa.array([m[1] for m in made], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column(0), scores, evidence], names=[key, "score", "evidence"])
+
+    return documents.select(key, "text").mapInArrow(run, f"`{key}` {dict(documents.dtypes)[key]}, score double, evidence array<long>")
+
+
+def fit(examples: pa.Table, worth: np.ndarray) -> Model:
+    """Index the examples (key, toxic, numbers, times) and calibrate their votes."""
+    toxic, keys = examples["toxic"].to_numpy().astype(float), examples["key"].to_numpy()
+    numbers, times = (np.concatenate([c.flatten().to_numpy() for c in examples[n].chunks] or [np.empty(0, np.int32)]) for n in ("numbers", "times"))
+    sizes = np.array([len(x) for x in examples["numbers"]], int)
+    share = toxic.sum() / max(1, len(toxic))
+    rest = (toxic[sizes == 0].sum() + share) / ((sizes == 0).sum() + 1)
+    told, edges = sizes > 0, np.cumsum(sizes)[:-1]
+    texts = [(a, b) for a, b in zip(np.split(numbers, edges), np.split(times, edges)) if len(a)]
+    weights = np.concatenate([unit(b, worth[a]) for a, b in texts] or [np.empty(0)])
+    index = BlockMaxIndex(np.repeat(np.arange(len(texts)), sizes[told]), numbers, weights, len(texts), len(worth))
+    plain = np.array([0.0, 1.0])
+    model = Model(index, worth, toxic[told], keys[told], share, rest, plain, plain)
+    if len(texts) < 20:
         return model
-    votes = np.array([model.vote(a, b, i)[0] for i, (a, b) in enumerate(zip(numbers, times))])
+    votes = []
+    for at in range(0, len(texts), STEP):
+        part = texts[at : at + STEP]
+        votes += [vote for vote, _ in model.vote(part, at + np.arange(len(part)))]
     order = np.argsort(votes, kind="stable")
-    return Model(index, idf, toxic, keys, share, rest, votes[order], rising(toxic[order]))
+    return Model(index, worth, toxic[told], keys[told], share, rest, np.array(votes)[order], rising(toxic[told][order]))

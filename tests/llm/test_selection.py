@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from corpus_rows import ODD, documents, prose
 from pyspark.sql import functions as F
 
@@ -84,9 +85,9 @@ def test_language_on_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
-def test_toxicity_on_held_out_documents(spark, data_root):
-    # The smaller tables hold only 14 toxic documents to test on.
-    table, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_toxicity_on_held_out_documents(spark, data_root, size):
+    table, labels = (spark.read.parquet(f"{data_root}/{size}/{t}.parquet") for t in ("documents", "labels"))
     every = table.unionByName(documents(spark, ODD).select(table.columns).withColumn("doc_id", F.col("doc_id") + 10_000_000))
     found = toxicity.score(every, labels, ~held_out())
     assert found.count() == table.count() + len(ODD)
@@ -95,3 +96,27 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     toxic, clean = (tested.loc[tested["toxic"] == x, "score"].to_numpy() for x in (1, 0))
     ahead = (toxic[:, None] > clean).mean() + (toxic[:, None] == clean).mean() / 2
     assert ahead >= 0.9
+
+
+def test_nearest_examples_match_all_products():
+    draw = np.random.default_rng(2)
+    matrix = draw.random((700, 300)) * (draw.random((700, 300)) < np.linspace(0.005, 0.5, 300))
+    matrix = matrix.astype(np.float32).astype(float)
+    matrix[400:420] = matrix[3]
+    rows, terms = np.nonzero(matrix)
+    index = toxicity.BlockMaxIndex(rows, terms, matrix[rows, terms], 700, 300)
+    queries = [(np.flatnonzero(row), row[row > 0]) for row in matrix[:100]]
+    for i, (best, scores) in enumerate(index.nearest(queries, 15, np.arange(100))):
+        products = matrix @ matrix[i]
+        products[i] = 0
+        expected = np.lexsort((np.arange(700), -products.round(12)))[:15]
+        assert best.tolist() == expected.tolist()
+        assert np.allclose(scores, products[expected])
+
+
+def test_toxicity_compares_all_terms(spark):
+    # Made-up texts; no word is frequent enough to mark toxic texts by itself.
+    rows = [(i, f"{prose(i, 30)} topic{i // 4} matter{i // 4}", "en", "a") for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i // 4 % 4 == 0)) for i in range(80) if i % 4], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score(documents(spark, rows), labels, F.lit(True)).collect()}
+    assert all(found[i].evidence and found[i].evidence[0] // 4 == i // 4 for i in range(0, 80, 4))
