@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, tables_dir), works on all
 rows that the step before it kept, and returns them with the columns of ``documents``;
-the last returns token ids.  Null and empty texts fail the quality rules.  Rows that
-share a ``doc_id`` count as versions of one document where a single one must stay.
+the last returns token ids.  Null and empty texts fail the quality rules.  Ids may be
+null or shared: only its text decides whether a row is a near duplicate of another.
 """
 
 from __future__ import annotations
@@ -37,10 +37,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the row with the smallest id of every group of near duplicates; null ids come last."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-numbered-rows")
+    groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

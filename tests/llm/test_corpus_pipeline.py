@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from corpus_rows import ODD, documents, prose
 
 import corpus_pipeline
@@ -27,7 +29,9 @@ def test_stages_take_effect(spark, tmp_path):
     assert lines.where("text like '%shared line'").count() == 1
     assert lines.where("length(text) != n_chars").count() == 0
     ids = sorted(r.doc_id for r in single.collect())
-    assert len(set(ids)) == len(ids) and not set(range(500, 510)) & set(ids)
+    # Rows with id 906 hold two different texts.
+    assert ids.count(906) == 2 and len(set(ids)) == len(ids) - 1
+    assert not set(range(500, 510)) & set(ids)
     assert set(range(120)) <= set(ids)
     assert encoded.count() == mixed.count() > 0
 
@@ -35,3 +39,14 @@ def test_stages_take_effect(spark, tmp_path):
 def test_empty_corpus(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), "").count() == 0
+
+
+def test_near_duplicates_go_by_text_not_by_id(spark):
+    # Made-up texts: two without an id, three that share one, and copies of some of them.
+    texts = [prose(i, 60) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[4])]
+    rows += [(7, texts[4]), (3, texts[2]), (None, texts[3]), (None, texts[0])]
+    table = documents(spark, [(i, text, "en", "a") for i, text in rows])
+    kept = corpus_pipeline.keep_one_of_similar(spark, table, "").collect()
+    expected = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (7, texts[3]), (7, texts[4])]
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(expected)
