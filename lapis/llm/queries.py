@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapis.llm import (
-    language_id, line_dedup, mixing, quality, repeats, simhash, subword_sampling, token_files, topk_search, toxicity,
+    clustering, exact_dedup, language_id, line_dedup, mixing, quality, repeats, simhash, subword_sampling, token_files, topk_search,
+    toxicity,
 )
 from lapis.llm.common import documents
 
@@ -25,6 +26,10 @@ SEGMENTATIONS = 2
 # Documents that score this much count as toxic.
 TOXIC_FROM = 0.3
 
+# Number of components of the embeddings that are clustered, and of centroids.
+DIMENSIONS = 64
+CENTROIDS = 40
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -109,3 +114,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays of each group of equal texts, for every document."""
+    return exact_dedup.deduplicate(documents(spark, tables_dir)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding, by five rounds from forty centroids."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet").where(F.size("embedding") == DIMENSIONS)
+    vectors = table.select(F.col("vec_id").alias("id"), topk_search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    order = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    return clustering.cluster(vectors, CENTROIDS, order).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
