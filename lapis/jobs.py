@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapis.operators import current, distribution, models, pricing, quality, revenue, sales
+from lapis.operators import (
+    competition, conform, current, distribution, models, offers, pricing, quality, revenue, sales, share_fit, specifications,
+)
 from lapis.plans import report, scorecard
-from lapis.sources import catalog_text, incremental, tables
+from lapis.sources import catalog_text, incremental, resent, tables
 from lapis.streaming import jobs as streams
 from lapis.streaming.io import run_until_caught_up, stream_table
 from lapis.functions.schema import configurations_schema, listing_lines_schema, listings_schema
@@ -163,6 +165,16 @@ def revenue_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_trend_forecast(_catalog(spark, tables_dir))
 
 
+def revenue_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend forecast of past years against what happened."""
+    return revenue.revenue_forecast_backtest(_catalog(spark, tables_dir))
+
+
+def brand_configuration_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configurations that each pair of brands both offer."""
+    return competition.brand_configuration_overlap(_catalog(spark, tables_dir))
+
+
 # Cost model and estimates
 
 
@@ -242,6 +254,16 @@ def brand_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.brand_price_premium(_catalog(spark, tables_dir), _shares(spark, tables_dir))
 
 
+def component_cost_share_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed cost shares beside those that fit the catalog best."""
+    return share_fit.component_cost_share_fit(_catalog(spark, tables_dir), tables.cost_shares(spark, tables_dir))
+
+
+def closest_catalog_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings closest to every distinct request, and the cheapest of them."""
+    return offers.closest_catalog_offers(tables.configurations(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 # Loading the raw feed
 
 
@@ -281,6 +303,11 @@ def incremental_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.committed_catalog(spark, root)
 
 
+def resent_catalog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier one under another name."""
+    return resent.resent_catalog_files(tables.listing_lines(spark, tables_dir))
+
+
 # Data quality
 
 
@@ -294,6 +321,18 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_variants(_catalog(spark, tables_dir))
 
 
+def conformed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean catalog, one row per listing and one spelling per label, and read it back."""
+    path = tables.work_dir(spark, "conformed_catalog")
+    conform.conformed_catalog(_catalog(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def listing_specifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Specifications of every catalog row as numbers."""
+    return specifications.listing_specifications(_catalog(spark, tables_dir))
+
+
 def repeated_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rows delivered more than once, identical in every column."""
     return quality.repeated_listing_rows(_catalog(spark, tables_dir))

@@ -55,26 +55,30 @@ CATALOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def label_variants(catalog: DataFrame) -> DataFrame:
-    """Labels that differ from another label of the same column only in case or spaces.
-
-    Works on distinct labels: rows are counted per exact label first, so the
-    window that finds variants runs over the label vocabulary, not the rows.
-    """
+def label_counts(catalog: DataFrame) -> DataFrame:
+    """Rows (column_name, label, listing_rows, folded) for every distinct non-null label."""
     pairs = catalog.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in LABEL_COLUMNS])
         ).alias("p")
     ).select("p.column_name", "p.label")
-    counts = (
+    return (
         pairs.where(F.col("label").isNotNull())
         .groupBy("column_name", "label")
         .agg(F.count(F.lit(1)).alias("listing_rows"))
         .withColumn("folded", fold_label(F.col("label")))
     )
+
+
+def label_variants(catalog: DataFrame) -> DataFrame:
+    """Labels that differ from another label of the same column only in case or spaces.
+
+    Works on distinct labels: rows are counted per exact label first, so the
+    window that finds variants runs over the label vocabulary, not the rows.
+    """
     spellings = F.count(F.lit(1)).over(Window.partitionBy("column_name", "folded"))
     return (
-        counts.withColumn("_spellings", spellings)
+        label_counts(catalog).withColumn("_spellings", spellings)
         .where(F.col("_spellings") > 1)
         .select("column_name", "label", "folded", "listing_rows")
     )

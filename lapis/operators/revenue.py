@@ -350,3 +350,31 @@ SELECT company, CAST(COUNT(*) AS INTEGER) AS years_used,
        AVG(revenue) + REGR_SLOPE(revenue, year) * (MAX(year) + 1 - AVG(year)) AS trend_forecast
 FROM y GROUP BY company HAVING COUNT(*) >= 2
 """
+
+
+def revenue_forecast_backtest(catalog: DataFrame) -> DataFrame:
+    """The trend forecast of each past year from earlier years only, beside what happened.
+
+    A company's years are few, so its window holds a handful of yearly sums; the
+    regression moments grow with the window instead of being fitted anew.
+    """
+    earlier = Window.partitionBy("company").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    x, y = F.col("year").cast("double"), F.col("revenue").cast("double")
+    slope = F.regr_slope(y, x).over(earlier)
+    forecast = F.avg(y).over(earlier) + slope * (x - F.avg(x).over(earlier))
+    told = _yearly(catalog).select(
+        "company", "year", F.count(F.lit(1)).over(earlier).cast("int").alias("years_used"), "revenue", forecast.alias("trend_forecast")
+    )
+    error = F.when(F.col("revenue") != 0, (F.col("trend_forecast") - F.col("revenue")) / F.col("revenue"))
+    return told.where("years_used >= 2").withColumn("relative_error", error)
+
+
+REVENUE_FORECAST_BACKTEST_SQL = """
+WITH y AS (SELECT company, year, CAST(SUM(price * sales) AS BIGINT) AS revenue
+           FROM listings WHERE sales IS NOT NULL GROUP BY company, year),
+     f AS (SELECT a.company, a.year, CAST(COUNT(*) AS INTEGER) AS years_used, a.revenue,
+                  AVG(b.revenue) + REGR_SLOPE(b.revenue, b.year) * (a.year - AVG(b.year)) AS trend_forecast
+           FROM y a JOIN y b ON b.company = a.company AND b.year < a.year
+           GROUP BY a.company, a.year, a.revenue HAVING COUNT(*) >= 2)
+SELECT *, CASE WHEN revenue <> 0 THEN (trend_forecast - revenue) / revenue END AS relative_error FROM f
+"""

@@ -7,8 +7,8 @@ import os
 import pytest
 
 from lapis import jobs
-from lapis.operators import pricing, revenue, sales
-from lapis.sources import catalog_text
+from lapis.operators import competition, offers, pricing, revenue, sales, specifications
+from lapis.sources import catalog_text, resent
 
 from helpers import assert_matches_sql, duckdb_views
 
@@ -48,6 +48,11 @@ CASES = {
     "estimate_config_prices_by_brand": (jobs.estimate_config_prices_by_brand, pricing.ESTIMATE_CONFIG_PRICES_BY_BRAND_SQL, 1e-12, False),
     "estimator_error_by_company": (jobs.estimator_error_by_company, pricing.ESTIMATOR_ERROR_BY_COMPANY_SQL, 1e-9, False),
     "brand_price_premium": (jobs.brand_price_premium, pricing.BRAND_PRICE_PREMIUM_SQL, 1e-9, False),
+    "revenue_forecast_backtest": (jobs.revenue_forecast_backtest, revenue.REVENUE_FORECAST_BACKTEST_SQL, 1e-6, False),
+    "brand_configuration_overlap": (jobs.brand_configuration_overlap, competition.BRAND_CONFIGURATION_OVERLAP_SQL, 0, False),
+    "closest_catalog_offers": (jobs.closest_catalog_offers, offers.CLOSEST_CATALOG_OFFERS_SQL, 0, False),
+    "listing_specifications": (jobs.listing_specifications, specifications.LISTING_SPECIFICATIONS_SQL, 1e-12, False),
+    "resent_catalog_files": (jobs.resent_catalog_files, resent.RESENT_CATALOG_FILES_SQL, 0, False),
     "drop_header_lines": (jobs.drop_header_lines, catalog_text.DROP_HEADER_LINES_SQL, 0, False),
 }
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapis import jobs
+from lapis.functions.labels import fold_label
 from lapis.functions.schema import LABEL_COLUMNS, listings_schema
 from lapis.operators import current, distribution, quality
 
@@ -37,7 +38,7 @@ def test_matches_sql(job, sql, spark, sf001, con):
 
 
 def _fold(text: str) -> str:
-    return re.sub(r"\s+", " ", text).strip().upper().lower()
+    return re.sub(r"\s+", " ", text).strip().casefold()
 
 
 def test_label_variants_brute_force(spark, sf001):
@@ -69,6 +70,15 @@ def test_label_folding_rules(spark):
                    ("ΣΑΣ", "σασ"), ("σας", "σασ")}
 
 
+def test_every_character_folds_as_unicode_says(spark, tmp_path):
+    # Read from a stored table, so that the optimizer cannot fold the labels beforehand.
+    changed = [chr(i) for i in range(0x20, 0x110000) if not 0xD800 <= i < 0xE000 and (chr(i).casefold() != chr(i) or chr(i).lower() != chr(i))]
+    path = str(tmp_path / "characters")
+    spark.createDataFrame([(f"a{c}b",) for c in [*changed, "ß straße", "x"]], "label string").write.parquet(path)
+    found = spark.read.parquet(path).select("label", fold_label(F.col("label")).alias("folded")).collect()
+    assert len(found) > 1400 and all(r.folded == r.label.casefold() for r in found)
+
+
 # Made-up deliveries of three listings, for the merge tests.
 def _listing(lid, company, price, when, source):
     return (lid, company, "Notebook", "15.6", "1920x1080", "i5", "8GB", "256GB SSD", "G", "OS", "2kg",
