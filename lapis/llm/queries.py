@@ -70,9 +70,7 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sampled segmentations of each document, and the text they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    drawn = subword_sampling.sampled_segmentations(documents(spark, tables_dir), model, SEGMENTATIONS)
-    return subword_sampling.decoded(drawn, model)
+    return subword_sampling.sampled_segmentations(documents(spark, tables_dir), tokenizer_file(PIECE_MODEL), SEGMENTATIONS, with_text=True)
 
 
 def held_out() -> Column:

@@ -8,14 +8,17 @@ the set's total probability alone, so a best-first (A-star) search keeps sets in
 of that value, takes the best, draws its winner and splits the rest into new sets: those
 that agree with the winner up to some word and differ there.
 
-Pieces never span words, so the lattice of a text is a chain of word lattices.  Their
-forward sums are computed once per distinct word, and whole batches of words are drawn
-backwards through them at once.
+Pieces never span words, so the lattice of a text is a chain of word lattices.  Texts are
+taken in groups of bounded size.  The lattices of a group's distinct words are built
+together, character by character over all words at once, and words are drawn backwards
+through them in the same way.  Nothing is kept from one group to the next, so memory is
+bounded by the group, or by its longest text.
 
 The probability that a segmentation is among the ``k`` drawn follows from the next
 perturbed value that was not taken; it is given as a logarithm, since it underflows for
-long texts.  All draws depend on the seed and the row's key only.  Null and empty texts
-have one segmentation, without pieces; texts with fewer than ``k`` give all they have.
+long texts.  All draws depend on the seed and the row's key only, so rows that repeat a key
+and a text get the same segmentations.  Null and empty texts have one segmentation, without
+pieces; texts with fewer than ``k`` give all they have, however unlikely.
 """
 
 from __future__ import annotations
@@ -28,19 +31,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words whose lattices a worker keeps before it starts afresh.
-CACHED_WORDS = 150_000
 # Texts are taken in groups of about so many characters.
-GROUP_CHARS = 1 << 19
+GROUP_CHARS = 1 << 18
 
 SPACE = chr(0x2581)
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _STEP, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
-_lattices: dict[str, Lattice] = {}
+_vocabularies: dict[str, Vocabulary] = {}
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -55,29 +56,15 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((_mix(keys) >> np.uint64(12)).astype(float) + 0.5) * 2.0**-52
 
 
-class _Column:
-    """An array that grows at its end."""
-
-    def __init__(self, kind):
-        self.data, self.size = np.empty(1 << 16, kind), 0
-
-    def extend(self, values) -> None:
-        end = self.size + len(values)
-        if end > len(self.data):
-            self.data = np.concatenate([self.data, np.empty(max(end - len(self.data), len(self.data) // 2), self.data.dtype)])
-        self.data[self.size : end] = values
-        self.size = end
-
-    def get(self) -> np.ndarray:
-        return self.data[: self.size]
-
-
-class Lattice:
-    """Word lattices of a SentencePiece vocabulary.
+class Vocabulary:
+    """A SentencePiece vocabulary as a trie of its pieces.
 
     A unigram vocabulary has log-probabilities.  One made by merging has ranks in their
     place, which are taken as the ranks of Zipf's law.  Characters without a piece are
     written as their bytes.
+
+    An edge of the trie leads from the piece beginnings that one edge spells to those one
+    character longer, so it is found by that edge's number and the character.
     """
 
     def __init__(self, path: str):
@@ -88,159 +75,188 @@ class Lattice:
         if (scores == np.round(scores)).all():
             scores = -np.log(2.7 - scores)
             scores -= np.log(np.exp(scores).sum())
-        pieces = [model.id_to_piece(i) for i in usable]
-        # A constant factor per character cancels out and keeps the sums near one.
-        self.chance = {p: (math.exp(s + 4 * len(p)), i) for p, s, i in zip(pieces, scores.tolist(), usable)}
+        pieces = {model.id_to_piece(i): (i, s) for i, s in zip(usable, scores.tolist())}
         self.longest = max(map(len, pieces), default=1)
-        self.spelled = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
+        self.characters = np.unique(np.array([ord(c) for p in pieces for c in p], np.int64))
         self.rare = math.exp(float(scores.min(initial=0.0)) + 4)
-        self.characters: list[list[int]] = []
-        self.written = [SPACE.encode() if model.is_control(i) else b"" for i in ids]
-        for i in ids:
-            if model.is_byte(i):
-                self.written[i] = bytes([int(model.id_to_piece(i)[1:-1], 16)])
-            else:
-                self.written[i] = b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
-        self.clear()
-
-    def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.end = _Column(np.int64)
-        self.share, self.piece, self.back, self.weight = (_Column(k) for k in (np.float64, np.int32, np.int32, np.float32))
-        self.nodes = 0
-
-    def _spell(self, character: str) -> tuple[float, int]:
-        """A stand-in number for a character's bytes, after those of the pieces."""
-        spelled = [self.spelled.get(b, self.model.unk_id()) for b in character.encode("utf-8", "replace")]
-        self.characters.append(spelled if self.spelled else [self.model.unk_id()])
-        self.chance[character] = found = (self.rare, len(self.written) + len(self.characters) - 1)
-        return found
-
-    def learn(self, words: set[str]) -> None:
-        """Add the forward sums of new words."""
-        if len(self.number) > CACHED_WORDS:
-            self.clear()
-        find, longest, node = self.chance.get, self.longest, self.nodes
-        ends, share, piece, back, weight = [], [], [], [], []
-        for word in words.difference(self.number):
-            self.number[word] = len(self.number)
-            sums = [1.0]
-            for j in range(1, len(word) + 1):
-                node += 1
-                if word[j - 1] not in self.chance:
-                    self._spell(word[j - 1])
-                total, first = 0.0, len(share)
-                for i in range(j - 1 if j <= longest else longest - 1, -1, -1):
-                    found = find(word[j - 1 - i : j])
-                    if found:
-                        total += sums[-1 - i] * found[0]
-                        share.append(total)
-                        piece.append(found[1])
-                        back.append(i + 1)
-                for k in range(first, len(share)):
-                    share[k] = node + share[k] / total
-                share[-1] = node + 1.0
-                if not 1e-100 < total < 1e100:
-                    sums = [s / total for s in sums[-longest:]]
-                    total = 1.0
-                sums.append(total)
-            ends.append(node)
-            node += 1
-        self.nodes = node
-        self.end.extend(ends)
-        share = np.array(share)
-        floor = np.floor(np.nextafter(share, 0))
-        before = np.r_[0.0, share[:-1]]
-        self.weight.extend(np.log(np.maximum(share - np.maximum(before, floor), 1e-12)))
-        for column, values in ((self.share, share), (self.piece, piece), (self.back, back)):
-            column.extend(values)
-
-    def draw(self, words: np.ndarray, sizes: np.ndarray, keys: np.ndarray):
+        beginnings = [""] + sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        number = {p: i for i, p in enumerate(beginnings)}
+        code = {chr(c): i for i, c in enumerate(self.characters.tolist())}
+        edges = np.array([number[p[:-1]] * len(code) + code[p[-1]] for p in beginnings[1:]], np.int64)
+        order = np.argsort(edges)
+        self.edges, self.leads_to = edges[order], order + 1
+        # A constant factor per character cancels out and keeps the sums near one.
+        found = [pieces.get(p) for p in beginnings]
+        self.chance = np.array([math.exp(f[1] + 4 * len(p)) if f else 0.0 for p, f in zip(beginnings, found)])
+        self.piece = np.array([f[0] if f else -1 for f in found], np.int32)
+        self.spelled = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
+        self.written = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        for byte, i in self.spelled.items():
+            self.written[i] = bytes([byte])
+
+    @staticmethod
+    def of(path: str) -> Vocabulary:
+        """The vocabulary of a file, loaded once per process."""
+        return _vocabularies.get(path) or _vocabularies.setdefault(path, Vocabulary(path))
+
+    def spell_out(self, found: np.ndarray) -> np.ndarray:
+        """Piece ids of trie nodes; negative numbers stand for characters and become their bytes."""
+        odd = np.flatnonzero(found < 0)
+        if not len(odd):
+            return self.piece[found]
+        characters, own = np.unique(-1 - found[odd], return_inverse=True)
+        unknown = self.model.unk_id()
+        spelled = [[self.spelled.get(b, unknown) for b in chr(c).encode("utf-8", "replace")] if self.spelled else [unknown] for c in characters.tolist()]
+        sizes = np.array([len(x) for x in spelled])
+        lengths = np.ones(len(found), np.int64)
+        lengths[odd] = sizes[own]
+        pieces = np.repeat(self.piece[np.maximum(found, 0)], lengths)
+        first = (np.cumsum(lengths) - lengths)[odd]
+        for byte in range(sizes.max()):
+            some = sizes[own] > byte
+            pieces[first[some] + byte] = np.array([x[byte] if len(x) > byte else 0 for x in spelled], np.int32)[own[some]]
+        return pieces
+
+    def decode(self, pieces: list[int]) -> str:
+        """The text that pieces stand for, without the space put before it."""
+        text = b"".join(map(self.written.__getitem__, pieces)).decode("utf-8", "replace")
+        return text[1:] if text.startswith(" ") else text
+
+
+class Lattices:
+    """The lattices of a set of words.
+
+    Words are numbered from the longest on, and the characters of all words are stored by
+    their place in the word, so those of one place stand together.  ``parts`` holds, for
+    each character and piece length, how likely the last piece up to there has that length;
+    ``nodes`` tells which piece it is.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: set[str]):
+        ordered = sorted(words, key=len, reverse=True)
+        self.number = {w: i for i, w in enumerate(ordered)}
+        self.lengths = np.fromiter(map(len, ordered), np.int64, len(ordered))
+        longest = int(self.lengths[0]) if len(ordered) else 0
+        reach = len(ordered) - np.searchsorted(self.lengths[::-1], np.arange(1, longest + 2))
+        self.start = np.r_[0, np.cumsum(reach[:-1])]
+        text = np.frombuffer("".join(ordered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        owner = np.repeat(np.arange(len(ordered)), self.lengths)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        characters = np.empty(len(text), np.int64)
+        characters[self.start[place] + owner] = text
+        self.parts = np.zeros((len(text), vocabulary.longest))
+        self.nodes = np.zeros((len(text), vocabulary.longest), np.int32)
+        self._match(vocabulary, characters, np.repeat(np.arange(longest), reach[:-1]), reach)
+        single = self.parts[:, 0] == 0
+        self.parts[single, 0], self.nodes[single, 0] = vocabulary.rare, -1 - characters[single]
+        before = np.zeros((len(ordered), vocabulary.longest))
+        before[:, 0] = 1
+        for i in range(longest):
+            some = reach[i]
+            own = self.parts[self.start[i] : self.start[i] + some]
+            own *= before[:some]
+            total = own.sum(axis=1, keepdims=True)
+            own /= total
+            before[:some, 1:] = before[:some, :-1] / total
+
+    def _match(self, vocabulary: Vocabulary, characters: np.ndarray, place: np.ndarray, reach: np.ndarray) -> None:
+        """Find all pieces in all words by walking the trie from every character at once."""
+        code = np.minimum(np.searchsorted(vocabulary.characters, characters), len(vocabulary.characters) - 1)
+        known = vocabulary.characters[code] == characters
+        at, node = np.arange(len(characters)), np.zeros(len(characters), np.int64)
+        for size in range(vocabulary.longest):
+            keep = known[at]
+            at, node = at[keep], node[keep]
+            wanted = node * len(vocabulary.characters) + code[at]
+            edge = np.minimum(np.searchsorted(vocabulary.edges, wanted), len(vocabulary.edges) - 1)
+            keep = vocabulary.edges[edge] == wanted
+            at, node = at[keep], vocabulary.leads_to[edge[keep]]
+            self.parts[at, size], self.nodes[at, size] = vocabulary.chance[node], node
+            here = place[at]
+            keep = at - self.start[here] < reach[here + 1]
+            at, node = (at + reach[here])[keep], node[keep]
+
+    def draw(self, words: np.ndarray, keys: np.ndarray):
         """Draw a segmentation of every word.
 
-        Returns all pieces in order, the number per word and log-probabilities.
+        Returns all trie nodes in order, the number per word and log-probabilities.
         """
-        node, left = self.end.get()[words], sizes.copy()
-        active = np.arange(len(words))
-        share, piece, back, weight = (c.get() for c in (self.share, self.piece, self.back, self.weight))
+        left, active = self.lengths[words], np.arange(len(words))
         count, chance = np.zeros(len(words), np.int64), np.zeros(len(words))
         steps = []
         while len(active):
-            at = node[active]
             keys = keys + _STEP
-            arc = np.searchsorted(share, at + _uniform(keys), "right")
-            steps.append((active, count[active], piece[arc]))
+            at = self.start[left[active] - 1] + words[active]
+            parts = self.parts[at]
+            sums = np.cumsum(parts, axis=1)
+            size = (sums < (_uniform(keys) * sums[:, -1])[:, None]).sum(axis=1)
+            steps.append((active, count[active], self.nodes[at, size]))
             count[active] += 1
-            chance[active] += weight[arc]
-            left[active] -= back[arc]
-            node[active] = at - back[arc]
+            chance[active] += _log_part(parts, size)
+            left[active] -= size + 1
             more = left[active] > 0
             active, keys = active[more], keys[more]
         ends = np.cumsum(count)
-        pieces = np.empty(ends[-1] if len(ends) else 0, np.int32)
-        for active, place, found in steps:
-            pieces[ends[active] - 1 - place] = found
-        return pieces, count, np.minimum(chance, 0.0)
-
-    def _arcs(self, node: int) -> list[int]:
-        """The pieces that can end at a node; the last is a single character."""
-        arc = int(np.searchsorted(self.share.get(), node, "right"))
-        found = [arc]
-        while self.back.data[arc] != 1:
-            arc += 1
-            found.append(arc)
-        return found
-
-    def others(self, word: int, size: int, excluded: list[tuple[int, ...]]):
+        found = np.empty(ends[-1] if len(ends) else 0, np.int32)
+        for active, place, nodes in steps:
+            found[ends[active] - 1 - place] = nodes
+        return found, count, chance
+
+    def others(self, word: int, excluded: list[tuple[int, ...]]):
         """The chance of a word's segmentations that are not excluded, and how to draw one.
 
         Follows the excluded ones from the end of the word.  Where a path leaves them, all
         that lies before it is free, so the chances only add up and none is lost to rounding.
         """
-        end = int(self.end.data[word])
-        states, choices = [(end, 0, excluded)], []
-        for node, done, along in states:
-            arcs = []
-            for arc in self._arcs(node):
-                before = node - int(self.back.data[arc])
-                same = [e for e in along if e[-1 - done] == self.piece.data[arc]]
-                if same and before == end - size:
+        states, choices = [(int(self.lengths[word]), 0, excluded)], []
+        for left, done, along in states:
+            own = []
+            for node, size, _ in self._last(word, left):
+                same = [e for e in along if e[-1 - done] == node]
+                if same and size == left:
                     continue
-                arcs.append((arc, len(states) if same else None))
+                own.append((size, len(states) if same else None))
                 if same:
-                    states.append((before, done + 1, same))
-            choices.append(arcs)
+                    states.append((left - size, done + 1, same))
+            choices.append(own)
         total = [0.0] * len(states)
-        chance = lambda arc, state: math.exp(self.weight.data[arc]) * (1.0 if state is None else total[state])
-        for state in range(len(states) - 1, -1, -1):
-            total[state] = sum(chance(*c) for c in choices[state])
+        part = lambda left, size: float(self.parts[self.start[left - 1] + word, size - 1])
+        chance = lambda left, size, state: part(left, size) * (1.0 if state is None else total[state])
+        for i in range(len(states) - 1, -1, -1):
+            total[i] = sum(chance(states[i][0], *c) for c in choices[i])
 
         def draw(key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            node, state, pieces, log_chance = end, 0, [], 0.0
+            left, state, found, log_chance = states[0][0], 0, [], 0.0
             keys = np.array([key], np.uint64)
-            while node > end - size:
-                options = [(arc, None) for arc in self._arcs(node)] if state is None else choices[state]
+            while left:
+                options = [(size, None) for _, size, _ in self._last(word, left)] if state is None else choices[state]
                 keys = keys + _STEP
-                sums = np.cumsum([chance(*o) for o in options])
-                arc, state = options[int(np.searchsorted(sums[:-1], float(_uniform(keys)[0]) * sums[-1], "right"))]
-                pieces.append(self.piece.data[arc])
-                log_chance += float(self.weight.data[arc])
-                node -= int(self.back.data[arc])
-            return np.array(pieces[::-1], np.int32), np.array([len(pieces)]), np.array([min(log_chance, 0.0)])
+                sums = np.cumsum([chance(left, *o) for o in options])
+                size, state = options[int(np.searchsorted(sums[:-1], float(_uniform(keys)[0]) * sums[-1], "right"))]
+                at = self.start[left - 1] + word
+                found.append(self.nodes[at, size - 1])
+                log_chance += float(_log_part(self.parts[[at]], np.array([size - 1]))[0])
+                left -= size
+            return np.array(found[::-1], np.int32), np.array([len(found)]), np.array([log_chance])
 
         return total[0], draw
 
-    def spell_out(self, pieces: np.ndarray) -> np.ndarray:
-        """Replace stand-ins for characters by their bytes' pieces."""
-        own = len(self.written)
-        if not (pieces >= own).any():
-            return pieces
-        return np.array(list(chain.from_iterable([p] if p < own else self.characters[p - own] for p in pieces.tolist())), np.int32)
+    def _last(self, word: int, left: int) -> list[tuple[int, int, float]]:
+        """The pieces that can end a word's first ``left`` characters: node, length and chance."""
+        at = self.start[left - 1] + word
+        return [(int(self.nodes[at, i]), int(i) + 1, float(self.parts[at, i])) for i in np.flatnonzero(self.parts[at])]
 
-    def decode(self, pieces: list[int]) -> str:
-        """The text that pieces stand for, without the space put before it."""
-        text = b"".join(map(self.written.__getitem__, pieces)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+
+def _log_part(parts: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Logarithm of one of each row's parts, which add up to 1; the rows are used up.
+
+    Exact near 1 as well, where it is the sum of the other parts that counts.
+    """
+    each = np.arange(len(parts))
+    own = parts[each, place]
+    parts[each, place] = 0
+    rest = parts.sum(axis=1)
+    return np.where(rest < 0.5, np.log1p(-np.minimum(rest, 0.5)), np.log(own))
 
 
 class _Search:
@@ -257,14 +273,11 @@ class _Search:
         pieces, counts, chances = self.samples[sample]
         if start >= len(chances):
             return
-        before = np.r_[0.0, np.cumsum(chances)[:-1]]
-        # Beyond this, sets have no chance that a double can hold.
-        end = max(start + 1, int(np.searchsorted(-before, 700)))
-        before = before[start:end]
-        rest = -np.expm1(chances[start:end])
+        before = np.r_[0.0, np.cumsum(chances)[:-1]][start:]
+        rest = -np.expm1(chances[start:])
         if others is not None:
             rest[0] = others
-        some = np.flatnonzero(rest > 1e-9)
+        some = np.flatnonzero(rest > 0)
         if not len(some):
             return
         draws = _uniform(np.uint64(self.key) + _STEP * (np.uint64((sample + 1) << 40) + (some + start).astype(np.uint64)))
@@ -279,53 +292,52 @@ class _Search:
         del self.open[keep:]
 
 
-def sample(lattice: Lattice, texts: list[str], seeds: list[int], k: int) -> list[list[tuple[np.ndarray, float, float]]]:
-    """For each text, its distinct segmentations: pieces, log-probability, log of the inclusion probability."""
-    words = [_WORDS.findall(t) for t in lattice.model.normalize(texts)] if texts else []
-    lattice.learn(set(chain.from_iterable(words)))
-    numbers = [np.fromiter(map(lattice.number.__getitem__, w), np.int64, len(w)) for w in words]
-    sizes = [np.fromiter(map(len, w), np.int64, len(w)) for w in words]
+def sample(vocabulary: Vocabulary, texts: list[str], seeds: list[int], counts: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text, ``counts`` distinct segmentations: pieces, log-probability, log of the inclusion probability."""
+    words = [_WORDS.findall(t) for t in vocabulary.model.normalize(texts)] if texts else []
+    lattices = Lattices(vocabulary, set(chain.from_iterable(words)))
+    numbers = [np.fromiter(map(lattices.number.__getitem__, w), np.int64, len(w)) for w in words]
     searches = [_Search(s & (1 << 64) - 1) for s in seeds]
     # The first sample has nothing to agree with; every later one starts at the best open set.
     chosen = [(i, (0.0, -1, 0, [])) for i in range(len(texts))]
-    for turn in range(k):
-        if not chosen:
-            break
-        parts = [(numbers[i][o[2] :], sizes[i][o[2] :], searches[i].key, o[2]) for i, o in chosen]
+    turn = 0
+    while chosen:
+        parts = [(numbers[i][o[2] :], searches[i].key, o[2]) for i, o in chosen]
         lengths = np.array([len(p[0]) for p in parts])
-        number, size = (np.concatenate([p[j] for p in parts]) for j in (0, 1))
-        place = np.concatenate([np.arange(p[3], p[3] + n, dtype=np.uint64) for p, n in zip(parts, lengths.tolist())])
-        owner = _mix(np.array([p[2] for p in parts], np.uint64) + _STEP * np.array([turn + 1], np.uint64))
+        number = np.concatenate([p[0] for p in parts])
+        place = np.concatenate([np.arange(p[2], p[2] + n, dtype=np.uint64) for p, n in zip(parts, lengths.tolist())])
+        owner = _mix(np.array([p[1] for p in parts], np.uint64) + _STEP * np.array([turn + 1], np.uint64))
         keys = _mix(np.repeat(owner, lengths) + place * _STEP)
-        pieces, counts, chances = lattice.draw(number, size, keys)
-        words_to, pieces_to = np.cumsum(lengths).tolist(), np.r_[0, np.cumsum(counts)].tolist()
+        pieces, sizes, chances = lattices.draw(number, keys)
+        words_to, pieces_to = np.cumsum(lengths).tolist(), np.r_[0, np.cumsum(sizes)]
         next_chosen = []
         for (i, (value, base, word, excluded)), end, n in zip(chosen, words_to, lengths.tolist()):
             a, search = end - n, searches[i]
-            new = (pieces[pieces_to[a] : pieces_to[end]], counts[a:end], chances[a:end])
+            new = (pieces[pieces_to[a] : pieces_to[end]], sizes[a:end], chances[a:end])
             if turn:
                 if tuple(new[0][: new[1][0]].tolist()) in excluded:
-                    first = lattice.others(int(number[a]), int(size[a]), excluded)[1](int(keys[a]))
+                    first = lattices.others(int(number[a]), excluded)[1](int(keys[a]))
                     new = (np.r_[first[0], new[0][new[1][0] :]], *(np.r_[f, x[1:]] for f, x in zip(first[1:], new[1:])))
                 own = tuple(new[0][: new[1][0]].tolist())
-                others = lattice.others(int(number[a]), int(size[a]), [*excluded, own])[0]
+                others = lattices.others(int(number[a]), [*excluded, own])[0]
                 old = search.samples[base]
                 new = (np.r_[old[0][: old[1][:word].sum()], new[0]], *(np.r_[o[:word], x] for o, x in zip(old[1:], new[1:])))
             else:
                 others = None
                 value = -math.log(-math.log(float(_uniform(np.array([search.key], np.uint64))[0])))
             search.samples.append(new)
-            search.split(len(search.samples) - 1, word, excluded, others, value, k - turn)
-            if search.open and turn + 1 < k:
+            search.split(len(search.samples) - 1, word, excluded, others, value, counts[i] - turn)
+            if search.open and turn + 1 < counts[i]:
                 next_chosen.append((i, search.open.pop(0)))
         chosen = next_chosen
+        turn += 1
     found = []
     for search in searches:
         bar = search.open[0][0] if search.open else -math.inf
         own = []
         for pieces, _, chances in search.samples:
             total = float(chances.sum())
-            own.append((lattice.spell_out(pieces), total, log_inclusion(total - bar)))
+            own.append((vocabulary.spell_out(pieces), total, log_inclusion(total - bar)))
         found.append(own)
     return found
 
@@ -337,36 +349,42 @@ def log_inclusion(x: float) -> float:
     return math.log(-math.expm1(-math.exp(min(x, 700.0))))
 
 
-def sampled_segmentations(documents: DataFrame, model: str, k: int, key: str = "doc_id", seed: int = 23) -> DataFrame:
+def sampled_segmentations(
+    documents: DataFrame, model: str, k: int | Column, key: str = "doc_id", seed: int = 23, with_text: bool = False
+) -> DataFrame:
     """Rows (key, sample, pieces, log_prob, log_inclusion): ``k`` segmentations of every text.
 
-    ``model`` is a SentencePiece file that every executor has.
+    ``model`` is a SentencePiece file that every executor has.  ``k`` may be a column, one or
+    more for each text.  ``with_text`` adds ``text``, decoded from the pieces.
     """
+    kind = dict(documents.dtypes)[key]
+    schema = f"`{key}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double" + ", text string" * with_text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattices.get(model) or _lattices.setdefault(model, Lattice(model))
+        vocabulary = Vocabulary.of(model)
         for batch in batches:
-            texts = [x or "" for x in batch.column(2).to_pylist()]
+            texts = [x or "" for x in batch.column(3).to_pylist()]
             start = size = 0
             for end, text in enumerate(texts, 1):
                 size += len(text)
                 if size >= GROUP_CHARS or end == len(texts):
-                    yield rows(lattice, batch.slice(start, end - start), texts[start:end])
+                    yield rows(vocabulary, batch.slice(start, end - start), texts[start:end])
                     start, size = end, 0
 
-    def rows(lattice: Lattice, batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-        found = sample(lattice, texts, batch.column(1).to_pylist(), k)
+    def rows(vocabulary: Vocabulary, batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        found = sample(vocabulary, texts, batch.column(1).to_pylist(), batch.column(2).to_pylist())
         owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
         flat = list(chain.from_iterable(found))
         offsets = np.cumsum([0, *(len(f[0]) for f in flat)]).astype(np.int32)
         pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([f[0] for f in flat])))
         number = pa.array([i for f in found for i in range(len(f))], pa.int32())
-        scores = [pa.array([f[i] for f in flat], pa.float64()) for i in (1, 2)]
-        names = [key, "sample", "pieces", "log_prob", "log_inclusion"]
-        return pa.RecordBatch.from_arrays([batch.column(0).take(owner), number, pieces, *scores], names=names)
+        columns = [batch.column(0).take(owner), number, pieces, *(pa.array([f[i] for f in flat], pa.float64()) for i in (1, 2))]
+        if with_text:
+            columns.append(pa.array([vocabulary.decode(f[0].tolist()) for f in flat], pa.string()))
+        return pa.RecordBatch.from_arrays(columns, names=[key, "sample", "pieces", "log_prob", "log_inclusion", "text"][: len(columns)])
 
-    keyed = documents.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("seed"), "text")
-    schema = f"`{key}` {dict(documents.dtypes)[key]}, sample int, pieces array<int>, log_prob double, log_inclusion double"
+    count = F.lit(k) if isinstance(k, int) else k
+    keyed = documents.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("seed"), count.cast("int").alias("k"), "text")
     return keyed.mapInArrow(run, schema)
 
 
@@ -374,9 +392,9 @@ def decoded(segmentations: DataFrame, model: str) -> DataFrame:
     """The same rows with ``text``, decoded from ``pieces``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattices.get(model) or _lattices.setdefault(model, Lattice(model))
+        vocabulary = Vocabulary.of(model)
         for batch in batches:
-            texts = pa.array([lattice.decode(x.as_py() or []) for x in batch.column("pieces")], pa.string())
+            texts = pa.array([vocabulary.decode(x.as_py() or []) for x in batch.column("pieces")], pa.string())
             yield batch.append_column("text", texts)
 
     schema = ", ".join([f"`{c}` {kind}" for c, kind in segmentations.dtypes] + ["text string"])

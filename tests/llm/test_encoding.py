@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from corpus_rows import ODD, documents, prose
@@ -32,31 +33,67 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
 
 def test_segmentations_are_distinct_and_decode_to_the_text(spark):
     model = vocabulary("piece_bpe_32k.model")
-    rows = [r for r in ODD if r[0] not in (905, 906)] + [(i, prose(i, 20), "en", "a") for i in range(20)]
-    texts = {i: t or "" for i, t, _, _ in rows}
-    drawn = subword_sampling.sampled_segmentations(documents(spark, rows), model, 4)
-    found = subword_sampling.decoded(drawn, model).collect()
+    rows = ODD + [(i, prose(i, 20), "en", "a") for i in range(20)]
+    texts = {(i, t or "") for i, t, _, _ in rows}
+    drawn = subword_sampling.sampled_segmentations(documents(spark, rows), model, 4, with_text=True)
+    found = subword_sampling.decoded(drawn.withColumnRenamed("text", "same"), model).collect()
     again = subword_sampling.sampled_segmentations(documents(spark, rows[::-1]).repartition(3), model, 4).collect()
     plain = lambda rows: sorted((r.doc_id, r.sample, tuple(r.pieces)) for r in rows)
     assert plain(found) == plain(again)
-    by_key = {}
+    by_text = {}
     for r in found:
-        assert r.text == texts[r.doc_id]
-        assert r.log_prob <= 0 and r.log_inclusion <= 0
-        by_key.setdefault(r.doc_id, []).append(tuple(r.pieces))
-    assert set(by_key) == set(texts)
-    assert by_key[900] == by_key[901] == [()]
-    assert all(len(set(v)) == len(v) for v in by_key.values())
-    assert all(len(by_key[i]) == 4 for i in range(20))
+        assert r.text == r.same and r.log_prob <= 0 and r.log_inclusion <= 0
+        by_text.setdefault((r.doc_id, r.text), []).append(tuple(r.pieces))
+    assert set(by_text) == texts
+    assert by_text[900, ""] == by_text[901, ""] == [()]
+    # The repeated row gets the same segmentations twice.
+    repeated = by_text.pop((906, prose(6, 80)))
+    assert sorted(repeated[:4]) == sorted(repeated[4:]) or len(set(repeated)) == 4
+    assert all(len(set(v)) == len(v) for v in by_text.values())
+    assert all(len(by_text[i, prose(i, 20)]) == 4 for i in range(20))
+
+
+def every_segmentation(words: subword_sampling.Vocabulary, text: str) -> dict[tuple, float]:
+    """All ways to write a short text in pieces, with their chances."""
+    model = words.model
+    chance = {model.id_to_piece(int(i)): c * math.exp(-4 * len(model.id_to_piece(int(i)))) for i, c in zip(words.piece, words.chance) if i >= 0}
+    id_of = {p: model.piece_to_id(p) for p in chance}
+
+    def ways(rest: str):
+        if not rest:
+            yield (), 1.0
+        for n in range(1, len(rest) + 1):
+            if rest[:n] in chance:
+                yield from (((id_of[rest[:n]], *more), chance[rest[:n]] * c) for more, c in ways(rest[n:]))
+
+    found = dict(ways(model.normalize(text)))
+    total = sum(found.values())
+    return {k: v / total for k, v in found.items()}
 
 
 def test_short_texts_give_every_segmentation_once():
-    lattice = subword_sampling.Lattice(vocabulary("piece_bpe_32k.model"))
-    for text in ("a", "on", "the", "of a"):
-        [found] = subword_sampling.sample(lattice, [text], [9], 200)
-        chances = [math.exp(log_prob) for _, log_prob, _ in found]
-        assert len({tuple(pieces.tolist()) for pieces, _, _ in found}) == len(found) < 200
-        assert math.isclose(sum(chances), 1.0, abs_tol=1e-4)
+    words = subword_sampling.Vocabulary(vocabulary("piece_bpe_32k.model"))
+    for text in ("a", "on", "the", "ingots"):
+        expected = every_segmentation(words, text)
+        [found] = subword_sampling.sample(words, [text], [9], [200])
+        assert len(found) == len(expected) < 200
+        for pieces, log_prob, log_inclusion in found:
+            assert math.isclose(log_prob, math.log(expected[tuple(pieces.tolist())]), rel_tol=1e-9, abs_tol=1e-12)
+            assert log_inclusion == 0
+
+
+def test_inclusion_chances_make_up_for_what_is_not_drawn():
+    words = subword_sampling.Vocabulary(vocabulary("piece_bpe_32k.model"))
+    chances, draws = every_segmentation(words, "ingots"), 6000
+    seen, weighed = Counter(), Counter()
+    for own in subword_sampling.sample(words, ["ingots"] * draws, list(range(draws)), [3] * draws):
+        for n, (pieces, log_prob, log_inclusion) in enumerate(own):
+            seen[n, tuple(pieces.tolist())] += 1
+            weighed[tuple(pieces.tolist())] += math.exp(log_prob - log_inclusion) / draws
+    assert math.isclose(sum(weighed.values()), 1, abs_tol=0.02)
+    for pieces, chance in chances.items():
+        assert abs(seen[0, pieces] / draws - chance) < 4 * math.sqrt(chance / draws) + 1e-3
+        assert abs(weighed[pieces] - chance) < 0.02
 
 
 def test_empty_tables(spark):
