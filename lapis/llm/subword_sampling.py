@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts are taken in groups of about so many characters.
-GROUP_CHARS = 1 << 18
+GROUP_CHARS = 1 << 19
 
 SPACE = chr(0x2581)
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -77,22 +77,30 @@ class Vocabulary:
             scores -= np.log(np.exp(scores).sum())
         pieces = {model.id_to_piece(i): (i, s) for i, s in zip(usable, scores.tolist())}
         self.longest = max(map(len, pieces), default=1)
-        self.characters = np.unique(np.array([ord(c) for p in pieces for c in p], np.int64))
+        characters = sorted({c for p in pieces for c in p})
+        code = {c: i for i, c in enumerate(characters)}
+        # Code points beyond the last one of a piece share the last place, which is none's.
+        self.code = np.full(max(map(ord, characters), default=0) + 2, -1, np.int32)
+        self.code[[ord(c) for c in characters]] = np.arange(len(characters))
+        self.count = len(characters)
         self.rare = math.exp(float(scores.min(initial=0.0)) + 4)
         beginnings = [""] + sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
         number = {p: i for i, p in enumerate(beginnings)}
-        code = {chr(c): i for i, c in enumerate(self.characters.tolist())}
-        edges = np.array([number[p[:-1]] * len(code) + code[p[-1]] for p in beginnings[1:]], np.int64)
+        edges = np.array([number[p[:-1]] * self.count + code[p[-1]] for p in beginnings[1:]], np.int64)
         order = np.argsort(edges)
         self.edges, self.leads_to = edges[order], order + 1
+        self.first = np.array([number[c] for c in characters], np.int64)
         # A constant factor per character cancels out and keeps the sums near one.
         found = [pieces.get(p) for p in beginnings]
         self.chance = np.array([math.exp(f[1] + 4 * len(p)) if f else 0.0 for p, f in zip(beginnings, found)])
         self.piece = np.array([f[0] if f else -1 for f in found], np.int32)
         self.spelled = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.written = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        written = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.spelled.items():
-            self.written[i] = bytes([byte])
+            written[i] = bytes([byte])
+        self.letters = np.frombuffer(b"".join(written) or b" ", np.uint8)
+        self.sizes = np.fromiter(map(len, written), np.int64, len(written))
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     @staticmethod
     def of(path: str) -> Vocabulary:
@@ -117,10 +125,20 @@ class Vocabulary:
             pieces[first[some] + byte] = np.array([x[byte] if len(x) > byte else 0 for x in spelled], np.int32)[own[some]]
         return pieces
 
-    def decode(self, pieces: list[int]) -> str:
-        """The text that pieces stand for, without the space put before it."""
-        text = b"".join(map(self.written.__getitem__, pieces)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, pieces: np.ndarray, edges: np.ndarray) -> pa.Array:
+        """The texts that pieces stand for, without the space put before each; ``edges`` part the pieces by text."""
+        sizes = self.sizes[pieces]
+        ends = np.cumsum(sizes)
+        text = self.letters[np.repeat(self.starts[pieces] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        places = np.r_[0, ends][edges]
+        first = places[:-1][places[:-1] < places[1:]]
+        spaces = first[text[first] == 32]
+        places = places - np.searchsorted(spaces, places)
+        found = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(np.delete(text, spaces))])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # pieces that are not a whole text, such as a lone byte
+            return pa.array([x.decode("utf-8", "replace") for x in found.to_pylist()], pa.string())
 
 
 class Lattices:
@@ -144,37 +162,43 @@ class Lattices:
         place = np.arange(len(text)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         characters = np.empty(len(text), np.int64)
         characters[self.start[place] + owner] = text
-        self.parts = np.zeros((len(text), vocabulary.longest))
-        self.nodes = np.zeros((len(text), vocabulary.longest), np.int32)
-        self._match(vocabulary, characters, np.repeat(np.arange(longest), reach[:-1]), reach)
+        matches = self._match(vocabulary, characters, np.repeat(np.arange(longest), reach[:-1]), reach)
+        width = max((size for size, (at, _) in enumerate(matches, 1) if len(at)), default=1)
+        self.parts, self.nodes = np.zeros((len(text), width)), np.zeros((len(text), width), np.int32)
+        for size, (at, node) in enumerate(matches[:width]):
+            self.parts[at, size], self.nodes[at, size] = vocabulary.chance[node], node
         single = self.parts[:, 0] == 0
         self.parts[single, 0], self.nodes[single, 0] = vocabulary.rare, -1 - characters[single]
-        before = np.zeros((len(ordered), vocabulary.longest))
+        # Sums over short rows are products with these, which is much faster.
+        self.ones, self.up_to = np.ones(width), np.triu(np.ones((width, width)))
+        before = np.zeros((len(ordered), width))
         before[:, 0] = 1
         for i in range(longest):
             some = reach[i]
             own = self.parts[self.start[i] : self.start[i] + some]
             own *= before[:some]
-            total = own.sum(axis=1, keepdims=True)
+            total = (own @ self.ones)[:, None]
             own /= total
             before[:some, 1:] = before[:some, :-1] / total
 
-    def _match(self, vocabulary: Vocabulary, characters: np.ndarray, place: np.ndarray, reach: np.ndarray) -> None:
-        """Find all pieces in all words by walking the trie from every character at once."""
-        code = np.minimum(np.searchsorted(vocabulary.characters, characters), len(vocabulary.characters) - 1)
-        known = vocabulary.characters[code] == characters
-        at, node = np.arange(len(characters)), np.zeros(len(characters), np.int64)
+    def _match(self, vocabulary: Vocabulary, characters: np.ndarray, place: np.ndarray, reach: np.ndarray) -> list[tuple]:
+        """For each length, where pieces end and which: a walk of the trie from every character at once."""
+        found = []
+        code = vocabulary.code[np.minimum(characters, len(vocabulary.code) - 1)].astype(np.int64)
+        at = np.flatnonzero(code >= 0)
+        node = vocabulary.first[code[at]]
         for size in range(vocabulary.longest):
-            keep = known[at]
-            at, node = at[keep], node[keep]
-            wanted = node * len(vocabulary.characters) + code[at]
-            edge = np.minimum(np.searchsorted(vocabulary.edges, wanted), len(vocabulary.edges) - 1)
-            keep = vocabulary.edges[edge] == wanted
-            at, node = at[keep], vocabulary.leads_to[edge[keep]]
-            self.parts[at, size], self.nodes[at, size] = vocabulary.chance[node], node
+            if size:
+                wanted = node * vocabulary.count + code[at]
+                edge = np.minimum(np.searchsorted(vocabulary.edges, wanted), len(vocabulary.edges) - 1)
+                keep = (vocabulary.edges[edge] == wanted) & (code[at] >= 0)
+                at, node = at[keep], vocabulary.leads_to[edge[keep]]
+            whole = vocabulary.piece[node] >= 0
+            found.append((at[whole], node[whole]))
             here = place[at]
             keep = at - self.start[here] < reach[here + 1]
             at, node = (at + reach[here])[keep], node[keep]
+        return found
 
     def draw(self, words: np.ndarray, keys: np.ndarray):
         """Draw a segmentation of every word.
@@ -188,8 +212,8 @@ class Lattices:
             keys = keys + _STEP
             at = self.start[left[active] - 1] + words[active]
             parts = self.parts[at]
-            sums = np.cumsum(parts, axis=1)
-            size = (sums < (_uniform(keys) * sums[:, -1])[:, None]).sum(axis=1)
+            sums = parts @ self.up_to
+            size = np.argmax(sums >= (_uniform(keys) * sums[:, -1])[:, None], axis=1)
             steps.append((active, count[active], self.nodes[at, size]))
             count[active] += 1
             chance[active] += _log_part(parts, size)
@@ -255,7 +279,7 @@ def _log_part(parts: np.ndarray, place: np.ndarray) -> np.ndarray:
     each = np.arange(len(parts))
     own = parts[each, place]
     parts[each, place] = 0
-    rest = parts.sum(axis=1)
+    rest = parts @ np.ones(parts.shape[1])
     return np.where(rest < 0.5, np.log1p(-np.minimum(rest, 0.5)), np.log(own))
 
 
@@ -376,11 +400,11 @@ def sampled_segmentations(
         owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
         flat = list(chain.from_iterable(found))
         offsets = np.cumsum([0, *(len(f[0]) for f in flat)]).astype(np.int32)
-        pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([f[0] for f in flat])))
+        pieces = np.concatenate([f[0] for f in flat])
         number = pa.array([i for f in found for i in range(len(f))], pa.int32())
-        columns = [batch.column(0).take(owner), number, pieces, *(pa.array([f[i] for f in flat], pa.float64()) for i in (1, 2))]
+        columns = [batch.column(0).take(owner), number, pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces)), *(pa.array([f[i] for f in flat], pa.float64()) for i in (1, 2))]
         if with_text:
-            columns.append(pa.array([vocabulary.decode(f[0].tolist()) for f in flat], pa.string()))
+            columns.append(vocabulary.decode(pieces, offsets))
         return pa.RecordBatch.from_arrays(columns, names=[key, "sample", "pieces", "log_prob", "log_inclusion", "text"][: len(columns)])
 
     count = F.lit(k) if isinstance(k, int) else k
@@ -394,8 +418,9 @@ def decoded(segmentations: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary.of(model)
         for batch in batches:
-            texts = pa.array([vocabulary.decode(x.as_py() or []) for x in batch.column("pieces")], pa.string())
-            yield batch.append_column("text", texts)
+            lists = batch.column("pieces")
+            edges = np.cumsum([0, *(len(x) if x.is_valid else 0 for x in lists)])
+            yield batch.append_column("text", vocabulary.decode(lists.flatten().to_numpy(), edges))
 
     schema = ", ".join([f"`{c}` {kind}" for c, kind in segmentations.dtypes] + ["text string"])
     return segmentations.mapInArrow(run, schema)
