@@ -7,7 +7,8 @@ smallest key keeps its copy, so no line disappears from the corpus.
 
 Lines are compared without the white space around them; lines without a word are never
 removed.  A null site counts as the empty one, null texts stay null, and rows that repeat
-a key are treated alike.  Everything runs as built-in functions.
+a key are treated alike.  Rows without a key keep all lines; number the rows to treat every
+one by itself.  Everything runs as built-in functions.
 """
 
 from __future__ import annotations

@@ -374,12 +374,13 @@ def log_inclusion(x: float) -> float:
 
 
 def sampled_segmentations(
-    documents: DataFrame, model: str, k: int | Column, key: str = "doc_id", seed: int = 23, with_text: bool = False
+    documents: DataFrame, model: str, k: int | Column, key: str = "doc_id", seed: int = 23, with_text: bool = False, fill: bool = False
 ) -> DataFrame:
     """Rows (key, sample, pieces, log_prob, log_inclusion): ``k`` segmentations of every text.
 
     ``model`` is a SentencePiece file that every executor has.  ``k`` may be a column, one or
-    more for each text.  ``with_text`` adds ``text``, decoded from the pieces.
+    more for each text.  ``with_text`` adds ``text``, decoded from the pieces.  With ``fill``,
+    texts that have fewer segmentations repeat them until there are ``k``.
     """
     kind = dict(documents.dtypes)[key]
     schema = f"`{key}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double" + ", text string" * with_text
@@ -396,7 +397,10 @@ def sampled_segmentations(
                     start, size = end, 0
 
     def rows(vocabulary: Vocabulary, batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-        found = sample(vocabulary, texts, batch.column(1).to_pylist(), batch.column(2).to_pylist())
+        counts = batch.column(2).to_pylist()
+        found = sample(vocabulary, texts, batch.column(1).to_pylist(), counts)
+        if fill:
+            found = [[own[i % len(own)] for i in range(k)] for own, k in zip(found, counts)]
         owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
         flat = list(chain.from_iterable(found))
         offsets = np.cumsum([0, *(len(f[0]) for f in flat)]).astype(np.int32)

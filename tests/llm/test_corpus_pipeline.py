@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from corpus_rows import ODD, documents, prose
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -50,3 +51,25 @@ def test_near_duplicates_go_by_text_not_by_id(spark):
     kept = corpus_pipeline.keep_one_of_similar(spark, table, "").collect()
     expected = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (7, texts[3]), (7, texts[4])]
     assert Counter((r.doc_id, r.text) for r in kept) == Counter(expected)
+
+
+def test_rows_without_an_id_lose_shared_lines(spark):
+    # Made-up texts without ids, and a column named like one of the stage.
+    table = documents(spark, [(None, f"{prose(i, 20)}\nshared line", "en", f"s{i}") for i in range(30)]).withColumn("number", F.lit("own"))
+    found = corpus_pipeline.drop_shared_lines(spark, table, "").collect()
+    assert sum(r.text.endswith("shared line") for r in found) == 1 and {r.number for r in found} == {"own"}
+
+
+def test_columns_survive_whatever_their_names(spark):
+    table = documents(spark, [(i, prose(i % 3, 60), "en", "a") for i in range(6)]).withColumn("_row", F.col("doc_id") * 10)
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, table, "")
+        assert found.columns == table.columns and all(r._row == 10 * r.doc_id and r.row == 1 for r in found.collect()), name
+
+
+def test_copies_of_a_document_are_segmented_differently(spark):
+    rows = [(1, prose(1, 60), "en", "a")] * 3 + [(2, prose(2, 60), "en", "a")] + [(None, "a", "en", "a")] * 40 + [(3, None, "en", "a")] * 2
+    found = corpus_pipeline.encode(spark, documents(spark, rows), "").collect()
+    assert Counter(r.doc_id for r in found) == Counter(i for i, _, _, _ in rows)
+    assert len({tuple(r.pieces) for r in found if r.doc_id == 1}) == 3
+    assert len({tuple(r.pieces) for r in found if r.doc_id is None}) == 2
