@@ -15,6 +15,9 @@ from lapis.llm import line_dedup, mixing, quality, simhash, subword_sampling
 from lapis.llm.common import documents, stored
 from lapis.llm.queries import PIECE_MODEL, tokenizer_file, weigh_in_turn
 
+# Copies of one document that are segmented together.
+COPIES_AT_ONCE = 16
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -28,9 +31,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return docs.join(rejected, same, "left_anti")
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own that stays fixed, and the name of its column."""
+    name = "number"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "corpus-numbered-rows"), name
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove boilerplate lines from the texts; every document stays."""
-    cleaned = line_dedup.remove_boilerplate(docs)
+    """Remove boilerplate lines from the texts; every document stays, and the first keeps its copy."""
+    cleaned = line_dedup.remove_boilerplate(*numbered(docs))
     changed = F.col("n_removed") > 0
     new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))}
     return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")).cast(kind).alias(c) for c, kind in docs.dtypes])
@@ -38,11 +49,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the row with the smallest id of every group of near duplicates; null ids come last."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-numbered-rows")
-    groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    groups = simhash.near_duplicates(rows, number).join(rows.select(number, "doc_id"), number)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    first = groups.groupBy("component_id").agg(F.min(rank).alias("first")).select(f"first.{number}")
+    return rows.join(first, number, "left_semi").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,8 +62,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One sampled segmentation of every text as vocabulary ids."""
-    return subword_sampling.sampled_segmentations(docs, tokenizer_file(PIECE_MODEL), 1)
+    """One sampled segmentation of every row as vocabulary ids.
+
+    Copies of a document get different segmentations from one draw without replacement, as
+    far as there are any; after ``COPIES_AT_ONCE`` copies they start again.
+    """
+    copies = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    taken = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_AT_ONCE))).alias("before")
+    parts = copies.select("doc_id", "text", "copies", taken)
+    count = F.least(F.lit(COPIES_AT_ONCE), F.col("copies") - F.col("before"))
+    return subword_sampling.sampled_segmentations(parts, tokenizer_file(PIECE_MODEL), count, fill=True)
 
 
 STAGES = [
