@@ -1,28 +1,31 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-A bounded sample of labelled texts gives the examples and, with all of their terms, the
-vocabulary.  Terms are words and the beginnings and ends of longer words, so a compound
-is found by its parts.  Inverse document frequencies come from the whole corpus.  Terms
-that are more frequent in toxic examples than in others weigh more, the more so the
-surer the difference is; none is left out.
+A bounded sample of labelled texts gives the examples.  Terms are words and the beginnings
+and ends of longer words, so a compound is found by its parts.  They are numbered by a hash
+into ``TERMS`` places, so no vocabulary is kept, however large the texts are; rarely, two
+terms share a place.  Inverse document frequencies come from the whole corpus.  Terms that
+are more frequent in toxic examples than in others weigh more, the more so the surer the
+difference is; none is left out.
 
 Every text is compared with all examples through a block-max inverted index: examples
 are cut into blocks, each with the greatest weight per frequent term, and a block is
-scored in full only if its upper bound can reach the nearest examples.  These vote with
-their similarity; the votes are calibrated on the examples themselves, each left out in
-turn.
+scored in full only if its upper bound can reach the nearest examples.  Similar examples
+stand in the same blocks, so most blocks of other languages or subjects are passed over.
+The nearest vote with their similarity; the votes are calibrated on the examples themselves,
+each left out in turn.
 
 Texts without a vocabulary term, null and empty ones included, get the share of toxic
 examples among such texts.  Equal similarities go to the example with the smaller key.
+Rows that repeat a key are scored one by one; of an example's texts, the first counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,23 +51,69 @@ ROUGH = 1e-5
 # Weight of the overall share beside the neighbours' votes.
 PRIOR = 0.5
 
-_WORD = re.compile(r"\w+")
+# Places that terms are hashed into.
+TERMS = 1 << 20
 
+# Groups of similar examples, and the frequent terms that tell them apart.
+GROUPS, TELLING = 16, 256
 
-def terms(text: str | None) -> list[str]:
-    """Lower-cased words of letters, digits and underscores, and the parts of longer ones."""
-    words = _WORD.findall((text or "").lower())
-    found = words
-    for size in PARTS:
-        longer = [w for w in words if len(w) > size]
-        found = found + [w[:size] + "-" for w in longer] + ["-" + w[-size:] for w in longer]
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+@cache
+def _in_word() -> np.ndarray:
+    """Whether each character belongs to words: letters, digits and underscores."""
+    found = np.zeros(sys.maxunicode + 1, bool)
+    found[[ord(c) for c in re.findall(r"\w", "".join(map(chr, range(sys.maxunicode + 1))))]] = True
     return found
 
 
-def numbered(text: str | None, number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers and counts of a text's terms that are in the vocabulary."""
-    found = [i for i in map(number.get, terms(text)) if i is not None]
-    return np.unique(np.array(found, np.int32), return_counts=True)
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a factor and of its inverse modulo 2^64."""
+    both = (np.full(size, x, np.uint64) for x in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    return tuple(np.r_[np.uint64(1), np.cumprod(x)] for x in both)
+
+
+def numbered(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Numbers and counts of each text's terms.
+
+    Terms are lower-cased words and, of longer words, their beginnings and ends.  The hash of
+    any stretch of characters follows from two sums over all texts before its ends.
+    """
+    lowered = [(t or "").lower() for t in texts]
+    joined = np.frombuffer("".join(f"\0{t}" for t in lowered).encode("utf-32-le", "surrogatepass") + bytes(4), np.uint32)
+    power, inverse = _powers(1 << max(16, int(len(joined)).bit_length()))
+    sums = np.r_[np.uint64(0), np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * power[: len(joined)])]
+    inside = _in_word()[joined]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    first, last = edges[::2], edges[1::2]
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in lowered]), first, "right")
+    found = []
+
+    def add(start: np.ndarray, end: np.ndarray, owner: np.ndarray, kind: int) -> None:
+        hashed = (sums[end] - sums[start]) * inverse[start] + np.uint64(kind)
+        hashed = (hashed ^ (hashed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(owner * TERMS + (hashed >> np.uint64(44)).astype(np.int64))
+
+    add(first, last, text, 0)
+    for size in PARTS:
+        longer = last - first > size
+        add(first[longer], first[longer] + size, text[longer], 1)
+        add(last[longer] - size, last[longer], text[longer], 2)
+    terms, times = np.unique(np.concatenate(found), return_counts=True)
+    cuts = np.searchsorted(terms, np.arange(1, len(texts)) * TERMS)
+    return list(zip(np.split((terms % TERMS).astype(np.int32), cuts), np.split(times, cuts)))
+
+
+def by_likeness(matrix: np.ndarray) -> np.ndarray:
+    """An order of the rows that puts similar ones together."""
+    centres = matrix[:: max(1, len(matrix) // GROUPS)][:GROUPS]
+    for _ in range(8):
+        group = (matrix @ centres.T).argmax(axis=1)
+        sums = np.stack([matrix[group == g].sum(axis=0) for g in range(len(centres))])
+        centres = sums / np.maximum(np.sqrt((sums * sums).sum(axis=1, keepdims=True)), 1e-9)
+    return np.argsort(group, kind="stable")
 
 
 class BlockMaxIndex:
@@ -75,8 +124,18 @@ class BlockMaxIndex:
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, vocabulary: int):
-        order = np.lexsort((rows, terms))
         self.size, self.blocks = size, -(-size // BLOCK)
+        common = np.argsort(-np.bincount(terms, minlength=vocabulary), kind="stable")[:TELLING]
+        column = np.full(vocabulary, -1)
+        column[common] = np.arange(len(common))
+        telling = np.zeros((size, len(common)), np.float32)
+        told = column[terms] >= 0
+        telling[rows[told], column[terms[told]]] = weights[told]
+        # Rows are stored by likeness: ``outer`` gives their numbers, ``inner`` their places.
+        self.outer = by_likeness(telling) if size else np.empty(0, int)
+        self.inner = np.argsort(self.outer)
+        rows = self.inner[rows]
+        order = np.lexsort((rows, terms))
         self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
         self.starts = np.searchsorted(terms[order], np.arange(vocabulary + 1))
         often = np.flatnonzero(np.diff(self.starts) * FREQUENT > size)
@@ -110,6 +169,7 @@ class BlockMaxIndex:
         if not self.size:
             return [(np.empty(0, int), np.empty(0))] * len(queries)
         each, k = np.arange(len(queries)), min(k, self.size)
+        without = None if without is None else self.inner[without]
         rare, common = np.zeros((len(queries), self.blocks * BLOCK)), np.zeros((len(queries), len(self.often)))
         for i, (query, weights) in enumerate(queries):
             place = self.place[query]
@@ -124,6 +184,12 @@ class BlockMaxIndex:
         total, rough = rare.astype(np.float32), common.astype(np.float32)
         least = np.partition(total, -k, axis=1)[:, -k]
         bounds = total.reshape(len(queries), self.blocks, BLOCK).max(axis=2) + rough @ self.most
+        # The full products of each query's most promising block raise that bar.
+        enough, likely = k + (without is not None), bounds.argmax(axis=1)
+        for block in np.unique(likely) if enough <= BLOCK else ():
+            own = np.flatnonzero(likely == block)
+            full = total[own, block * BLOCK : (block + 1) * BLOCK] + rough[own] @ self.table[block]
+            least[own] = np.maximum(least[own], np.partition(full, -enough, axis=1)[:, -enough] - ROUGH)
         for block in range(self.blocks):
             near = np.flatnonzero(bounds[:, block] >= least - ROUGH)
             total[near, block * BLOCK : (block + 1) * BLOCK] += rough[near] @ self.table[block]
@@ -136,8 +202,8 @@ class BlockMaxIndex:
             best = np.flatnonzero((total[i] >= least[i] - ROUGH) & (total[i] > 0))
             own = np.flatnonzero(common[i])
             scores = rare[i, best] + self.table[best[:, None] // BLOCK, own, best[:, None] % BLOCK] @ common[i, own]
-            order = np.lexsort((best, -scores.round(12)))[:k]
-            found.append((best[order], scores[order]))
+            order = np.lexsort((self.outer[best], -scores.round(12)))[:k]
+            found.append((self.outer[best[order]], scores[order]))
         return found
 
 
@@ -198,35 +264,28 @@ def marking(seen: np.ndarray, in_toxic: np.ndarray, n: int, toxic: int) -> np.nd
     return np.sqrt(1 + np.where(in_toxic * n > seen * toxic, np.maximum(ratio, 0), 0))
 
 
-def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Examples and toxic examples that have each term, from rows (text, toxic)."""
-    seen, in_toxic = Counter(), Counter()
+def _in_steps(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Parts of batches with the numbered terms of their texts."""
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            found = set(terms(text.as_py()))
-            seen.update(found)
-            if toxic:
-                in_toxic.update(found)
-    counts = [pa.array(seen.values(), pa.int64()), pa.array([in_toxic[t] for t in seen], pa.int64())]
-    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), *counts], names=["term", "seen", "in_toxic"])
+        for at in range(0, batch.num_rows, STEP):
+            part = batch.slice(at, STEP)
+            yield part, numbered(part.column(text).to_pylist())
 
 
-def _frequencies(documents: DataFrame, vocabulary) -> np.ndarray:
-    """Number of documents that have each term of a broadcast vocabulary."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts that have each term."""
+    seen = np.zeros(TERMS, np.int64)
+    for _, found in _in_steps(batches, 0):
+        seen += np.bincount(np.concatenate([f[0] for f in found]), minlength=TERMS)
+    some = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["i", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = vocabulary.value
-        seen = np.zeros(len(number), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                seen[numbered(text.as_py(), number)[0]] += 1
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["i", "n"])
 
-    found = documents.select("text").mapInArrow(run, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.ones(len(vocabulary.value))
-    frequency[found["i"].to_numpy()] = found["n"].to_numpy()
-    return frequency
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, toxic, text) with numbers and counts of terms in place of the text."""
+    for part, found in _in_steps(batches, 2):
+        terms = [pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *terms], names=["key", "toxic", "numbers", "times"])
 
 
 def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc_id") -> DataFrame:
@@ -240,53 +299,59 @@ def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str =
     chosen = usable.orderBy(F.xxhash64(F.lit("toxicity sample"), F.col(key)), key).limit(SAMPLE_ROWS)
     # One row per key and at most SAMPLE_ROWS of them.
     texts = documents.select(key, "text").join(F.broadcast(chosen), key).groupBy(key).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
-    sample = stored(texts, "toxicity-sample")
-    per_term = sample.select("text", "toxic").mapInArrow(_sample_terms, "term string, seen long, in_toxic long")
-    counted = per_term.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("in_toxic").alias("in_toxic")).toArrow().sort_by("term")
-    vocabulary = context.broadcast({term: i for i, term in enumerate(counted["term"].to_pylist())})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [numbered(x.as_py(), vocabulary.value) for x in batch.column(2)]
-            columns = [pa.array([m[i] for m in made], pa.list_(pa.int32())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["key", "toxic", "numbers", "times"])
-
-    rows = sample.select(F.col(key).cast("long"), "toxic", "text").mapInArrow(count, "key long, toxic int, numbers array<int>, times array<int>")
-    examples = rows.toArrow().sort_by("key").combine_chunks()
-    idf = np.log(1 + documents.count() / _frequencies(documents, vocabulary))
-    toxic = int(examples["toxic"].to_numpy().sum())
-    worth = idf * marking(counted["seen"].to_numpy(), counted["in_toxic"].to_numpy(), len(examples), toxic)
-    model = context.broadcast(fit(examples, worth))
+    rows = texts.select(F.col(key).cast("long"), "toxic", "text").mapInArrow(_examples, "key long, toxic int, numbers array<int>, times array<int>")
+    sample = stored(rows, "toxicity-sample")
+    counted = documents.select("text").mapInArrow(_count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.ones(TERMS)
+    frequency[counted["i"].to_numpy()] = counted["n"].to_numpy()
+    model = fit(sample.toArrow(), np.log(1 + documents.count() / frequency))
+    if len(model.keys) >= 20:
+        model = calibrated(model, sample, context.broadcast(model))
+    shared = context.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, STEP):
-                part = batch.slice(at, STEP)
-                made = model.value.score([numbered(x.as_py(), vocabulary.value) for x in part.column(1)])
-                scores, evidence = pa.array([m[0] for m in made], pa.float64()), pa.array([m[1] for m in made], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), scores, evidence], names=[key, "score", "evidence"])
+        for part, found in _in_steps(batches, 1):
+            made = shared.value.score(found)
+            scores, evidence = pa.array([m[0] for m in made], pa.float64()), pa.array([m[1] for m in made], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column(0), scores, evidence], names=[key, "score", "evidence"])
 
     return documents.select(key, "text").mapInArrow(run, f"`{key}` {dict(documents.dtypes)[key]}, score double, evidence array<long>")
 
 
-def fit(examples: pa.Table, worth: np.ndarray) -> Model:
-    """Index the examples (key, toxic, numbers, times) and calibrate their votes."""
+def fit(examples: pa.Table, idf: np.ndarray) -> Model:
+    """Index the examples (key, toxic, numbers, times); their votes are not calibrated yet."""
+    examples = examples.sort_by("key").combine_chunks()
     toxic, keys = examples["toxic"].to_numpy().astype(float), examples["key"].to_numpy()
     numbers, times = (np.concatenate([c.flatten().to_numpy() for c in examples[n].chunks] or [np.empty(0, np.int32)]) for n in ("numbers", "times"))
     sizes = np.array([len(x) for x in examples["numbers"]], int)
+    seen, in_toxic = (np.bincount(numbers, w, TERMS) for w in (None, np.repeat(toxic, sizes)))
+    worth = idf * marking(seen, in_toxic, len(toxic), int(toxic.sum()))
     share = toxic.sum() / max(1, len(toxic))
     rest = (toxic[sizes == 0].sum() + share) / ((sizes == 0).sum() + 1)
-    told, edges = sizes > 0, np.cumsum(sizes)[:-1]
-    texts = [(a, b) for a, b in zip(np.split(numbers, edges), np.split(times, edges)) if len(a)]
-    weights = np.concatenate([unit(b, worth[a]) for a, b in texts] or [np.empty(0)])
-    index = BlockMaxIndex(np.repeat(np.arange(len(texts)), sizes[told]), numbers, weights, len(texts), len(worth))
+    told = sizes > 0
+    row = np.repeat(np.arange(told.sum()), sizes[told])
+    weights = (1 + np.log(times)) * worth[numbers]
+    weights /= np.sqrt(np.bincount(row, weights * weights, told.sum()))[row]
+    index = BlockMaxIndex(row, numbers, weights, int(told.sum()), TERMS)
     plain = np.array([0.0, 1.0])
-    model = Model(index, worth, toxic[told], keys[told], share, rest, plain, plain)
-    if len(texts) < 20:
-        return model
-    votes = []
-    for at in range(0, len(texts), STEP):
-        part = texts[at : at + STEP]
-        votes += [vote for vote, _ in model.vote(part, at + np.arange(len(part)))]
+    return Model(index, worth, toxic[told], keys[told], share, rest, plain, plain)
+
+
+def calibrated(model: Model, sample: DataFrame, shared) -> Model:
+    """The model with chances for its votes, from each example's vote by the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, STEP):
+                part = batch.slice(at, STEP)
+                terms = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(part.column(1), part.column(2))]
+                own = np.searchsorted(shared.value.keys, part.column(0).to_numpy())
+                votes = [vote for vote, _ in shared.value.vote(terms, own)]
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(votes, pa.float64())], names=["row", "vote"])
+
+    # One row per example.
+    found = sample.where("size(numbers) > 0").select("key", "numbers", "times").mapInArrow(run, "row long, vote double").toArrow()
+    votes = np.empty(len(model.keys))
+    votes[found["row"].to_numpy()] = found["vote"].to_numpy()
     order = np.argsort(votes, kind="stable")
-    return Model(index, worth, toxic[told], keys[told], share, rest, np.array(votes)[order], rising(toxic[told][order]))
+    return replace(model, votes=votes[order], chances=rising(model.toxic[order]))
