@@ -133,11 +133,11 @@ class BlockMaxIndex:
         telling[rows[told], column[terms[told]]] = weights[told]
         # Rows are stored by likeness: ``outer`` gives their numbers, ``inner`` their places.
         self.outer = by_likeness(telling) if size else np.empty(0, int)
-        self.inner = np.argsort(self.outer)
+        self.inner = np.argsort(self.outer).astype(np.int32)
         rows = self.inner[rows]
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
-        self.starts = np.searchsorted(terms[order], np.arange(vocabulary + 1))
+        order = np.argsort(terms.astype(np.int64) * size + rows)
+        self.rows, self.weights = rows[order], weights[order].astype(np.float32)
+        self.starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=vocabulary))]
         often = np.flatnonzero(np.diff(self.starts) * FREQUENT > size)
         self.often, self.place = often, np.full(vocabulary, -1, np.int32)
         self.place[often] = np.arange(len(often))
@@ -304,14 +304,14 @@ def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str =
     counted = documents.select("text").mapInArrow(_count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.ones(TERMS)
     frequency[counted["i"].to_numpy()] = counted["n"].to_numpy()
-    model = fit(sample.toArrow(), np.log(1 + documents.count() / frequency))
-    if len(model.keys) >= 20:
-        model = calibrated(model, sample, context.broadcast(model))
+    model = fit(sample.orderBy("key").toArrow(), np.log(1 + documents.count() / frequency))
     shared = context.broadcast(model)
+    votes, chances = calibration(model, sample, shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = replace(shared.value, votes=votes, chances=chances)
         for part, found in _in_steps(batches, 1):
-            made = shared.value.score(found)
+            made = model.score(found)
             scores, evidence = pa.array([m[0] for m in made], pa.float64()), pa.array([m[1] for m in made], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([part.column(0), scores, evidence], names=[key, "score", "evidence"])
 
@@ -319,8 +319,7 @@ def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str =
 
 
 def fit(examples: pa.Table, idf: np.ndarray) -> Model:
-    """Index the examples (key, toxic, numbers, times); their votes are not calibrated yet."""
-    examples = examples.sort_by("key").combine_chunks()
+    """Index the examples (key, toxic, numbers, times), sorted by key; their votes are not calibrated yet."""
     toxic, keys = examples["toxic"].to_numpy().astype(float), examples["key"].to_numpy()
     numbers, times = (np.concatenate([c.flatten().to_numpy() for c in examples[n].chunks] or [np.empty(0, np.int32)]) for n in ("numbers", "times"))
     sizes = np.array([len(x) for x in examples["numbers"]], int)
@@ -329,16 +328,19 @@ def fit(examples: pa.Table, idf: np.ndarray) -> Model:
     share = toxic.sum() / max(1, len(toxic))
     rest = (toxic[sizes == 0].sum() + share) / ((sizes == 0).sum() + 1)
     told = sizes > 0
-    row = np.repeat(np.arange(told.sum()), sizes[told])
-    weights = (1 + np.log(times)) * worth[numbers]
-    weights /= np.sqrt(np.bincount(row, weights * weights, told.sum()))[row]
+    # Single precision keeps the driver's share of memory small.
+    row = np.repeat(np.arange(told.sum(), dtype=np.int32), sizes[told])
+    weights = (1 + np.log(times.astype(np.float32))) * worth.astype(np.float32)[numbers]
+    weights /= np.sqrt(np.bincount(row, weights * weights, told.sum())).astype(np.float32)[row]
     index = BlockMaxIndex(row, numbers, weights, int(told.sum()), TERMS)
     plain = np.array([0.0, 1.0])
     return Model(index, worth, toxic[told], keys[told], share, rest, plain, plain)
 
 
-def calibrated(model: Model, sample: DataFrame, shared) -> Model:
-    """The model with chances for its votes, from each example's vote by the others."""
+def calibration(model: Model, sample: DataFrame, shared) -> tuple[np.ndarray, np.ndarray]:
+    """Rising votes and the chances they stand for, from each example's vote by the others."""
+    if len(model.keys) < 20:
+        return model.votes, model.chances
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -354,4 +356,4 @@ def calibrated(model: Model, sample: DataFrame, shared) -> Model:
     votes = np.empty(len(model.keys))
     votes[found["row"].to_numpy()] = found["vote"].to_numpy()
     order = np.argsort(votes, kind="stable")
-    return replace(model, votes=votes[order], chances=rising(model.toxic[order]))
+    return votes[order], rising(model.toxic[order])
