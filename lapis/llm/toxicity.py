@@ -24,7 +24,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cache, cached_property
 
 import numpy as np
@@ -142,9 +142,6 @@ class BlockMaxIndex:
         self.often, self.place = often, np.full(vocabulary, -1, np.int32)
         self.place[often] = np.arange(len(often))
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
-
     @cached_property
     def table(self) -> np.ndarray:
         """Weights of the frequent terms in every example, block by block."""
@@ -209,16 +206,25 @@ class BlockMaxIndex:
 
 @dataclass(frozen=True)
 class Model:
-    """Examples, their labels and the calibration of their votes."""
+    """Labelled examples with their terms; each task builds the index from them once."""
 
-    index: BlockMaxIndex
+    numbers: np.ndarray
+    times: np.ndarray
+    sizes: np.ndarray
     worth: np.ndarray
     toxic: np.ndarray
     keys: np.ndarray
     share: float
     without_terms: float
-    votes: np.ndarray
-    chances: np.ndarray
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """The examples under their TF-IDF weights, each scaled to length one."""
+        count = len(self.sizes)
+        row = np.repeat(np.arange(count, dtype=np.int32), self.sizes)
+        weights = (1 + np.log(self.times.astype(np.float32))) * self.worth[self.numbers]
+        weights /= np.sqrt(np.bincount(row, weights * weights, count)).astype(np.float32)[row]
+        return BlockMaxIndex(row, self.numbers, weights, count, TERMS)
 
     def vote(self, texts: list[tuple[np.ndarray, np.ndarray]], without: np.ndarray | None = None) -> list[tuple[float, np.ndarray]]:
         """Similarity-weighted share of toxic neighbours, and the neighbours, of each text."""
@@ -226,10 +232,10 @@ class Model:
         found = self.index.nearest(queries, NEIGHBOURS, without)
         return [(float((s @ self.toxic[near] + PRIOR * self.share) / (s.sum() + PRIOR)), near) for near, s in found]
 
-    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
-        """Calibrated probability of each text and the keys of the examples that it rests on."""
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]], votes: np.ndarray, chances: np.ndarray) -> list[tuple[float, list[int]]]:
+        """Probability of each text, from what votes stand for, and the keys of the examples that it rests on."""
         return [
-            (float(np.interp(vote, self.votes, self.chances)), self.keys[near].tolist()) if len(numbers) else (self.without_terms, [])
+            (float(np.interp(vote, votes, chances)), self.keys[near].tolist()) if len(numbers) else (self.without_terms, [])
             for (numbers, _), (vote, near) in zip(texts, self.vote(texts))
         ]
 
@@ -309,9 +315,8 @@ def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str =
     votes, chances = calibration(model, sample, shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = replace(shared.value, votes=votes, chances=chances)
         for part, found in _in_steps(batches, 1):
-            made = model.score(found)
+            made = shared.value.score(found, votes, chances)
             scores, evidence = pa.array([m[0] for m in made], pa.float64()), pa.array([m[1] for m in made], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([part.column(0), scores, evidence], names=[key, "score", "evidence"])
 
@@ -319,7 +324,7 @@ def score(documents: DataFrame, labels: DataFrame, may_learn: Column, key: str =
 
 
 def fit(examples: pa.Table, idf: np.ndarray) -> Model:
-    """Index the examples (key, toxic, numbers, times), sorted by key; their votes are not calibrated yet."""
+    """The model of examples (key, toxic, numbers, times), sorted by key."""
     toxic, keys = examples["toxic"].to_numpy().astype(float), examples["key"].to_numpy()
     numbers, times = (np.concatenate([c.flatten().to_numpy() for c in examples[n].chunks] or [np.empty(0, np.int32)]) for n in ("numbers", "times"))
     sizes = np.array([len(x) for x in examples["numbers"]], int)
@@ -328,19 +333,14 @@ def fit(examples: pa.Table, idf: np.ndarray) -> Model:
     share = toxic.sum() / max(1, len(toxic))
     rest = (toxic[sizes == 0].sum() + share) / ((sizes == 0).sum() + 1)
     told = sizes > 0
-    # Single precision keeps the driver's share of memory small.
-    row = np.repeat(np.arange(told.sum(), dtype=np.int32), sizes[told])
-    weights = (1 + np.log(times.astype(np.float32))) * worth.astype(np.float32)[numbers]
-    weights /= np.sqrt(np.bincount(row, weights * weights, told.sum())).astype(np.float32)[row]
-    index = BlockMaxIndex(row, numbers, weights, int(told.sum()), TERMS)
-    plain = np.array([0.0, 1.0])
-    return Model(index, worth, toxic[told], keys[told], share, rest, plain, plain)
+    small = np.min_scalar_type(int(times.max(initial=0)))
+    return Model(numbers, times.astype(small), sizes[told], worth.astype(np.float32), toxic[told], keys[told], share, rest)
 
 
 def calibration(model: Model, sample: DataFrame, shared) -> tuple[np.ndarray, np.ndarray]:
     """Rising votes and the chances they stand for, from each example's vote by the others."""
     if len(model.keys) < 20:
-        return model.votes, model.chances
+        return np.array([0.0, 1.0]), np.array([0.0, 1.0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
