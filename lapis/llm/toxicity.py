@@ -135,7 +135,11 @@ class BlockMaxIndex:
         self.outer = by_likeness(telling) if size else np.empty(0, int)
         self.inner = np.argsort(self.outer).astype(np.int32)
         rows = self.inner[rows]
-        order = np.argsort(terms.astype(np.int64) * size + rows)
+        place = terms.astype(np.int64)
+        place *= size
+        place += rows
+        order = np.argsort(place)
+        del place
         self.rows, self.weights = rows[order], weights[order].astype(np.float32)
         self.starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=vocabulary))]
         often = np.flatnonzero(np.diff(self.starts) * FREQUENT > size)
@@ -328,7 +332,11 @@ def fit(examples: pa.Table, idf: np.ndarray) -> Model:
     toxic, keys = examples["toxic"].to_numpy().astype(float), examples["key"].to_numpy()
     numbers, times = (np.concatenate([c.flatten().to_numpy() for c in examples[n].chunks] or [np.empty(0, np.int32)]) for n in ("numbers", "times"))
     sizes = np.array([len(x) for x in examples["numbers"]], int)
-    seen, in_toxic = (np.bincount(numbers, w, TERMS) for w in (None, np.repeat(toxic, sizes)))
+    seen, in_toxic = np.zeros(TERMS), np.zeros(TERMS)
+    for at, own in zip(np.cumsum(sizes).tolist(), sizes.tolist()):
+        seen[numbers[at - own : at]] += 1
+    for row in np.flatnonzero(toxic).tolist():
+        in_toxic[examples["numbers"][row].values.to_numpy()] += 1
     worth = idf * marking(seen, in_toxic, len(toxic), int(toxic.sum()))
     share = toxic.sum() / max(1, len(toxic))
     rest = (toxic[sizes == 0].sum() + share) / ((sizes == 0).sum() + 1)
