@@ -84,3 +84,17 @@ def configurations_schema() -> T.StructType:
         ]
         + [T.StructField(c, T.StringType(), True) for c in COMPONENTS]
     )
+
+
+def events_schema() -> T.StructType:
+    """Schema of the events that users cause; the times carry no zone."""
+    return T.StructType(
+        [
+            T.StructField("event_id", T.LongType(), True),
+            T.StructField("ts", T.TimestampNTZType(), True),
+            T.StructField("user_id", T.LongType(), True),
+            T.StructField("event_type", T.StringType(), True),
+            T.StructField("value", T.DoubleType(), True),
+            T.StructField("props", T.StringType(), True),
+        ]
+    )

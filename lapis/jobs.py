@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapis.operators import (
-    competition, conform, current, distribution, models, offers, pricing, quality, revenue, sales, share_fit, specifications,
+    competition, conform, current, distribution, models, offers, periods, price_history, pricing, quality, revenue, sales,
+    share_fit, specifications,
 )
 from lapis.plans import report, scorecard
 from lapis.sources import catalog_text, incremental, resent, tables
 from lapis.streaming import jobs as streams
+from lapis.streaming import sessions
 from lapis.streaming.io import run_until_caught_up, stream_table
-from lapis.functions.schema import configurations_schema, listing_lines_schema, listings_schema
+from lapis.functions.schema import configurations_schema, events_schema, listing_lines_schema, listings_schema
 from lapis.operators.pricing import fit_cost_model
 
 
@@ -333,6 +335,11 @@ def listing_specifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return specifications.listing_specifications(_catalog(spark, tables_dir))
 
 
+def price_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog price that was in force when each request was made."""
+    return price_history.price_at_request_time(tables.configurations(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def repeated_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rows delivered more than once, identical in every column."""
     return quality.repeated_listing_rows(_catalog(spark, tables_dir))
@@ -373,6 +380,13 @@ def approx_distinct_configurations(spark: SparkSession, tables_dir: str) -> Data
     return distribution.approx_distinct_configurations(_catalog(spark, tables_dir))
 
 
+def configurations_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a summary of each day's configurations, then answer every span of months from them."""
+    path = f"{tables.work_dir(spark, 'configurations_by_period')}/days"
+    periods.daily_summaries(_catalog(spark, tables_dir)).write.parquet(path)
+    return periods.configurations_by_period(spark.read.parquet(path))
+
+
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows priced far from their company and model type's mean."""
     return distribution.price_outliers(_catalog(spark, tables_dir))
@@ -505,3 +519,10 @@ def stream_upsert_current_listings(spark: SparkSession, tables_dir: str) -> Data
         streams.start_upsert_current_listings(_stream(spark, tables_dir, "listings", listings_schema()), out, cp)
     )
     return streams.current_listings_table(spark, out)
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of users, corrected as late events arrive."""
+    out, cp = _stream_root(spark, "stream_user_sessions")
+    run_until_caught_up(sessions.start_user_sessions(_stream(spark, tables_dir, "events", events_schema()), out, cp))
+    return sessions.user_sessions_table(spark, out)

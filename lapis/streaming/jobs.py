@@ -49,7 +49,7 @@ def _due(batch_id: int, every: int) -> bool:
     return every > 0 and (int(batch_id) + 1) % every == 0
 
 
-def _changelog_query(
+def changelog_query(
     agg: DataFrame,
     root: str,
     checkpoint: str,
@@ -58,6 +58,8 @@ def _changelog_query(
     finish=None,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
+    """Publish a running aggregation as a changelog: the groups changed by each micro-batch."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(finish(batch) if finish else batch, root, batch_id)
         if _due(batch_id, compact_every):
@@ -89,7 +91,7 @@ def start_model_sales_totals(
 ) -> StreamingQuery:
     """Keep units-sold totals per (company, type_name) as rows stream in."""
     agg = listings.groupBy("company", "type_name").agg(F.sum("sales").alias("total_sales"))
-    return _changelog_query(
+    return changelog_query(
         agg, root, checkpoint, MODEL_TOTALS_KEYS, MODEL_TOTALS_SCHEMA, compact_every=compact_every
     )
 
@@ -118,7 +120,7 @@ def start_daily_listing_counts(
     agg = listings.groupBy(F.window("ingested_at", "1 day").alias("w"), "company").agg(
         F.count(F.lit(1)).alias("listing_rows"), F.sum("sales").alias("total_sales")
     )
-    return _changelog_query(
+    return changelog_query(
         agg, root, checkpoint, DAILY_COUNTS_KEYS, DAILY_COUNTS_SCHEMA,
         finish=lambda b: b.select(F.col("w.start").alias("window_start"), "company", "listing_rows", "total_sales"),
         compact_every=compact_every,
@@ -158,7 +160,7 @@ def start_os_revenue(
         )
         return batch.select("os", "total_sales", revenue.alias("revenue"))
 
-    return _changelog_query(
+    return changelog_query(
         agg, root, checkpoint, OS_REVENUE_KEYS, OS_REVENUE_SCHEMA, finish=finish, compact_every=compact_every
     )
 
@@ -194,7 +196,7 @@ def start_company_revenue_stats(
         F.count(F.lit(1)).alias("_rows"),
         F.stddev_pop("_revenue").alias("std_revenue"),
     )
-    return _changelog_query(
+    return changelog_query(
         agg, root, checkpoint, REVENUE_STATS_KEYS, REVENUE_STATS_SCHEMA,
         finish=lambda b: b.select(
             "company", mean_of_long(F.col("_revenue_sum"), F.col("_rows")).alias("mean_revenue"), "std_revenue"
@@ -228,7 +230,7 @@ def start_hourly_config_requests(
         .groupBy(F.window("requested_at", "1 hour").alias("w"), "brand")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    return _changelog_query(
+    return changelog_query(
         agg, root, checkpoint, HOURLY_REQUESTS_KEYS, HOURLY_REQUESTS_SCHEMA,
         finish=lambda b: b.select(F.col("w.start").alias("window_start"), "brand", "requests"),
         compact_every=compact_every,

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("listings", "listing_lines", "configurations", "cost_shares")
+TABLES = ("listings", "listing_lines", "configurations", "cost_shares", "events")
 
 
 def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:

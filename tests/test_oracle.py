@@ -7,8 +7,9 @@ import os
 import pytest
 
 from lapis import jobs
-from lapis.operators import competition, offers, pricing, revenue, sales, specifications
+from lapis.operators import competition, offers, price_history, pricing, revenue, sales, specifications
 from lapis.sources import catalog_text, resent
+from lapis.streaming import sessions
 
 from helpers import assert_matches_sql, duckdb_views
 
@@ -51,6 +52,8 @@ CASES = {
     "revenue_forecast_backtest": (jobs.revenue_forecast_backtest, revenue.REVENUE_FORECAST_BACKTEST_SQL, 1e-6, False),
     "brand_configuration_overlap": (jobs.brand_configuration_overlap, competition.BRAND_CONFIGURATION_OVERLAP_SQL, 0, False),
     "closest_catalog_offers": (jobs.closest_catalog_offers, offers.CLOSEST_CATALOG_OFFERS_SQL, 0, False),
+    "price_at_request_time": (jobs.price_at_request_time, price_history.PRICE_AT_REQUEST_TIME_SQL, 0, False),
+    "stream_user_sessions": (jobs.stream_user_sessions, sessions.USER_SESSIONS_SQL, 0, False),
     "listing_specifications": (jobs.listing_specifications, specifications.LISTING_SPECIFICATIONS_SQL, 1e-12, False),
     "resent_catalog_files": (jobs.resent_catalog_files, resent.RESENT_CATALOG_FILES_SQL, 0, False),
     "drop_header_lines": (jobs.drop_header_lines, catalog_text.DROP_HEADER_LINES_SQL, 0, False),
