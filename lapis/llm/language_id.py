@@ -7,7 +7,7 @@ is held back to calibrate the confidence and the level below which an answer is
 rejected as unsure.
 
 Null texts and texts without a letter are ``und`` with score 0.  Without labelled texts
-every answer is ``und``.
+every answer is ``und``.  Repeated rows are answered one by one.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapis.llm.common import lookup
+
 UNKNOWN = "und"
 
 # The training sample: texts per language, their greatest length, and languages.
 SAMPLE_PER_LANGUAGE = 400
 SAMPLE_CHARS = 20_000
 SAMPLE_ROWS = 8_000
+# Candidates per sampled text, so that enough are left after texts that are too long go.
+SPARE = 16
 
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
@@ -148,7 +152,12 @@ def train_on(documents: DataFrame, may_learn: Column, key: str = "doc_id") -> Mo
     """
     labelled = documents.where(may_learn & F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
     order = F.xxhash64(F.lit("language sample"), F.col(key))
-    ranked = labelled.select(key, "lang", order.alias("h")).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+    # Only hashes low enough for ``SPARE`` times the sample are ranked, so that the rows
+    # of a frequent language that meet in one task don't grow with the corpus.
+    sizes = documents.where(may_learn & F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("size"))
+    below = F.lit(-(2.0**63)) + F.lit(2.0**64 * SPARE * SAMPLE_PER_LANGUAGE) / F.col("size")
+    low = labelled.select(key, "lang", order.alias("h")).join(lookup(sizes, "language-sizes"), "lang").where(F.col("h") <= below)
+    ranked = low.select(key, "lang", "h").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
     chosen = ranked.where(F.col("n") <= SAMPLE_PER_LANGUAGE).orderBy("n", "h").limit(SAMPLE_ROWS).select(key)
     rows = labelled.join(F.broadcast(chosen.distinct()), key, "left_semi").select(key, "lang", "text").limit(SAMPLE_ROWS).collect()
     rows.sort(key=lambda r: (r[0], r["lang"], r["text"]))

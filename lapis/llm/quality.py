@@ -9,13 +9,14 @@ aggregation, so a group that holds a third of the corpus is summed like any othe
 Documents far outside the resulting ellipsoid are rejected.
 
 Null and empty texts have no words and fail the base rules.  Null languages and
-sources form groups of their own.  Groups too small for an estimate use the one of
+sources form groups of their own.  Repeated rows are judged, and counted, one by one.  Groups too small for an estimate use the one of
 the whole corpus.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections import Counter
 from collections.abc import Iterator
 from statistics import NormalDist
@@ -35,8 +36,9 @@ SYMBOLS = b"#*$%&|<>"
 FEATURES = ("f_length", "f_word_length", "f_symbols", "f_dup_lines", "f_repeats")
 # Spreads below these count as these.  Most texts have no symbols and no repeats at all,
 # so their spread is near zero; a refrain or a repeated line is normal in prose, a text
-# strewn with symbols is not.
-FLOORS = (0.5, 0.05, 0.02, 0.15, 0.15)
+# strewn with symbols is not.  Half the lines or nearly half the words repeated lie beyond
+# ``MAX_DISTANCE`` even by themselves.
+FLOORS = (0.5, 0.05, 0.02, 0.075, 0.07)
 
 # Documents further than this many standard deviations from the centre are rejected.
 MAX_DISTANCE = 9.0
@@ -44,7 +46,7 @@ MAX_DISTANCE = 9.0
 # Part of each group that the estimate rests on, and the least size of a group.
 CORE = 0.75
 MIN_GROUP = 200
-MAX_STEPS = 5
+MAX_STEPS = 30
 
 _NOT_CHARS = bytes(range(0x80, 0xC0)) + b" \t\n\r\x0b\x0c"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -189,6 +191,8 @@ def robust_model(stats: DataFrame) -> DataFrame:
         if last is not None and abs(total - last) <= 1e-3 * abs(last):
             break
         last = total
+    else:
+        warnings.warn(f"the quality estimate still moved after {MAX_STEPS} steps", stacklevel=2)
     return model
 
 

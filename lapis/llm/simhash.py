@@ -11,7 +11,8 @@ which Spark deals out the work, so nodes stay small as the corpus grows.  Inside
 the fingerprints are sorted by Gray rank, which puts similar ones side by side; runs of
 them are factored into upper nodes that hold the bits all members share, and two nodes
 are compared further only while the differences of their shared bits stay within the
-bound.  What a task finds is reduced to one link per fingerprint before it leaves.
+bound.  A node crowded by variants of one text is cut into blocks, and every two blocks
+are compared in a task of their own.  What a task finds is reduced to one link per fingerprint before it leaves.
 
 Null and empty texts have fingerprint zero and are linked like any other.  Repeated
 rows and keys are allowed; a component is named after its smallest key.
@@ -28,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapis.llm.common import stored
+from lapis.llm.common import lookup, stored
 from lapis.llm.components import component_roots
 
 SHINGLE_WORDS = 3
@@ -39,6 +40,8 @@ HASH_SEED = 42
 FAN_OUT = 32
 # Pairs of nodes expanded at once.
 STEP = 2048
+# Fingerprints of a topmost node that stay together; more are cut into blocks.
+BLOCK = 50_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -187,7 +190,22 @@ def index_keys(fp):
     return F.array(*keys)
 
 
-def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def split_crowded(keyed: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Give fingerprints of a crowded index key one row per pair of blocks to compare.
+
+    A key has 32 bits; the number of the pair goes above them.
+    """
+    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
+    marked = keyed.join(lookup(crowded, "simhash-crowded"), "key", "left")
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own))
+    dealt = marked.withColumn("pair", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))))
+    return dealt.select("fp", "node", F.shiftleft("pair", 32).bitwiseOR(F.col("key")).alias("key"))
+
+
+def near_duplicates(
+    documents: DataFrame, key: str = "doc_id", shingle_words: int = SHINGLE_WORDS, block: int = BLOCK
+) -> DataFrame:
     """Rows (key, fp, component_id) for every document.
 
     ``component_id`` is the smallest key that links of at most ``MAX_BITS`` differing
@@ -196,7 +214,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle_words: in
     marked = stored(fingerprints(documents, key, shingle_words), "simhash-fingerprints")
     nodes = stored(marked.groupBy("fp").agg(F.min(key).cast("long").alias("node")), "simhash-nodes")
     keyed = nodes.select("fp", "node", F.explode(index_keys(F.col("fp"))).alias("key"))
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_link_nodes(MAX_BITS), "a long, b long")
+    links = split_crowded(keyed, block).repartition("key").sortWithinPartitions("key").mapInPandas(_link_nodes(MAX_BITS), "a long, b long")
     roots = component_roots(links)
     grouped = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
     return marked.join(grouped, "fp").select(key, "fp", "component_id")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from corpus_rows import ODD, documents, prose
+from pyspark.sql import functions as F
 
 from lapis.llm import line_dedup, repeats, simhash
 
@@ -20,7 +21,8 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_simhash_components_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [simhash.BLOCK, 3])
+def test_simhash_components_match_all_pairs(spark, block):
     base = prose(1, 400)
     rows = ODD + [(i, prose(i, 60), "en", "a") for i in range(20, 60)]
     rows += [(100 + i, base + " extra" * (i % 3), "en", "a") for i in range(40)]
@@ -38,10 +40,22 @@ def test_simhash_components_match_all_pairs(spark):
                 low, high = sorted((find(rows[i][0]), find(rows[j][0])))
                 root[high] = low
     expected = sorted((r[0], fp, find(r[0])) for r, fp in zip(rows, fps))
-    found = simhash.near_duplicates(documents(spark, rows)).collect()
+    found = simhash.near_duplicates(documents(spark, rows), block=block).collect()
     assert sorted((r.doc_id, r.fp & (1 << 64) - 1, r.component_id) for r in found) == expected
 
 
+def test_blocks_of_a_crowded_node_all_meet(spark):
+    crowd = spark.range(40).select(F.col("id").alias("fp"), F.col("id").alias("node"), F.lit((15 << 28) + 7).alias("key"))
+    alone = crowd.limit(4).withColumn("key", F.lit(8).cast("long"))
+    rows = simhash.split_crowded(crowd.union(alone), 9).collect()
+    tasks = defaultdict(set)
+    for r in rows:
+        tasks[r.key].add(r.fp)
+    assert len(tasks.pop(8)) == 4
+    assert all(key & (1 << 32) - 1 == (15 << 28) + 7 for key in tasks) and max(map(len, tasks.values())) < 40
+    assert all(any({a, b} <= own for own in tasks.values()) for a in range(40) for b in range(a))
+
+
 def test_gray_index_finds_every_similar_pair():
     draw = np.random.default_rng(3)
     values = draw.integers(0, 1 << 63, 300, dtype=np.uint64)

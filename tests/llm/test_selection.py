@@ -75,6 +75,47 @@ def test_quality_counts_and_outliers(spark):
     assert not kept & set(range(1000, 1101))
 
 
+def test_texts_of_repeated_lines_are_rejected(spark):
+    # Made-up texts: every own word is followed by the same two lines, so no three words recur.
+    menu = "\n".join(f"{word}\nhome\ncontact" for word in prose(8, 60).split())
+    refrain = "\n".join(f"{prose(50 + i, 12)}\n{'a short refrain' if i % 5 == 0 else prose(90 + i, 9)}" for i in range(20))
+    rows = [(i, prose(i, 100 + i % 90), "en", "a") for i in range(400)] + [(1000, menu, "en", "a"), (1001, refrain, "en", "a")]
+    found = {r.doc_id: r for r in quality.verdicts(documents(spark, rows)).where("doc_id >= 1000").collect()}
+    assert not found[1000].base_failed and not found[1000].kept and found[1001].kept
+
+
+def test_distances_match_a_plain_estimate(spark):
+    rows = [(i, prose(i, 60 + 7 * i % 300), "en", "a") for i in range(300)]
+    rows += [(300 + i, prose(i, 70) + " #$%" * (3 + i), "en", "a") for i in range(60)]
+    found = quality.verdicts(documents(spark, rows)).orderBy("doc_id").toPandas()
+    x = found[list(quality.FEATURES)].to_numpy()
+    low, centre, high = np.quantile(x, [0.25, 0.5, 0.75], axis=0)
+    inverse = np.diag(1 / np.maximum(quality.FLOORS, (high - low) / 1.349) ** 2)
+    for _ in range(60):
+        away = x - centre
+        squares = np.einsum("ni,ij,nj->n", away, inverse, away)
+        core = x[squares <= np.sort(squares)[int(quality.CORE * len(x)) - 1]]
+        centre, spread = core.mean(axis=0), quality._WIDEN * np.cov(core.T, bias=True)
+        inverse = np.linalg.inv(spread + np.diag(np.maximum(0, np.square(quality.FLOORS) - np.diag(spread))))
+    away = x - centre
+    plain = np.sqrt(np.einsum("ni,ij,nj->n", away, inverse, away))
+    assert np.allclose(found["distance"], plain, rtol=0.05, atol=0.05)
+
+
+def test_language_sample_is_that_of_the_lowest_hashes(spark, monkeypatch):
+    rows = [(i, f"text {i}", "en" if i % 3 else "de", "a") for i in range(3000)] + [(1, "text again", "fr", "a")]
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 20)
+    monkeypatch.setattr(language_id, "train", lambda texts, labels: sorted(zip(texts, labels)))
+    table = documents(spark, rows)
+    hashed = table.select("doc_id", "text", "lang", F.xxhash64(F.lit("language sample"), "doc_id").alias("h")).collect()
+    expected = []
+    for lang in ("de", "en", "fr"):
+        expected += sorted((r.h, r.doc_id) for r in hashed if r.lang == lang)[:20]
+    # A key in the sample brings all its rows.
+    chosen = {i for _, i in expected}
+    assert language_id.train_on(table, F.lit(True)) == sorted((r.text, r.lang) for r in hashed if r.doc_id in chosen)
+
+
 def test_language_on_held_out_documents(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_id.train_on(table, ~held_out())
