@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +67,33 @@ def standard_normal_draw(key: Column) -> Column:
     ua = (a + F.lit(0.5)) / F.lit(_TWO_POW_32)
     ub = (b + F.lit(0.5)) / F.lit(_TWO_POW_32)
     return F.sqrt(F.lit(-2.0) * F.log(ua)) * F.cos(F.lit(2.0 * math.pi) * ub)
+
+
+def _tail_polynomial(degree: int = 20) -> tuple[float, list[float]]:
+    """Smallest t and coefficients for the tail of the normal distribution.
+
+    With t = 1 / (1 + z / 2), the chance of a value above z >= 0 is t exp(p(t) - z^2 / 2).
+    """
+    least = 1.0 / 19.0
+
+    def p(t):
+        z = 2.0 / t - 2.0
+        return np.log([0.5 * math.erfc(x / math.sqrt(2.0)) for x in z]) + z * z / 2.0 - np.log(t)
+
+    fitted = np.polynomial.Chebyshev.interpolate(p, degree, domain=[least, 1.0])
+    return least, fitted.convert(kind=np.polynomial.Polynomial, domain=[least, 1.0], window=[-1, 1]).coef.tolist()
+
+
+_LEAST_T, _TAIL = _tail_polynomial()
+
+
+def log_normal_cdf(z: Column) -> Column:
+    """Logarithm of the chance that a standard normal value is at most ``z``, far tails included."""
+    size = F.abs(z)
+    t = F.lit(1.0) / (F.lit(1.0) + size / F.lit(2.0))
+    u = (F.greatest(t, F.lit(_LEAST_T)) - F.lit((1.0 + _LEAST_T) / 2.0)) / F.lit((1.0 - _LEAST_T) / 2.0)
+    p = F.lit(_TAIL[-1])
+    for coefficient in reversed(_TAIL[:-1]):
+        p = p * u + F.lit(coefficient)
+    log_tail = F.log(t) + p - size * size / F.lit(2.0)
+    return F.when(z < 0, log_tail).otherwise(F.log1p(-F.exp(log_tail)))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapis.operators import (
-    competition, conform, current, distribution, models, offers, periods, price_history, pricing, quality, revenue, sales,
-    share_fit, specifications,
+    best_value, bundles, competition, conform, current, distribution, history, investment_chances, models, offers, periods,
+    price_history, price_index, pricing, quality, revenue, sales, share_fit, specifications,
 )
 from lapis.plans import report, scorecard
 from lapis.sources import catalog_text, incremental, resent, tables
@@ -137,6 +137,11 @@ def best_investment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.best_investment(_catalog(spark, tables_dir))
 
 
+def best_investment_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each company to be the best investment."""
+    return investment_chances.best_investment_chances(_catalog(spark, tables_dir))
+
+
 def os_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated revenue per OS vendor."""
     return revenue.os_revenue(_catalog(spark, tables_dir), _shares(spark, tables_dir))
@@ -266,6 +271,21 @@ def closest_catalog_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.closest_catalog_offers(tables.configurations(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def quality_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level per model year at equal brand, type and specification."""
+    return price_index.quality_adjusted_price_index(_catalog(spark, tables_dir))
+
+
+def best_value_laptops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers that no other beats in price, weight and equipment."""
+    return best_value.best_value_laptops(_catalog(spark, tables_dir))
+
+
+def component_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components that at least one percent of the catalog's rows carry together."""
+    return bundles.component_bundles(_catalog(spark, tables_dir))
+
+
 # Loading the raw feed
 
 
@@ -357,6 +377,17 @@ def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_listings(spark, root)
 
 
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the catalog into a fresh history table, then write and return its periods.
+
+    As merges can come in any order, the whole catalog is merged as one batch.
+    """
+    root = tables.work_dir(spark, "listing_history")
+    history.merge_history_batch(_catalog(spark, tables_dir), f"{root}/log")
+    history.listing_history(spark, f"{root}/log").write.parquet(f"{root}/periods")
+    return spark.read.parquet(f"{root}/periods")
+
+
 # Distributions
 
 

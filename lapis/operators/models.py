@@ -51,7 +51,7 @@ def _complete(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return df.where(F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0)
 
 
-def _converged(fitted: PipelineModel) -> PipelineModel:
+def converged(fitted: PipelineModel) -> PipelineModel:
     """The fitted pipeline; an error if its regression used up its iterations."""
     regression = fitted.stages[-1]
     if regression.summary.totalIterations >= regression.getMaxIter():
@@ -78,7 +78,7 @@ def additive_price_fit(catalog: DataFrame) -> DataFrame:
     )
     # The solver passes over its input several times; the groups are computed once.
     weighted = materialize(configs.withColumn("_w", F.col("listing_rows").cast("double"))).df
-    model = _converged(Pipeline(stages=_encoder(COMPONENTS) + [regression]).fit(weighted))
+    model = converged(Pipeline(stages=_encoder(COMPONENTS) + [regression]).fit(weighted))
     return model.transform(weighted).select(*COMPONENTS, "listing_rows", "fitted_price")
 
 
@@ -108,7 +108,7 @@ def fit_price_model(training: DataFrame, reg_param: float = 1e-4) -> PriceModel:
         predictionCol="_log_prediction", regParam=reg_param, elasticNetParam=0.0,
         fitIntercept=True, standardization=False, solver="auto", maxIter=1000,
     )
-    return PriceModel(_converged(Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(rows)))
+    return PriceModel(converged(Pipeline(stages=_encoder(MODEL_FEATURES) + [regression]).fit(rows)))
 
 
 def _abs_pct_error(estimate):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from lapis import jobs
-from lapis.operators import competition, offers, price_history, pricing, revenue, sales, specifications
+from lapis.operators import best_value, bundles, competition, history, offers, price_history, pricing, revenue, sales, specifications
 from lapis.sources import catalog_text, resent
 from lapis.streaming import sessions
 
@@ -52,6 +52,9 @@ CASES = {
     "revenue_forecast_backtest": (jobs.revenue_forecast_backtest, revenue.REVENUE_FORECAST_BACKTEST_SQL, 1e-6, False),
     "brand_configuration_overlap": (jobs.brand_configuration_overlap, competition.BRAND_CONFIGURATION_OVERLAP_SQL, 0, False),
     "closest_catalog_offers": (jobs.closest_catalog_offers, offers.CLOSEST_CATALOG_OFFERS_SQL, 0, False),
+    "best_value_laptops": (jobs.best_value_laptops, best_value.BEST_VALUE_LAPTOPS_SQL, 0, False),
+    "component_bundles": (jobs.component_bundles, bundles.COMPONENT_BUNDLES_SQL, 0, False),
+    "listing_history": (jobs.listing_history, history.LISTING_HISTORY_SQL, 0, False),
     "price_at_request_time": (jobs.price_at_request_time, price_history.PRICE_AT_REQUEST_TIME_SQL, 0, False),
     "stream_user_sessions": (jobs.stream_user_sessions, sessions.USER_SESSIONS_SQL, 0, False),
     "listing_specifications": (jobs.listing_specifications, specifications.LISTING_SPECIFICATIONS_SQL, 1e-12, False),
