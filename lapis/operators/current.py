@@ -2,10 +2,11 @@
 
 The latest delivery of a listing is its row with the greatest ``ingested_at``,
 then the greatest ``source_file``.  Choosing it is an aggregation
-(``max_by`` over a struct of the row), which Spark combines map-side, so a
-listing delivered many times costs no more shuffle than one delivered once, and
-merging is associative: batches can be merged in any order, and merging one
-twice changes nothing.
+(``max_by`` over a struct of the row), for which Spark sorts the rows.  They are
+dealt by listing first, in parts of bounded size, so whole rows are shuffled and
+sorted only once and a task's memory doesn't grow with the batch.  Merging is
+associative: batches can be merged in any order, and merging one twice changes
+nothing.
 
 The table is kept as a log of merges: each merge writes the batch's latest
 rows to a fresh ``merge=<key>/attempt=<id>`` folder, and reading the table
@@ -27,12 +28,18 @@ from lapis.functions.schema import LISTING_COLUMNS, listings_schema
 from lapis.sources.commits import new_attempt_id, read_existing
 from lapis.sources.snapshots import latest_snapshot, write_snapshot
 
+# Rows sorted by one task when the latest deliveries are chosen.
+ROWS_PER_TASK = 1_000_000
+
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """One row per listing_id: the delivery with the greatest (ingested_at, source_file)."""
     others = [c for c in rows.columns if c != "listing_id"]
     order = F.struct(F.col("ingested_at"), F.col("source_file"))
-    picked = rows.groupBy("listing_id").agg(
+    size = rows.count()
+    # Smaller batches are spread over some tasks too.
+    parts = max(size // ROWS_PER_TASK, min(size // 100_000, 64)) + 1
+    picked = rows.repartition(parts, "listing_id").groupBy("listing_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row")
     )
     return picked.select("listing_id", *[F.col(f"_row.{c}").alias(c) for c in others]).select(

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from lapis import jobs
-from lapis.operators import pricing
+from lapis.operators import current, pricing
 from lapis.plans import report
 from lapis.sources import tables
 
@@ -82,3 +82,14 @@ def test_cost_model_broadcast_is_size_checked(spark, sf0001):
     model = pricing.fit_cost_model(tables.listings(spark, sf0001), tables.load_shares(spark, sf0001))
     assert model.costs.rows > 0 and model.costs.broadcastable
     assert model.overhead is not None
+
+
+def test_latest_deliveries_are_chosen_in_bounded_parts(spark, sf0001, monkeypatch):
+    catalog = tables.listings(spark, sf0001)
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 100)
+    latest = current.latest_deliveries(catalog)
+    plan = _plan(latest)
+    assert _shuffles(plan) == 1 and f", {catalog.count() // 100 + 1})" in plan
+    # No rows are sorted before they are dealt.
+    assert "Sort" not in plan[plan.index("Exchange"):]
+    assert latest.count() == catalog.select("listing_id").distinct().count()
