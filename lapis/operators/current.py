@@ -15,7 +15,8 @@ nothing is rewritten or removed, and because the merge is idempotent a batch
 merged twice (or a replayed attempt beside a stopped one) leaves the table as
 it was.  Merge keys sort as text in merge order: a fresh time-ordered id by
 default, the micro-batch id when a stream merges.  A snapshot folds the merges
-up to a key, so a read folds the snapshot and the later merges only.
+up to a key, so a read folds the snapshot and the later merges only.  A single merge
+or snapshot holds each listing once and is read as it is.
 """
 
 from __future__ import annotations
@@ -75,12 +76,15 @@ def current_listings(spark: SparkSession, table_root: str, upto: str | None = No
     if upto is not None:
         merged = merged.where(F.col("merge") <= upto)
     snapshot = latest_snapshot(spark, table_root)
+    folded = 0
     if snapshot is not None and (upto is None or snapshot[0] <= upto):
         merged = merged.where(F.col("merge") > snapshot[0])
         rows = merged.select(*LISTING_COLUMNS).unionByName(snapshot[1].select(*LISTING_COLUMNS))
+        folded = 1
     else:
         rows = merged.select(*LISTING_COLUMNS)
-    return latest_deliveries(rows)
+    folded += merged.select("merge", "attempt").distinct().limit(2).count()
+    return rows if folded <= 1 else latest_deliveries(rows)
 
 
 def compact_current_listings(spark: SparkSession, table_root: str, upto: str) -> None:

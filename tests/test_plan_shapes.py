@@ -93,3 +93,9 @@ def test_latest_deliveries_are_chosen_in_bounded_parts(spark, sf0001, monkeypatc
     # No rows are sorted before they are dealt.
     assert "Sort" not in plan[plan.index("Exchange"):]
     assert latest.count() == catalog.select("listing_id").distinct().count()
+
+
+def test_a_single_merge_is_read_without_a_shuffle(spark, sf0001):
+    found = jobs.upsert_current_listings(spark, sf0001)
+    assert _shuffles(_plan(found)) == 0
+    assert found.count() == tables.listings(spark, sf0001).select("listing_id").distinct().count()
