@@ -16,39 +16,47 @@ from pyspark.sql import functions as F
 
 from lapis.functions.schema import COMPONENTS
 from lapis.functions.small import materialize
+from lapis.operators.codes import encode, encode_requests, label_codes, maybe_wanted
 from lapis.operators.pricing import distinct_requests
 
+
 def _found() -> list[Column]:
-    """Offers taken together: their rows, and the cheapest listing."""
-    return [F.sum("matching_rows").alias("matching_rows"), F.min("price").alias("price"),
-            F.min_by("listing_id", "rank").alias("listing_id"), F.min("rank").alias("rank")]
+    """Offers taken together: their rows, the lowest price and the rank of the cheapest listing."""
+    return [F.sum("matching_rows").alias("matching_rows"), F.min("price").alias("price"), F.min("rank").alias("rank")]
 
 
-def _offers(catalog: DataFrame) -> DataFrame:
-    """Rows and cheapest listing of every brand and configuration.
+def _offers(coded: DataFrame, parts: int) -> DataFrame:
+    """Rows and cheapest listing of every configuration, per brand and, with a null brand, of all brands.
 
     ``rank`` orders listings by price and then id in one number, which Spark aggregates
-    without sorting.
+    without sorting and from which the id can be read.
     """
-    rank = F.col("price").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("listing_id").cast("decimal(20,0)")
-    return catalog.groupBy("company", *COMPONENTS).agg(
-        F.count(F.lit(1)).alias("matching_rows"), F.min("price").alias("price"),
-        F.min_by("listing_id", rank).alias("listing_id"), F.min(rank).alias("rank"),
+    rank = F.col("price").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + (
+        F.col("listing_id").cast("decimal(20,0)") + F.lit(Decimal(2**63))
+    )
+    coded = coded.withColumnRenamed("company", "brand")
+    by_brand = coded.groupBy("brand", *COMPONENTS).agg(
+        F.count(F.lit(1)).alias("matching_rows"), F.min("price").alias("price"), F.min(rank.cast("decimal(38,0)")).alias("rank")
     )
+    by_brand = materialize(by_brand.repartition(parts)).df
+    of_all = by_brand.groupBy(*COMPONENTS).agg(*_found()).withColumn("brand", F.lit(None).cast("long"))
+    return by_brand.unionByName(materialize(of_all.repartition(parts)).df)
+
 
+def _listing_id(rank: Column) -> Column:
+    return (rank % F.lit(Decimal(2**64)) - F.lit(Decimal(2**63))).cast("long")
 
-def _label_sets(size: int, brands: list[str]) -> Column:
-    """One key per brand and set of ``size`` labels, all non-null; other labels are null in it.
 
-    ``brands`` are SQL expressions; NULL stands for all brands.  Written as one SQL text,
-    since a key per set makes for hundreds of small expressions.
+def _label_sets(size: int) -> Column:
+    """One key per set of ``size`` labels, all non-null; other labels are null in it.
+
+    Written as one SQL text, since a key per set makes for hundreds of small expressions.
     """
     keys = []
-    for brand in brands:
-        for labels in combinations(COMPONENTS, size):
-            fields = [f"'{c}', {c if c in labels else 'CAST(NULL AS STRING)'}" for c in COMPONENTS]
-            told = " AND ".join(f"{c} IS NOT NULL" for c in labels)
-            keys.append(f"IF({told}, NAMED_STRUCT('company', {brand}, {', '.join(fields)}), NULL)")
+    for labels in combinations(COMPONENTS, size):
+        fields = [f"'{c}', {c if c in labels else 'CAST(NULL AS BIGINT)'}" for c in COMPONENTS]
+        told = " AND ".join(f"{c} IS NOT NULL" for c in labels)
+        keys.append(f"IF({told}, NAMED_STRUCT('brand', brand, {', '.join(fields)}), NULL)")
     return F.expr(f"EXPLODE(ARRAY_COMPACT(ARRAY({', '.join(keys)})))")
 
 
@@ -58,23 +66,27 @@ def closest_catalog_offers(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     Only listings of the preferred brand count, if there is one.  Text compares exactly and
     a null label equals nothing; listings without a company take no part.  ``equal_labels`` is 0
     if no listing shares a label.
+
+    Labels are compared by number, and of the offers' keys only those that a waiting request
+    may have are shuffled, since an offer has up to 35 keys of one size.
     """
-    # Each offer becomes up to 70 keys, so even few offers are spread over all tasks.
+    codes = label_codes(catalog)
+    # Each offer becomes up to 35 keys, so even few offers are spread over all tasks.
     spread = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    offers = materialize(_offers(catalog.where("company is not null")).repartition(spread)).df
-    waiting = materialize(distinct_requests(configs).select("config_id", "brand", *COMPONENTS))
+    columns = ["company", *COMPONENTS]
+    listed = catalog.where("company is not null").select(*columns, "price", "listing_id")
+    offers = _offers(encode(listed, codes, columns), spread)
+    waiting = materialize(encode_requests(distinct_requests(configs).select("config_id", "brand", *COMPONENTS), codes))
     answers = []
     for size in range(len(COMPONENTS), 0, -1):
         if not waiting.rows:
             break
-        wanted = materialize(waiting.df.select("config_id", _label_sets(size, ["brand"]).alias("key")))
-        entries = offers.select(_label_sets(size, ["company", "CAST(NULL AS STRING)"]).alias("key"), "matching_rows", "price", "listing_id", "rank")
-        if wanted.broadcastable:
-            entries = entries.join(F.broadcast(wanted.df.select("key").distinct()), "key", "left_semi")
-        index = entries.groupBy("key").agg(*_found())
+        wanted = waiting.df.select("config_id", _label_sets(size).alias("key"))
+        entries = offers.select(_label_sets(size).alias("key"), "matching_rows", "price", "rank")
+        index = maybe_wanted(entries, ["key"], wanted, ["key"]).groupBy("key").agg(*_found())
         # The sets of one size are disjoint: a listing in two of them would share more labels.
-        found = wanted.df.join(index, "key").groupBy("config_id").agg(F.lit(size).alias("equal_labels"), *_found())
-        answer = materialize(found.select("config_id", "equal_labels", "matching_rows", "listing_id", "price"))
+        found = wanted.join(index, "key").groupBy("config_id").agg(F.lit(size).alias("equal_labels"), *_found())
+        answer = materialize(found.select("config_id", "equal_labels", "matching_rows", _listing_id(F.col("rank")).alias("listing_id"), "price"))
         answers.append(answer.df)
         waiting = materialize(waiting.df.join(answer.side().select("config_id"), "config_id", "left_anti"))
     nothing = F.lit(None).cast("long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapis import jobs
 from lapis.functions.schema import COMPONENTS, LABEL_COLUMNS, listings_schema
-from lapis.operators import conform, offers, revenue, share_fit, specifications
+from lapis.operators import codes, conform, offers, revenue, share_fit, specifications
 from lapis.sources import resent, tables
 
 
@@ -135,3 +135,10 @@ def test_only_whole_copies_of_files_are_reported(spark):
     lines = spark.createDataFrame(rows, "source_file string, line_no long, line string, arrived_at timestamp").orderBy(F.rand(3))
     assert sorted(map(tuple, resent.resent_catalog_files(lines).collect())) == [("a", "c", 4), ("b", "c", 4)]
     assert resent.resent_catalog_files(lines.limit(0)).count() == 0
+
+
+def test_few_unwanted_keys_pass_the_filter_before_a_join(spark):
+    numbers = spark.range(20_000).select(F.struct("id").alias("key"))
+    wanted = numbers.where("key.id % 100 = 7")
+    kept = {r.key.id for r in codes.maybe_wanted(numbers, ["key"], wanted, ["key"]).collect()}
+    assert set(range(7, 20_000, 100)) <= kept and len(kept) < 220
