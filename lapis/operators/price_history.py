@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lapis.functions.schema import COMPONENTS
 from lapis.functions.small import materialize
+from lapis.operators.codes import encode, encode_requests, label_codes, maybe_wanted
 from lapis.operators.pricing import distinct_requests
 
-# What a request asks for: its brand (null for any) and its labels.
+# What a request asks for: its brand (null for any) and its labels, as numbers.
 _WANTED = ("brand",) + COMPONENTS
 
 
@@ -19,24 +20,20 @@ def _hour(moment: Column) -> Column:
     return F.floor(F.unix_seconds(moment) / 3600)
 
 
-def _offers(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def _offers(coded: DataFrame, requests: DataFrame) -> DataFrame:
     """The cheapest listing per brand, configuration and load time, and per configuration of any brand.
 
-    Where the requests are few, offers that nobody asks for are left out before the shuffle.
+    Most offers that nobody asks for are left out before the shuffle, which deals the
+    offers by configuration and hour.
     """
-    complete = catalog.dropna(subset=["price", "listing_id", "ingested_at", *COMPONENTS])
-    offers = complete.select(
+    offers = coded.select(
         F.explode(F.array_distinct(F.array("company", F.lit(None)))).alias("brand"),
-        *COMPONENTS, "price", "listing_id", F.col("ingested_at").alias("at"),
+        *COMPONENTS, "price", "listing_id", F.col("ingested_at").alias("at"), _hour(F.col("ingested_at")).alias("hour"),
     )
-    wanted = materialize(requests.dropna(subset=list(COMPONENTS)).select(*_WANTED).distinct())
-    if wanted.broadcastable:
-        keys = wanted.side().select(*[F.col(c).alias(f"wanted_{c}") for c in _WANTED])
-        same = [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in _WANTED]
-        offers = offers.join(keys, same, "left_semi")
+    offers = maybe_wanted(offers, list(_WANTED), requests, list(_WANTED)).repartition(*_WANTED, "hour")
     # Price, then id, as one number, which Spark aggregates without sorting.
     rank = F.col("price").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("listing_id").cast("decimal(20,0)")
-    return offers.groupBy(*_WANTED, "at").agg(
+    return offers.groupBy(*_WANTED, "hour", "at").agg(
         F.min("price").alias("price"), F.min_by("listing_id", rank).alias("listing_id")
     )
 
@@ -51,12 +48,18 @@ def price_at_request_time(configs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Requests and offers form one timeline per configuration.  It is cut into hours, so that a
     much-requested configuration is spread over many tasks; each hour opens with the last
-    offer of the hours before it.
+    offer of the hours before it.  Labels are compared by number, which keeps the shuffled rows short.
     """
-    requests = distinct_requests(configs).select("config_id", "requested_at", *_WANTED)
-    offers = materialize(_offers(catalog, requests).withColumn("hour", _hour(F.col("at")))).df
+    codes = label_codes(catalog)
+    complete = catalog.dropna(subset=["price", "listing_id", "ingested_at", *COMPONENTS])
+    listed = complete.select("company", *COMPONENTS, "price", "listing_id", "ingested_at")
+    requests = materialize(encode_requests(distinct_requests(configs).select("config_id", "requested_at", *_WANTED), codes)).df
+    # A label that is null or that the catalog lacks equals nothing.
+    asked = requests.dropna(subset=list(COMPONENTS))
+    offers = _offers(encode(listed, codes, ["company", *COMPONENTS]), asked)
     offer = F.struct("price", "listing_id", F.col("at").alias("ingested_at"))
-    asked = requests.select(*_WANTED, _hour(F.col("requested_at")).alias("hour"), F.col("requested_at").alias("at"), "config_id")
+    unanswered = requests.where(" OR ".join(f"{c} IS NULL" for c in COMPONENTS))
+    asked = asked.select(*_WANTED, _hour(F.col("requested_at")).alias("hour"), F.col("requested_at").alias("at"), "config_id")
 
     # The last offer of every hour, and the hours that have requests, in order.
     closing = offers.groupBy(*_WANTED, "hour").agg(
@@ -64,10 +67,12 @@ def price_at_request_time(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     ).select(*_WANTED, "hour", offer.alias("offer"))
     hours = closing.unionByName(asked.select(*_WANTED, "hour").distinct(), allowMissingColumns=True)
     before = Window.partitionBy(*_WANTED).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
-    opening = hours.select(*_WANTED, "hour", F.last("offer", ignorenulls=True).over(before).alias("offer")).distinct()
+    opening = hours.select(*_WANTED, "hour", "offer", F.last("offer", ignorenulls=True).over(before).alias("opening"))
+    # Only hours with requests need an opening.
+    opening = opening.where("offer is null and opening is not null").select(*_WANTED, "hour", F.col("opening").alias("offer"))
 
     timeline = (
-        opening.where("offer is not null")
+        opening
         .unionByName(offers.select(*_WANTED, "hour", "at", offer.alias("offer")), allowMissingColumns=True)
         .unionByName(asked, allowMissingColumns=True)
     )
@@ -78,7 +83,8 @@ def price_at_request_time(configs: DataFrame, catalog: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_force = timeline.select("config_id", "at", "offer", F.last("offer", ignorenulls=True).over(so_far).alias("found"))
-    return in_force.where("offer is null").select("config_id", "found.price", "found.listing_id", "found.ingested_at")
+    answers = in_force.where("offer is null").select("config_id", "found.price", "found.listing_id", "found.ingested_at")
+    return answers.unionByName(unanswered.select("config_id"), allowMissingColumns=True)
 
 
 _SAME_SQL = " AND ".join(f"l.{c} = q.{c}" for c in COMPONENTS)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapis import jobs
-from lapis.functions.schema import configurations_schema, events_schema, listings_schema
-from lapis.operators import periods, price_history
+from lapis.functions.schema import COMPONENTS, configurations_schema, events_schema, listings_schema
+from lapis.operators import codes, periods, price_history
+from lapis.sources import tables
 from lapis.streaming import sessions
 from lapis.streaming.io import run_until_caught_up, stream_table
 
@@ -96,3 +97,16 @@ def test_late_events_extend_and_join_visits(spark, every):
     # One event joins two visits; another is a second delivery at another time.
     _land_events(run, [(7, _at(0.45), 1), (3, _at(5.25), 1), (8, _at(0), 2)])
     assert read() == {(1, _at(0), _at(0.9), 3), (1, _at(5), _at(5.5), 2), (2, _at(0), _at(0), 1)}
+
+
+def test_requests_are_compared_by_number(spark, sf0001):
+    catalog = tables.listings(spark, sf0001)
+    numbers = codes.label_codes(catalog)
+    known = catalog.dropna().first()
+    labels = [known[c] for c in COMPONENTS]
+    # Made-up requests: a known brand, any brand, and a brand and a label that the catalog lacks.
+    rows = [(1, known.company, *labels), (2, None, *labels), (3, "none such", "none such", *labels[1:])]
+    asked = spark.createDataFrame(rows, "config_id long, brand string, " + ", ".join(f"{c} string" for c in COMPONENTS))
+    found = {r.config_id: r for r in codes.encode_requests(asked, numbers).collect()}
+    assert found[1].brand >= 0 and found[2].brand is None and found[3].brand == -1
+    assert found[1].inches == found[2].inches >= 0 and found[3].inches is None
