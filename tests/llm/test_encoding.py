@@ -31,6 +31,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert sorted(tuple(r)[:4] for r in found) == expected
 
 
+def test_letters_are_learned_once_for_all_marks_and_lines():
+    encoder = token_files.Encoder(vocabulary("byte_bpe_50k.json"))
+    texts = [
+        "Un zorbel, zorbel### zorbel&&&\nzorbel.\nÉté zorbel", "", " ", "\n", "a\n", "\nzorbel", "x  y\n\nz", "It's 'so' l'été, don'' x's'", "русский, 中文。 ª ʰ x² 12,3 _a_ (b)",
+    ]
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for group in (texts, *([t] for t in texts)):
+        found = [np.frombuffer(x, encoder.dtype).tolist() if x else [] for x in encoder(group)]
+        assert found == [expected[texts.index(t)] for t in group]
+    assert encoder([]) == []
+    assert "zorbel" in encoder.after_space and {"###", "&&&", "\n"} <= set(encoder.verbatim)
+
+
 def test_segmentations_are_distinct_and_decode_to_the_text(spark):
     model = vocabulary("piece_bpe_32k.model")
     rows = ODD + [(i, prose(i, 20), "en", "a") for i in range(20)]
