@@ -155,6 +155,19 @@ def test_nearest_examples_match_all_products():
         assert np.allclose(scores, products[expected])
 
 
+def test_terms_of_one_subject_stand_in_tables():
+    # Twenty subjects of 128 examples; each term is common within one subject but rare overall.
+    draw = np.random.default_rng(3)
+    subject = np.repeat(np.arange(20), 128)
+    matrix = (draw.random((2560, 200)) < 0.9) * (subject[:, None] == np.arange(200) // 10) * draw.integers(1, 9, (2560, 200)) / 8
+    rows, terms = np.nonzero(matrix)
+    index = toxicity.BlockMaxIndex(rows, terms, matrix[rows, terms], 2560, 200)
+    assert len(index.postings) < len(rows) / 4
+    queries = [(np.flatnonzero(row), row[row > 0]) for row in matrix[::100]]
+    for row, (best, _) in zip(matrix[::100], index.nearest(queries, 15)):
+        assert best.tolist() == np.lexsort((np.arange(2560), -(matrix @ row)))[:15].tolist()
+
+
 def test_toxicity_compares_all_terms(spark):
     # Made-up texts; no word is frequent enough to mark toxic texts by itself.
     rows = [(i, f"{prose(i, 30)} topic{i // 4} matter{i // 4}", "en", "a") for i in range(80)]
